@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions.rules import reordered_double
+from cartwise.operators.cleaning import CLEAN_TABLES_SQL
 
 
 def product_demand(lines: DataFrame) -> DataFrame:
@@ -91,3 +92,23 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         F.sum("reordered").alias("reordered_count"),
     )
+
+
+# Reference SQL (DuckDB) for the base measures.
+PRODUCT_DEMAND_SQL = CLEAN_TABLES_SQL + "SELECT * FROM product_demand"
+PRODUCT_METRICS_SQL = CLEAN_TABLES_SQL + "SELECT * FROM product_metrics"
+BASKET_SIZES_SQL = CLEAN_TABLES_SQL + "SELECT * FROM basket_sizes"
+BASKETS_WITH_DAY_SQL = CLEAN_TABLES_SQL + """
+SELECT b.order_id, b.total_products_order, o.order_dow
+FROM basket_sizes b JOIN clean_orders o USING (order_id)
+"""
+ORDER_LINE_FACTS_SQL = CLEAN_TABLES_SQL + """
+SELECT l.order_id, l.product_id, l.reordered, o.user_id, o.eval_set, o.order_number,
+       o.order_dow, o.order_hour_of_day, o.days_since_prior_order,
+       p.product_name, p.aisle_id, a.aisle, p.department_id, d.department
+FROM clean_order_lines l
+LEFT JOIN clean_orders o ON o.order_id = l.order_id
+LEFT JOIN clean_products p ON p.product_id = l.product_id
+LEFT JOIN clean_aisles a ON a.aisle_id = p.aisle_id
+LEFT JOIN clean_departments d ON d.department_id = p.department_id
+"""

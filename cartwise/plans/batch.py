@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import charts, cleaning, demand, reports
+from cartwise.operators import approximate, behaviour, charts, cleaning, demand, integrity, reports, validation
 from cartwise.plans.inputs import Inputs
+from cartwise.sources.tables import try_read_table
+from cartwise import schemas
 
 
 # Cleaned tables -------------------------------------------------------------
@@ -180,3 +182,208 @@ def chart_departments(spark: SparkSession, root: str) -> DataFrame:
     """Line counts of named departments."""
     inp = Inputs(spark, root)
     return charts.chart_departments(inp.metrics, inp.departments)
+
+
+# Reorder and customer behaviour ---------------------------------------------------
+
+def reorder_rate_by_order_number(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder share of lines by the order's position in the user's history."""
+    inp = Inputs(spark, root)
+    return behaviour.reorder_rate_by_order_attribute(inp.lines, inp.orders, "order_number")
+
+
+def reorder_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder share of lines by hour of the order."""
+    inp = Inputs(spark, root)
+    return behaviour.reorder_rate_by_order_attribute(inp.lines, inp.orders, "order_hour_of_day")
+
+
+def reorder_rate_by_days_since_prior(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder share of lines by days since the user's previous order."""
+    inp = Inputs(spark, root)
+    return behaviour.reorder_rate_by_order_attribute(inp.lines, inp.orders, "days_since_prior_order")
+
+
+def department_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder share of lines per department."""
+    inp = Inputs(spark, root)
+    return behaviour.reorder_rate_by_category(inp.lines, inp.products, inp.departments, "department_id", "department")
+
+
+def aisle_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder share of lines per aisle."""
+    inp = Inputs(spark, root)
+    return behaviour.reorder_rate_by_category(inp.lines, inp.products, inp.aisles, "aisle_id", "aisle")
+
+
+def department_demand_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Valid lines of valid orders per department and day code."""
+    inp = Inputs(spark, root)
+    return behaviour.department_demand_by_day(inp.lines, inp.orders, inp.products)
+
+
+def first_in_cart_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: share of lines first in the cart and mean cart position."""
+    return behaviour.first_in_cart_share(Inputs(spark, root).lines_with("add_to_cart_order"))
+
+
+def user_product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and product: lines, orders, first and last order number."""
+    inp = Inputs(spark, root)
+    return behaviour.user_product_history(inp.lines, inp.orders)
+
+
+def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: buyers and buyers in two or more orders."""
+    inp = Inputs(spark, root)
+    return behaviour.repeat_buyer_rate(inp.lines, inp.orders)
+
+
+def product_reorder_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Per product: mean gap in days before orders that bought it again."""
+    inp = Inputs(spark, root)
+    return behaviour.product_reorder_interval(inp.lines, inp.orders)
+
+
+def user_order_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, gap, basket size and reorder share."""
+    inp = Inputs(spark, root)
+    return behaviour.user_order_profile(inp.lines, inp.orders)
+
+
+def users_by_order_count(spark: SparkSession, root: str) -> DataFrame:
+    """Customers per number of valid orders."""
+    return behaviour.users_by_order_count(Inputs(spark, root).orders)
+
+
+def order_sequence_check(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose valid order history is broken."""
+    return behaviour.order_sequence_check(Inputs(spark, root).orders)
+
+
+def eval_set_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders and users per normalised evaluation set."""
+    return behaviour.eval_set_summary(Inputs(spark, root).orders)
+
+
+def days_since_prior_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders per days-since-prior value."""
+    return behaviour.days_since_prior_histogram(Inputs(spark, root).orders)
+
+
+def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Baskets per basket size."""
+    return behaviour.basket_size_histogram(Inputs(spark, root).baskets)
+
+
+def demand_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """How many best sellers make up half, 80% and 90% of all lines."""
+    return behaviour.demand_concentration(Inputs(spark, root).demand)
+
+
+# Integrity ---------------------------------------------------------------------------
+
+def unsold_products(spark: SparkSession, root: str) -> DataFrame:
+    """Clean catalogue products without valid lines."""
+    inp = Inputs(spark, root)
+    return integrity.unsold_products(inp.products, inp.lines)
+
+
+def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Clean orders without valid lines."""
+    inp = Inputs(spark, root)
+    return integrity.orders_without_lines(inp.orders, inp.lines)
+
+
+def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Valid lines of unknown or rejected orders or products."""
+    inp = Inputs(spark, root)
+    return integrity.orphan_lines(inp.lines, inp.orders, inp.products)
+
+
+def catalog_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Clean products whose aisle or department has no lookup row."""
+    inp = Inputs(spark, root)
+    return integrity.catalog_integrity(inp.products, inp.aisles, inp.departments)
+
+
+# Validation -------------------------------------------------------------------------
+
+def probe_tables(spark: SparkSession, root: str) -> dict:
+    """Each required raw table under ``root``, or None when it cannot be read."""
+    return {t: try_read_table(spark, root, t) for t in schemas.RAW_TABLES}
+
+
+def files_present(spark: SparkSession, root: str) -> DataFrame:
+    """Which of the six inputs can be read."""
+    return validation.files_present(spark, probe_tables(spark, root))
+
+
+def missing_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns absent from present inputs."""
+    return validation.missing_columns(spark, probe_tables(spark, root))
+
+
+def extra_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of present inputs outside the required list."""
+    return validation.extra_columns(spark, probe_tables(spark, root))
+
+
+def row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows per input."""
+    return validation.row_counts(spark, probe_tables(spark, root))
+
+
+def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs of every column of every input."""
+    return validation.null_profile(spark, probe_tables(spark, root))
+
+
+def key_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NULL and distinct counts of the four main identifiers."""
+    return validation.key_profile(spark, probe_tables(spark, root))
+
+
+def validation_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Pass or fail per input; raises on absent tables or columns."""
+    return validation.validation_gate(spark, probe_tables(spark, root))
+
+
+def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Column-level validation report; raises on absent tables or columns."""
+    return validation.validate_inputs(spark, probe_tables(spark, root))
+
+
+# Approximate and sampled ---------------------------------------------------------------
+
+def approx_basket_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate basket size percentiles."""
+    return approximate.approx_basket_size_percentiles(Inputs(spark, root).baskets)
+
+
+def approx_days_between_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate gap percentiles per day code."""
+    return approximate.approx_days_between_percentiles(Inputs(spark, root).orders)
+
+
+def approx_distinct_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buyers per product."""
+    inp = Inputs(spark, root)
+    return approximate.approx_distinct_buyers_per_product(inp.lines, inp.orders)
+
+
+def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with at least 1% of all valid lines."""
+    return approximate.heavy_hitter_products(Inputs(spark, root).demand)
+
+
+def sampled_department_reorder_rates(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Department reorder rates from a 1% sample of valid lines."""
+    inp = Inputs(spark, root)
+    return approximate.sampled_department_reorder_rates(inp.lines, inp.products, seed)
+
+
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows that cleaning drops, with the first rule each breaks."""
+    raw = Inputs(spark, root).raw
+    return integrity.rejected_rows(raw.orders, raw.lines_prior, raw.lines_train, raw.products)
