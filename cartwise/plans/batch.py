@@ -45,7 +45,7 @@ def clean_departments(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_orders_raw(spark: SparkSession, root: str) -> DataFrame:
     """One row per order id before any validity check."""
-    return cleaning.dedup_orders_raw(Inputs(spark, root).raw.orders)
+    return cleaning.dedup_orders_raw(Inputs(spark, root).raw_orders)
 
 
 # Base measures ---------------------------------------------------------------
@@ -385,5 +385,5 @@ def sampled_department_reorder_rates(spark: SparkSession, root: str, seed: int =
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows that cleaning drops, with the first rule each breaks."""
-    raw = Inputs(spark, root).raw
-    return integrity.rejected_rows(raw.orders, raw.lines_prior, raw.lines_train, raw.products)
+    inp = Inputs(spark, root)
+    return integrity.rejected_rows(inp.raw_orders, inp.raw_lines_prior, inp.raw_lines_train, inp.raw_products)

@@ -6,44 +6,61 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwise import schemas
 from cartwise.operators import cleaning, demand
-from cartwise.sources.tables import RawTables
+from cartwise.sources.tables import read_table
 
 
 class Inputs:
     """Raw tables under ``root`` and the cleaned tables and base measures on them.
 
-    Nothing is read until an action runs; each property only declares a plan,
-    so Catalyst prunes the columns and pushes the filters each job needs.
+    Each raw table is opened only when a job first needs it, and nothing is
+    scanned until an action runs; each property only declares a plan, so
+    Catalyst prunes the columns and pushes the filters each job needs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    def _raw(self, table: str) -> DataFrame:
+        return read_table(self.spark, self.root, table)
+
+    @cached_property
+    def raw_orders(self) -> DataFrame:
+        return self._raw(schemas.ORDERS)
+
+    @cached_property
+    def raw_lines_prior(self) -> DataFrame:
+        return self._raw(schemas.LINES_PRIOR)
+
+    @cached_property
+    def raw_lines_train(self) -> DataFrame:
+        return self._raw(schemas.LINES_TRAIN)
+
     @cached_property
-    def raw(self) -> RawTables:
-        return RawTables.load(self.spark, self.root)
+    def raw_products(self) -> DataFrame:
+        return self._raw(schemas.PRODUCTS)
 
     @cached_property
     def orders(self) -> DataFrame:
-        return cleaning.clean_orders(self.raw.orders)
+        return cleaning.clean_orders(self.raw_orders)
 
     @cached_property
     def lines(self) -> DataFrame:
-        return cleaning.clean_order_lines(self.raw.lines_prior, self.raw.lines_train)
+        return cleaning.clean_order_lines(self.raw_lines_prior, self.raw_lines_train)
 
     @cached_property
     def products(self) -> DataFrame:
-        return cleaning.clean_products(self.raw.products)
+        return cleaning.clean_products(self.raw_products)
 
     @cached_property
     def aisles(self) -> DataFrame:
-        return cleaning.clean_aisles(self.raw.aisles)
+        return cleaning.clean_aisles(self._raw(schemas.AISLES))
 
     @cached_property
     def departments(self) -> DataFrame:
-        return cleaning.clean_departments(self.raw.departments)
+        return cleaning.clean_departments(self._raw(schemas.DEPARTMENTS))
 
     @cached_property
     def demand(self) -> DataFrame:
@@ -59,4 +76,4 @@ class Inputs:
 
     def lines_with(self, *extra: str) -> DataFrame:
         """Valid lines carrying further raw line columns, such as ``add_to_cart_order``."""
-        return cleaning.clean_order_lines(self.raw.lines_prior, self.raw.lines_train, *extra)
+        return cleaning.clean_order_lines(self.raw_lines_prior, self.raw_lines_train, *extra)
