@@ -13,14 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise import schemas
-
-
-class MissingTablesError(FileNotFoundError):
-    """One or more required input tables are absent."""
-
-
-class MissingColumnsError(ValueError):
-    """A present input table lacks required columns."""
+from cartwise.errors import MissingColumnsError, MissingTablesError
 
 
 Tables = dict[str, "DataFrame | None"]
