@@ -60,3 +60,17 @@ def latest_path(spark: SparkSession, root: str, *parts: str) -> str:
     if run_id is None:
         raise FileNotFoundError(f"no committed run under {root}")
     return Run(spark, root, run_id).path_for(*parts)
+
+
+def write_marker(spark: SparkSession, folder: str, name: str, row: tuple, schema: str) -> None:
+    """Write one small record as ``<folder>/<name>``; it exists only once fully written."""
+    record = spark.createDataFrame([row], schema)
+    record.coalesce(1).write.mode("errorifexists").json(f"{folder.rstrip('/')}/{name}")
+
+
+def read_markers(spark: SparkSession, folder: str, schema: str):
+    """All records written by ``write_marker`` under ``folder``, or None when there are none."""
+    try:
+        return spark.read.schema(schema).json(f"{folder.rstrip('/')}/*")
+    except AnalysisException:
+        return None
