@@ -152,6 +152,7 @@ def top_products_per_department(metrics: DataFrame, k: int = 5) -> DataFrame:
         metrics.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("department_id", "rank", "product_id", "product_name", "product_order_count")
+        .orderBy(F.asc_nulls_last("department_id"), "rank")
     )
 
 
