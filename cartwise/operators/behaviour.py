@@ -266,6 +266,52 @@ def demand_concentration(demand: DataFrame, shares: tuple[float, ...] = (0.5, 0.
     ).orderBy("share")
 
 
+# Segment thresholds: a customer is a 'specialist' when one department holds
+# at least half of their lines, 'broad' when they buy from at least eight
+# departments otherwise, and 'regular' in between.
+SPECIALIST_SHARE = 0.5
+BROAD_DEPARTMENTS = 8
+
+
+def user_segments(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Customers grouped by their department mix.
+
+    Lines of valid orders are reduced to counts per (user, department) before
+    ranking, so each user's window holds at most one row per department.
+    Unknown or uncatalogued products count as one NULL department.
+    """
+    per_order_product = lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    per_user_product = (
+        per_order_product.join(orders.select("order_id", "user_id"), "order_id", "inner")
+        .groupBy("user_id", "product_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    per_user_department = (
+        per_user_product.join(products.select("product_id", "department_id"), "product_id", "left")
+        .groupBy("user_id", "department_id")
+        .agg(F.sum("n").alias("n"))
+    )
+    ranked = Window.partitionBy("user_id").orderBy(F.desc("n"), F.asc_nulls_last("department_id"))
+    everything = Window.partitionBy("user_id")
+    with_rank = per_user_department.select(
+        "user_id", "department_id", "n",
+        F.row_number().over(ranked).alias("rank"),
+        F.sum("n").over(everything).alias("line_count"),
+        F.count(F.lit(1)).over(everything).alias("department_count"),
+    )
+    top = with_rank.where(F.col("rank") == 1).select(
+        "user_id", "line_count", "department_count",
+        F.col("department_id").alias("top_department_id"),
+        (F.col("n") / F.col("line_count")).alias("top_department_share"),
+    )
+    segment = (
+        F.when(F.col("top_department_share") >= SPECIALIST_SHARE, "specialist")
+        .when(F.col("department_count") >= BROAD_DEPARTMENTS, "broad")
+        .otherwise("regular")
+    )
+    return top.withColumn("segment", segment)
+
+
 # Reference SQL (DuckDB) for the behaviour measures.
 _LINES_OF_VALID_ORDERS = """
 , lo AS (SELECT l.order_id, l.product_id, l.reordered, o.user_id, o.order_number, o.order_dow,
@@ -410,3 +456,17 @@ FROM shares s, total t, ranked r
 WHERE r.running >= s.share * t.total_lines
 GROUP BY s.share, t.total_lines ORDER BY s.share
 """
+
+USER_SEGMENTS_SQL = CLEAN_TABLES_SQL + _LINES_OF_VALID_ORDERS + """
+, ud AS (SELECT lo.user_id, p.department_id, count(*) AS n
+         FROM lo LEFT JOIN clean_products p USING (product_id) GROUP BY 1, 2),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, department_id NULLS LAST) AS rank,
+                  sum(n) OVER (PARTITION BY user_id) AS line_count,
+                  count(*) OVER (PARTITION BY user_id) AS department_count
+           FROM ud)
+SELECT user_id, CAST(line_count AS BIGINT) AS line_count, CAST(department_count AS BIGINT) AS department_count,
+       department_id AS top_department_id, n / line_count AS top_department_share,
+       CASE WHEN n / line_count >= 0.5 THEN 'specialist'
+            WHEN department_count >= 8 THEN 'broad' ELSE 'regular' END AS segment
+FROM ranked WHERE rank = 1
+"""

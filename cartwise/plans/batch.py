@@ -276,6 +276,12 @@ def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.basket_size_histogram(Inputs(spark, root).baskets)
 
 
+def user_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Customers grouped by the mix of departments they buy from."""
+    inp = Inputs(spark, root)
+    return behaviour.user_segments(inp.lines, inp.orders, inp.products)
+
+
 def demand_concentration(spark: SparkSession, root: str) -> DataFrame:
     """How many best sellers make up half, 80% and 90% of all lines."""
     return behaviour.demand_concentration(Inputs(spark, root).demand)
