@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwise.operators import approximate, behaviour, charts, cleaning, demand, integrity, reports, validation
+from cartwise.operators import (
+    approximate, behaviour, charts, cleaning, demand, integrity, prediction, reports, validation,
+)
 from cartwise.plans.inputs import Inputs
 from cartwise.sources.tables import try_read_table
 from cartwise import schemas
@@ -282,6 +284,12 @@ def user_segments(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.user_segments(inp.lines, inp.orders, inp.products)
 
 
+def reorder_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of previously bought products for customers with a withheld final order."""
+    inp = Inputs(spark, root)
+    return prediction.reorder_prediction(inp.lines, inp.orders)
+
+
 def demand_concentration(spark: SparkSession, root: str) -> DataFrame:
     """How many best sellers make up half, 80% and 90% of all lines."""
     return behaviour.demand_concentration(Inputs(spark, root).demand)
