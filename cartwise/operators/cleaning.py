@@ -28,21 +28,42 @@ LINE_COLUMNS = ("order_id", "product_id", "reordered")
 PRODUCT_COLUMNS = ("product_id", "product_name", "aisle_id", "department_id")
 
 
+def filter_valid_orders(orders: DataFrame) -> DataFrame:
+    """Orders with both ids set, day code 0-6 and hour 0-23; a NULL fails."""
+    return orders.where(rules.valid_order())
+
+
+def dedup_orders(orders: DataFrame) -> DataFrame:
+    """One whole row per order id (NULL ids form one group)."""
+    return keep_one_per_key(orders.select(*ORDER_COLUMNS), "order_id")
+
+
 def clean_orders(orders: DataFrame) -> DataFrame:
-    """Valid orders, one row per order id, every column passed through unchanged."""
-    valid = orders.where(rules.valid_order()).select(*ORDER_COLUMNS)
-    return keep_one_per_key(valid, "order_id")
+    """Valid orders, one row per order id, every column passed through unchanged.
+
+    The filter runs first, so an invalid copy never removes a valid order.
+    """
+    return dedup_orders(filter_valid_orders(orders))
 
 
 def dedup_orders_raw(orders: DataFrame) -> DataFrame:
     """One whole row per order id before any validity check; NULL ids form one row."""
-    return keep_one_per_key(orders.select(*ORDER_COLUMNS), "order_id")
+    return dedup_orders(orders)
+
+
+def filter_valid_products(products: DataFrame) -> DataFrame:
+    """Catalogue rows with product, aisle and department ids set; NULL names are allowed."""
+    return products.where(rules.valid_product())
+
+
+def dedup_products(products: DataFrame) -> DataFrame:
+    """One whole row per product id."""
+    return keep_one_per_key(products.select(*PRODUCT_COLUMNS), "product_id")
 
 
 def clean_products(products: DataFrame) -> DataFrame:
     """Valid catalogue rows, one per product id; names pass unchanged."""
-    valid = products.where(rules.valid_product()).select(*PRODUCT_COLUMNS)
-    return keep_one_per_key(valid, "product_id")
+    return dedup_products(filter_valid_products(products))
 
 
 def clean_aisles(aisles: DataFrame) -> DataFrame:
@@ -55,9 +76,24 @@ def clean_departments(departments: DataFrame) -> DataFrame:
     return keep_one_per_key(departments.select("department_id", "department"), "department_id")
 
 
+def filter_valid_lines(lines: DataFrame) -> DataFrame:
+    """Lines with both ids set, cart position > 0 and reorder flag 0 or 1."""
+    return lines.where(rules.valid_line())
+
+
+def project_lines(lines: DataFrame, *extra: str) -> DataFrame:
+    """Order id, product id and reorder flag, plus any ``extra`` columns."""
+    return lines.select(*LINE_COLUMNS, *extra)
+
+
 def valid_lines(lines: DataFrame, *extra: str) -> DataFrame:
     """Valid rows of one line table: ids, reorder flag and any ``extra`` columns."""
-    return lines.where(rules.valid_line()).select(*LINE_COLUMNS, *extra)
+    return project_lines(filter_valid_lines(lines), *extra)
+
+
+def union_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
+    """Bag union by column name: repeated lines stay."""
+    return prior.unionByName(train)
 
 
 def clean_order_lines(prior: DataFrame, train: DataFrame, *extra: str) -> DataFrame:
@@ -66,7 +102,7 @@ def clean_order_lines(prior: DataFrame, train: DataFrame, *extra: str) -> DataFr
     Lines are not checked against orders or products.  ``extra`` names further
     columns to carry, such as ``add_to_cart_order`` or ``loaded_at``.
     """
-    return valid_lines(prior, *extra).unionByName(valid_lines(train, *extra))
+    return union_lines(valid_lines(prior, *extra), valid_lines(train, *extra))
 
 
 def all_lines(prior: DataFrame, train: DataFrame) -> DataFrame:

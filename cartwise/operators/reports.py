@@ -29,34 +29,55 @@ def top_products(metrics: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
+def filter_min_support(metrics: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """Products with at least ``min_support`` valid lines."""
+    return metrics.where(F.col("product_order_count") >= min_support)
+
+
 def reorder_analysis(metrics: DataFrame, min_support: int = MIN_SUPPORT, k: int = TOP_K) -> DataFrame:
     """The k highest reorder rates among products with at least ``min_support`` lines."""
     return (
-        metrics.where(F.col("product_order_count") >= min_support)
+        filter_min_support(metrics, min_support)
         .orderBy(F.desc("reorder_rate"), F.asc_nulls_last("product_id"))
         .limit(k)
         .select("product_id", "product_name", "product_order_count", "reorder_rate")
     )
 
 
-def department_totals(metrics: DataFrame, departments: DataFrame) -> DataFrame:
-    """Valid lines per department id, labelled; unknown products form the NULL group."""
-    totals = metrics.groupBy("department_id").agg(
-        F.sum("product_order_count").alias("department_order_count")
-    )
+def department_demand(metrics: DataFrame) -> DataFrame:
+    """Valid lines per department id, summed from product counts; unknown products form the NULL group."""
+    return metrics.groupBy("department_id").agg(F.sum("product_order_count").alias("department_order_count"))
+
+
+def label_departments(totals: DataFrame, departments: DataFrame) -> DataFrame:
+    """Department totals with the department name; an id without a lookup row keeps a NULL name."""
     return totals.join(departments.select("department_id", "department"), "department_id", "left").select(
         "department_id", "department", "department_order_count"
     )
 
 
-def aisle_totals(metrics: DataFrame, aisles: DataFrame) -> DataFrame:
-    """Valid lines per aisle id, labelled; unknown products form the NULL group."""
-    totals = metrics.groupBy("aisle_id").agg(F.sum("product_order_count").alias("aisle_order_count"))
+def department_totals(metrics: DataFrame, departments: DataFrame) -> DataFrame:
+    """Valid lines per department id, labelled."""
+    return label_departments(department_demand(metrics), departments)
+
+
+def aisle_demand_totals(metrics: DataFrame) -> DataFrame:
+    """Valid lines per aisle id, summed from product counts; unknown products form the NULL group."""
+    return metrics.groupBy("aisle_id").agg(F.sum("product_order_count").alias("aisle_order_count"))
+
+
+def label_aisles(totals: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Aisle totals with the aisle name; an id without a lookup row keeps a NULL name."""
     return totals.join(aisles.select("aisle_id", "aisle"), "aisle_id", "left").select(
         "aisle_id", "aisle", "aisle_order_count"
     )
 
 
+def aisle_totals(metrics: DataFrame, aisles: DataFrame) -> DataFrame:
+    """Valid lines per aisle id, labelled."""
+    return label_aisles(aisle_demand_totals(metrics), aisles)
+
+
 def top_departments(metrics: DataFrame, departments: DataFrame) -> DataFrame:
     """Every department with demand, largest first; no limit."""
     return department_totals(metrics, departments).orderBy(
