@@ -266,6 +266,44 @@ def demand_concentration(demand: DataFrame, shares: tuple[float, ...] = (0.5, 0.
     ).orderBy("share")
 
 
+def department_share_by_hour(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Each department's share of the valid lines of valid orders placed in each hour.
+
+    Lines shrink to per (order, product) counts before the order join and to
+    per (product, hour) counts before the catalogue join; the share divides
+    by the hour's total over a window that holds one row per department.
+    """
+    per_order_product = lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    per_product_hour = (
+        per_order_product.join(orders.select("order_id", "order_hour_of_day"), "order_id", "inner")
+        .groupBy("product_id", "order_hour_of_day")
+        .agg(F.sum("n").alias("n"))
+    )
+    per_department_hour = (
+        per_product_hour.join(products.select("product_id", "department_id"), "product_id", "left")
+        .groupBy("order_hour_of_day", "department_id")
+        .agg(F.sum("n").alias("line_count"))
+    )
+    hour = Window.partitionBy("order_hour_of_day")
+    return per_department_hour.select(
+        "order_hour_of_day", "department_id", "line_count",
+        (F.col("line_count") / F.sum("line_count").over(hour)).alias("line_share"),
+    ).orderBy("order_hour_of_day", F.asc_nulls_last("department_id"))
+
+
+def basket_size_by_eval_set(baskets: DataFrame, orders: DataFrame) -> DataFrame:
+    """Basket count and mean basket size of valid orders per normalised evaluation set."""
+    return (
+        baskets.join(orders.select("order_id", rules.normalised_eval_set().alias("eval_set")), "order_id", "inner")
+        .groupBy("eval_set")
+        .agg(
+            F.count(F.lit(1)).alias("basket_count"),
+            F.avg("total_products_order").cast("double").alias("average_products_per_order"),
+        )
+        .orderBy(F.asc_nulls_last("eval_set"))
+    )
+
+
 # Segment thresholds: a customer is a 'specialist' when one department holds
 # at least half of their lines, 'broad' when they buy from at least eight
 # departments otherwise, and 'regular' in between.
@@ -470,3 +508,18 @@ SELECT user_id, CAST(line_count AS BIGINT) AS line_count, CAST(department_count
             WHEN department_count >= 8 THEN 'broad' ELSE 'regular' END AS segment
 FROM ranked WHERE rank = 1
 """
+
+DEPARTMENT_SHARE_BY_HOUR_SQL = CLEAN_TABLES_SQL + _LINES_OF_VALID_ORDERS + """
+, hd AS (SELECT lo.order_hour_of_day, p.department_id, CAST(count(*) AS BIGINT) AS line_count
+         FROM lo LEFT JOIN clean_products p USING (product_id) GROUP BY 1, 2)
+SELECT order_hour_of_day, department_id, line_count,
+       line_count / sum(line_count) OVER (PARTITION BY order_hour_of_day) AS line_share
+FROM hd ORDER BY order_hour_of_day, department_id NULLS LAST
+"""
+
+BASKET_SIZE_BY_EVAL_SET_SQL = CLEAN_TABLES_SQL + """
+SELECT lower(trim(o.eval_set)) AS eval_set, CAST(count(*) AS BIGINT) AS basket_count,
+       avg(CAST(b.total_products_order AS DOUBLE)) AS average_products_per_order
+FROM basket_sizes b JOIN clean_orders o USING (order_id)
+GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

@@ -278,6 +278,18 @@ def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.basket_size_histogram(Inputs(spark, root).baskets)
 
 
+def department_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Each department's share of the lines ordered in each hour."""
+    inp = Inputs(spark, root)
+    return behaviour.department_share_by_hour(inp.lines, inp.orders, inp.products)
+
+
+def basket_size_by_eval_set(spark: SparkSession, root: str) -> DataFrame:
+    """Mean basket size of valid orders per evaluation set."""
+    inp = Inputs(spark, root)
+    return behaviour.basket_size_by_eval_set(inp.baskets, inp.orders)
+
+
 def user_segments(spark: SparkSession, root: str) -> DataFrame:
     """Customers grouped by the mix of departments they buy from."""
     inp = Inputs(spark, root)
