@@ -22,7 +22,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions import rules
@@ -41,16 +41,24 @@ FEATURES = (
 
 
 def final_orders(orders: DataFrame) -> DataFrame:
-    """Each customer's final valid order: the one with the largest order number."""
-    last = Window.partitionBy("user_id").orderBy(F.desc_nulls_last("order_number"), F.desc("order_id"))
-    return (
-        orders.select(
-            "user_id", "order_id", "order_number", "days_since_prior_order",
+    """Each customer's final valid order: the one with the largest order number.
+
+    A per-user maximum over (order number, order id, ...) rather than a
+    window: it combines on the map side, so a customer with a huge history
+    never lands whole in one task.
+    """
+    last = orders.groupBy("user_id").agg(
+        F.max(F.struct(
+            F.col("order_number"), F.col("order_id"), F.col("days_since_prior_order"),
             rules.normalised_eval_set().alias("final_set"),
-            F.row_number().over(last).alias("_rank"),
-        )
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
+        )).alias("_last")
+    )
+    return last.select(
+        "user_id",
+        F.col("_last.order_id").alias("order_id"),
+        F.col("_last.order_number").alias("order_number"),
+        F.col("_last.days_since_prior_order").alias("days_since_prior_order"),
+        F.col("_last.final_set").alias("final_set"),
     )
 
 
