@@ -1,10 +1,12 @@
 """Customer and reorder behaviour: rates by order attribute, profiles, histograms.
 
-Measures that need an order attribute for each line first collapse the lines
-to the grain the answer needs (an order, or an order and product), then join
-the clean orders on ``order_id``.  The line table therefore crosses the
-shuffle as partial counts, never as raw lines, and the join is keyed by
-``order_id``, which no best-selling product skews.
+Measures that need an order attribute for each line join the valid lines to
+the clean orders on ``order_id``, which no best-selling product skews, and
+aggregate right after: the partial aggregate before the next shuffle shrinks
+the joined rows to the grain of the answer (product and day, say).  Where
+lines collapse well before the join, as totals per order do, they are
+aggregated first; a pre-aggregate by (order, product) would shrink little,
+since repeated lines are rare, and would cost a whole extra shuffle.
 """
 
 from __future__ import annotations
@@ -62,11 +64,11 @@ def reorder_rate_by_category(metrics_lines: DataFrame, products: DataFrame, labe
 
 def department_demand_by_day(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Valid lines of valid orders per (department id, day code), NULL department included."""
-    per_order_product = lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     per_product_day = (
-        per_order_product.join(orders.select("order_id", "order_dow"), "order_id", "inner")
+        lines.select("order_id", "product_id")
+        .join(orders.select("order_id", "order_dow"), "order_id", "inner")
         .groupBy("product_id", "order_dow")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
         per_product_day.join(products.select("product_id", "department_id"), "product_id", "left")
@@ -131,22 +133,14 @@ def repeat_buyer_rate(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def product_reorder_interval(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per product: reordered lines of valid orders with a gap, and the mean gap before them."""
-    per_order_product = (
-        lines.where(F.col("reordered") == 1)
-        .groupBy("order_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    reordered = lines.where(F.col("reordered") == 1).select("order_id", "product_id")
     gaps = orders.where(F.col("days_since_prior_order").isNotNull()).select("order_id", "days_since_prior_order")
     return (
-        per_order_product.join(gaps, "order_id", "inner")
+        reordered.join(gaps, "order_id", "inner")
         .groupBy("product_id")
         .agg(
-            F.sum("n").alias("reorder_line_count"),
-            F.sum(F.col("n") * F.col("days_since_prior_order")).alias("_gap_sum"),
-        )
-        .select(
-            "product_id", "reorder_line_count",
-            (F.col("_gap_sum") / F.col("reorder_line_count")).alias("mean_days_since_prior"),
+            F.count(F.lit(1)).alias("reorder_line_count"),
+            F.avg("days_since_prior_order").alias("mean_days_since_prior"),
         )
     )
 
@@ -269,15 +263,15 @@ def demand_concentration(demand: DataFrame, shares: tuple[float, ...] = (0.5, 0.
 def department_share_by_hour(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each department's share of the valid lines of valid orders placed in each hour.
 
-    Lines shrink to per (order, product) counts before the order join and to
-    per (product, hour) counts before the catalogue join; the share divides
-    by the hour's total over a window that holds one row per department.
+    Lines joined to their order's hour shrink to per (product, hour) counts
+    before the catalogue join; the share divides by the hour's total over a
+    window that holds one row per department.
     """
-    per_order_product = lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     per_product_hour = (
-        per_order_product.join(orders.select("order_id", "order_hour_of_day"), "order_id", "inner")
+        lines.select("order_id", "product_id")
+        .join(orders.select("order_id", "order_hour_of_day"), "order_id", "inner")
         .groupBy("product_id", "order_hour_of_day")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     per_department_hour = (
         per_product_hour.join(products.select("product_id", "department_id"), "product_id", "left")
@@ -314,15 +308,16 @@ BROAD_DEPARTMENTS = 8
 def user_segments(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Customers grouped by their department mix.
 
-    Lines of valid orders are reduced to counts per (user, department) before
-    ranking, so each user's window holds at most one row per department.
+    Lines of valid orders are reduced to counts per (user, product), then per
+    (user, department) before ranking, so each user's window holds at most
+    one row per department.
     Unknown or uncatalogued products count as one NULL department.
     """
-    per_order_product = lines.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
     per_user_product = (
-        per_order_product.join(orders.select("order_id", "user_id"), "order_id", "inner")
+        lines.select("order_id", "product_id")
+        .join(orders.select("order_id", "user_id"), "order_id", "inner")
         .groupBy("user_id", "product_id")
-        .agg(F.sum("n").alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     per_user_department = (
         per_user_product.join(products.select("product_id", "department_id"), "product_id", "left")
