@@ -156,17 +156,23 @@ def _late_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def stream_late_line_quarantine(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
+def stream_late_line_quarantine(
+    spark: SparkSession, root: str, out: str, max_files: int | None = None, orders: DataFrame | None = None
+) -> DataFrame:
     """Quarantine valid lines that landed more than an hour from their order's row.
 
-    The line stream is joined to the processed (clean) orders table, read as
-    a static table on every micro-batch, so orders landed since are seen.
+    The line stream is joined to the processed (clean) orders, read as a
+    static table on every micro-batch, so orders landed since are seen and a
+    line is quarantined however late it comes.  Pass ``orders`` to join an
+    already processed orders table (such as the output of
+    ``stream_clean_orders``); by default the raw orders under ``root`` are
+    cleaned.  Only the id and landing time of each order take part.
     """
     lines = _lines_stream(spark, root, max_files).where(rules.valid_line())
-    orders = cleaning.clean_orders(read_table(spark, root, schemas.ORDERS))
+    known = orders if orders is not None else cleaning.clean_orders(read_table(spark, root, schemas.ORDERS))
     writer = (
-        _late_lines(lines, orders).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{out}/quarantine")
+        _late_lines(lines, known.select("order_id", "loaded_at")).writeStream.format("parquet")
+        .outputMode("append").option("path", f"{out}/quarantine")
     )
     run_available(writer, f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/quarantine")

@@ -1,5 +1,7 @@
 """A small, hand-checkable set of raw tables with every kind of defect.
 
+All rows are made up for the tests.
+
 Orders: range bounds (1, 2), an exact copy (2), an order without lines (5),
 a bad day (6), a bad hour (7), a NULL user (8), a NULL id, a NULL day (9).
 Prior lines: a repeated line (kept), an unknown product (999), a line of a
