@@ -55,10 +55,12 @@ def _lines_stream(spark: SparkSession, root: str, max_files: int | None) -> Data
 def _event_time(col: str):
     """A landing time as an event-time column: watermarks need TIMESTAMP.
 
-    Landing times are UTC wall clock; with the session time zone at UTC the
-    cast keeps every value and every difference unchanged.
+    Landing times are UTC wall clock (TIMESTAMP_NTZ).  They are turned into
+    instants through their microseconds since the epoch, so every value and
+    every difference is kept whatever the session time zone.
     """
-    return F.col(col).cast("timestamp")
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
 
 
 def _valid_orders(stream: DataFrame) -> DataFrame:
