@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwise import schemas
@@ -29,15 +30,29 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
 }
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+# A quoted empty field is read as this stand-in and turned back into the empty
+# string afterwards; without it Spark reads "" and an empty field both as NULL.
+EMPTY_STAND_IN = "\u0000"
+READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_STAND_IN}
+
+
+def _restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turn the stand-in of quoted empty fields back into empty strings."""
+    cols = [
+        F.when(F.col(f"`{f.name}`") == EMPTY_STAND_IN, F.lit("")).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """Column names from the header line of the file(s) at ``path``."""
     try:
-        return spark.read.options(**CSV_OPTIONS).csv(path).columns
+        return spark.read.options(**READ_OPTIONS).csv(path).columns
     except AnalysisException as err:
         raise MissingTablesError(f"absent input file: {path}") from err
 
@@ -45,13 +60,13 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 def read_csv_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one raw table from headed CSV, typing known columns by their header name."""
     schema = schemas.schema_for_header(table, read_header(spark, path))
-    return spark.read.options(**CSV_OPTIONS).option("mode", "PERMISSIVE").schema(schema).csv(path)
+    return _restore_empty_strings(spark.read.options(**READ_OPTIONS).option("mode", "PERMISSIVE").schema(schema).csv(path))
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV and infer its column types, as a first look at unknown files."""
     try:
-        return spark.read.options(**CSV_OPTIONS).option("inferSchema", "true").csv(path)
+        return _restore_empty_strings(spark.read.options(**READ_OPTIONS).option("inferSchema", "true").csv(path))
     except AnalysisException as err:
         raise MissingTablesError(f"absent input file: {path}") from err
 
@@ -68,12 +83,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     sorted report; large tables are written by every task in parallel.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv_result(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a report written by ``write_csv`` under the report's own schema."""
     try:
-        return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+        return _restore_empty_strings(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
     except AnalysisException as err:
         raise MissingTablesError(f"absent result: {path}") from err

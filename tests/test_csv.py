@@ -48,7 +48,7 @@ def test_byte_order_mark_is_not_part_of_the_first_name(spark, tmp_dir):
 
 def test_report_text_round_trips_exactly(spark, tmp_dir):
     # Names made up for the test, covering quoting and spacing edge cases.
-    names = ["NA", "null", "N/A", " padded ", "\ttabbed", 'say "hi", twice', "Jalapeño", None]
+    names = ["NA", "null", "N/A", "", " padded ", "\ttabbed", 'say "hi", twice', '"', "Jalapeño", None]
     rows = [(i, n, 10 - i) for i, n in enumerate(names)]
     schema = "product_id bigint, product_name string, product_order_count bigint"
     df = spark.createDataFrame(rows, schema)
