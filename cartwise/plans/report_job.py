@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise import schemas
-from cartwise.operators import charts, demand, reports, validation
+from cartwise.operators import charts, demand, integrity, reports, validation
 from cartwise.plans.inputs import Inputs
 from cartwise.session import work_root
 from cartwise.sources import catalog, csv
@@ -47,7 +47,6 @@ CHART_NAMES = (
     "chart_reorder_rate",
     "chart_departments",
 )
-CLEAN_NAMES = ("clean_orders", "clean_order_lines", "clean_products", "clean_aisles", "clean_departments")
 
 
 @dataclass(frozen=True)
@@ -161,9 +160,7 @@ def export_reports_csv(
     """
     _gate(spark, raw_root)
     run = Run(spark, out_root)
-    inp = Inputs(spark, raw_root)
-    src = ReportInputs(inp.metrics, inp.orders, inp.baskets, inp.aisles, inp.departments)
-    tables = report_tables(src, min_support)
+    tables = report_tables(staged_inputs(spark, Inputs(spark, raw_root), run), min_support)
     for name, df in tables.items():
         csv.write_csv(df, run.path_for(name), single_file=True)
     run.commit()
@@ -229,6 +226,21 @@ def publish_report_tables(spark: SparkSession, raw_root: str, database: str, loc
     return catalog.publish_tables(spark, report_tables(src), database)
 
 
+def quarantine_rejected_rows(spark: SparkSession, raw_root: str, quarantine_root: str) -> DataFrame:
+    """Write every raw row that cleaning drops, with its first failed rule, as a published run.
+
+    Returns the quarantine table as read back.
+    """
+    inp = Inputs(spark, raw_root)
+    rejected = integrity.rejected_rows(inp.raw_orders, inp.raw_lines_prior, inp.raw_lines_train, inp.raw_products)
+    run = Run(spark, quarantine_root)
+    rejected.write.mode("errorifexists").partitionBy("table_name").parquet(run.path_for("rejected_rows"))
+    run.commit()
+    return spark.read.parquet(latest_path(spark, quarantine_root, "rejected_rows")).select(
+        "table_name", "order_id", "product_id", "reason"
+    )
+
+
 # Jobs over a table location, with outputs under the session's shared work folder.
 
 def run_report_job_at(spark: SparkSession, root: str) -> DataFrame:
@@ -249,3 +261,8 @@ def lake_zone_refresh_at(spark: SparkSession, root: str) -> DataFrame:
 def publish_report_tables_at(spark: SparkSession, root: str) -> DataFrame:
     """Report tables over ``root`` in the database ``grocery_reports``."""
     return publish_report_tables(spark, root, "grocery_reports", f"{work_root(spark)}/warehouse/grocery_reports.db")
+
+
+def quarantine_rejected_rows_at(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of the rows cleaning drops from the tables under ``root``."""
+    return quarantine_rejected_rows(spark, root, f"{work_root(spark)}/quarantine")

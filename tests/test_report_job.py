@@ -57,3 +57,9 @@ def test_catalog_tables_are_queryable(spark, mini, tmp_dir):
     assert [tuple(r) for r in spark.sql("SELECT * FROM mini_reports.top_departments ORDER BY 3 DESC, 1").collect()][:2] == [
         (1, "fresh", 6), (2, "dairy", 3)
     ]
+
+
+def test_rejected_rows_are_written_to_a_quarantine(spark, mini, tmp_dir):
+    got = sorted((tuple(r) for r in report_job.quarantine_rejected_rows(spark, mini, f"{tmp_dir}/q").collect()), key=repr)
+    want = sorted((tuple(r) for r in batch.rejected_rows(spark, mini).collect()), key=repr)
+    assert got == want and len(got) == 11
