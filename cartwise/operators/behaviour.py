@@ -298,6 +298,31 @@ def basket_size_by_eval_set(baskets: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def reorder_gap_by_department(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per department: reordered lines of valid orders with a gap, and the mean gap before them.
+
+    It shows which departments customers restock fastest.  Lines joined to
+    their order's gap shrink to per-product sums before the catalogue join.
+    """
+    reordered = lines.where(F.col("reordered") == 1).select("order_id", "product_id")
+    gaps = orders.where(F.col("days_since_prior_order").isNotNull()).select("order_id", "days_since_prior_order")
+    per_product = (
+        reordered.join(gaps, "order_id", "inner")
+        .groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("days_since_prior_order").alias("gap_sum"))
+    )
+    return (
+        per_product.join(products.select("product_id", "department_id"), "product_id", "left")
+        .groupBy("department_id")
+        .agg(F.sum("n").alias("reorder_line_count"), F.sum("gap_sum").alias("gap_sum"))
+        .select(
+            "department_id", "reorder_line_count",
+            (F.col("gap_sum") / F.col("reorder_line_count")).alias("mean_days_since_prior"),
+        )
+        .orderBy(F.asc("mean_days_since_prior"), F.asc_nulls_last("department_id"))
+    )
+
+
 # Segment thresholds: a customer is a 'specialist' when one department holds
 # at least half of their lines, 'broad' when they buy from at least eight
 # departments otherwise, and 'regular' in between.
@@ -518,3 +543,12 @@ SELECT lower(trim(o.eval_set)) AS eval_set, CAST(count(*) AS BIGINT) AS basket_c
 FROM basket_sizes b JOIN clean_orders o USING (order_id)
 GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+REORDER_GAP_BY_DEPARTMENT_SQL = CLEAN_TABLES_SQL + _LINES_OF_VALID_ORDERS + """
+SELECT p.department_id, CAST(count(*) AS BIGINT) AS reorder_line_count,
+       avg(lo.days_since_prior_order) AS mean_days_since_prior
+FROM lo LEFT JOIN clean_products p USING (product_id)
+WHERE lo.reordered = 1 AND lo.days_since_prior_order IS NOT NULL
+GROUP BY p.department_id
+ORDER BY mean_days_since_prior, p.department_id NULLS LAST
+"""

@@ -290,6 +290,12 @@ def basket_size_by_eval_set(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.basket_size_by_eval_set(inp.baskets, inp.orders)
 
 
+def reorder_gap_by_department(spark: SparkSession, root: str) -> DataFrame:
+    """Mean days since the prior order of reordered lines, per department."""
+    inp = Inputs(spark, root)
+    return behaviour.reorder_gap_by_department(inp.lines, inp.orders, inp.products)
+
+
 def user_segments(spark: SparkSession, root: str) -> DataFrame:
     """Customers grouped by the mix of departments they buy from."""
     inp = Inputs(spark, root)
