@@ -62,15 +62,25 @@ def latest_path(spark: SparkSession, root: str, *parts: str) -> str:
     return Run(spark, root, run_id).path_for(*parts)
 
 
-def write_marker(spark: SparkSession, folder: str, name: str, row: tuple, schema: str) -> None:
-    """Write one small record as ``<folder>/<name>``; it exists only once fully written."""
-    record = spark.createDataFrame([row], schema)
-    record.coalesce(1).write.mode("errorifexists").json(f"{folder.rstrip('/')}/{name}")
-
-
-def read_markers(spark: SparkSession, folder: str, schema: str):
-    """All records written by ``write_marker`` under ``folder``, or None when there are none."""
+def committed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Sub-folders of ``parent`` whose Spark write committed, by name, last first.
+
+    Spark writes a folder's ``_SUCCESS`` file only when the whole write has
+    committed.  Listings hide that file, but reading it by its explicit path
+    tells whether it exists, so a folder left by an interrupted write is
+    skipped.  Candidates are the folders that hold data files.
+    """
     try:
-        return spark.read.schema(schema).json(f"{folder.rstrip('/')}/*")
+        files = spark.read.format("binaryFile").load(f"{parent.rstrip('/')}/*/part-*")
     except AnalysisException:
-        return None
+        return []
+    folder = F.regexp_extract("path", r"^(.*)/[^/]+$", 1)
+    candidates = sorted((r[0] for r in files.select(folder).distinct().collect()), reverse=True)
+    out = []
+    for path in candidates:
+        try:
+            spark.read.text(f"{path}/_SUCCESS")
+        except AnalysisException:
+            continue
+        out.append(path)
+    return out

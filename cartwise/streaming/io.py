@@ -5,8 +5,7 @@ the table's location becomes part of a micro-batch, and the checkpoint
 records which files were consumed, so a restarted query neither rereads nor
 skips a file.  Running results that are rewritten whole on every trigger
 (complete output mode) go to a ``SnapshotSink``: each micro-batch writes a
-new folder and a record naming it, and readers take the latest recorded
-batch.  A batch replayed after a failure writes another folder for the same
+new folder, and readers take the latest one whose write committed.  A batch replayed after a failure writes another folder for the same
 id, which is equal, so nothing is counted twice.
 """
 
@@ -15,11 +14,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartwise.sources.lake import read_markers, write_marker
+from cartwise.sources.lake import committed_folders
 
 
 def stream_location(path: str) -> str:
@@ -51,26 +49,20 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 class SnapshotSink:
     """``foreachBatch`` target that keeps every micro-batch's complete result.
 
-    Each batch writes a new folder, then a small record naming it; the latest
-    recorded batch is the current result.
+    Each batch writes a new folder named by its batch id; the latest folder
+    whose write committed is the current result.
     """
 
-    _SCHEMA = "batch_id long, snapshot string"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        folder = f"{self.root}/snapshots/{name}"
-        df.write.mode("errorifexists").parquet(folder)
-        write_marker(self.spark, f"{self.root}/_batches", name, (batch_id, folder), self._SCHEMA)
+        df.write.mode("errorifexists").parquet(f"{self.root}/snapshots/{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     def latest(self, schema: T.StructType | str) -> DataFrame:
-        """The result of the latest recorded micro-batch (empty before the first)."""
-        records = read_markers(self.spark, f"{self.root}/_batches", self._SCHEMA)
-        row = records.orderBy(F.desc("batch_id")).first() if records is not None else None
-        if row is None:
+        """The result of the latest committed micro-batch (empty before the first)."""
+        committed = committed_folders(self.spark, f"{self.root}/snapshots")
+        if not committed:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(row["snapshot"])
+        return self.spark.read.schema(schema).parquet(committed[0])
