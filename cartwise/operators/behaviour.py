@@ -111,18 +111,23 @@ def user_product_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def repeat_buyer_rate(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per product: distinct buyers and buyers with lines in two or more distinct orders."""
-    distinct_order_product = lines.select("order_id", "product_id").distinct()
+    """Per product: distinct buyers and buyers with lines in two or more distinct orders.
+
+    A buyer bought a product in two or more distinct orders exactly when the
+    smallest and largest order id of their lines differ, so no distinct
+    count is needed: min and max combine partially on the map side.
+    """
     per_user_product = (
-        distinct_order_product.join(orders.select("order_id", "user_id"), "order_id", "inner")
+        lines.select("order_id", "product_id")
+        .join(orders.select("order_id", "user_id"), "order_id", "inner")
         .groupBy("product_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("orders"))
+        .agg(F.min("order_id").alias("first_order"), F.max("order_id").alias("last_order"))
     )
     return (
         per_user_product.groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("buyer_count"),
-            F.count_if(F.col("orders") >= 2).alias("repeat_buyer_count"),
+            F.count_if(F.col("first_order") != F.col("last_order")).alias("repeat_buyer_count"),
         )
         .select(
             "product_id", "buyer_count", "repeat_buyer_count",
