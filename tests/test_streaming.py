@@ -67,3 +67,12 @@ def test_late_lines_and_bounded_join(spark, mini, tmp_dir):
     by_day = [tuple(r) for r in jobs.stream_basket_by_day_joined(spark, mini, f"{tmp_dir}/joined").collect()]
     # Joined baskets: order 1 (2 lines, day 0), 2 (2 of 3, day 6), 3 (2 of 3, day 0), 4 (2, day 3).
     assert by_day == [(0, 2.0), (3, 2.0), (6, 2.0)]
+
+
+def test_bounded_join_over_many_batches_matches_one_batch(spark, mini, tmp_dir):
+    raw = f"{tmp_dir}/raw"
+    _land_in_two_waves(spark, raw)
+    _second_wave(spark, raw)
+    split = [tuple(r) for r in jobs.stream_basket_by_day_joined(spark, raw, f"{tmp_dir}/split", max_files=1).collect()]
+    whole = [tuple(r) for r in jobs.stream_basket_by_day_joined(spark, mini, f"{tmp_dir}/whole").collect()]
+    assert split == whole == [(0, 2.0), (3, 2.0), (6, 2.0)]
