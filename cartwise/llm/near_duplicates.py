@@ -152,9 +152,13 @@ def _likely_pairs(texts: DataFrame) -> DataFrame:
         "centre", F.explode(F.slice("ranks", F.col("at") + 2, SMALL_BUCKET)).alias("member"))
     large = ranked.where(F.col("members") > SMALL_BUCKET)
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("rank")))
-    centres = large.withColumn("place", place).where(F.col("place") <= CENTRES).select("bucket", F.col("rank").alias("centre"))
-    across = large.withColumnRenamed("rank", "member").join(centres, "bucket").where("centre > member")
-    pairs = within.union(across.select("centre", "member")).select(
+    centres = (large.withColumn("place", place).where(F.col("place") <= CENTRES)
+               .groupBy("bucket").agg(F.collect_list("rank").alias("centres")))
+    # A text meets the same centres in many bands; each of them once is enough.
+    met_centres = large.join(centres, "bucket").groupBy(F.col("rank").alias("member")).agg(
+        F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+    across = met_centres.select(F.explode(F.filter("centres", lambda c: c > F.col("member"))).alias("centre"), "member")
+    pairs = within.union(across).select(
         F.col("centre.node").alias("centre"), F.col("member.node").alias("member")).distinct()
 
     sketch = texts.select("node", "size", "registers")
