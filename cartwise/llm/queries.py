@@ -7,13 +7,78 @@ compared without moving texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartwise.llm.language_id import with_language
+from cartwise.llm.line_quality import judged_documents
 from cartwise.llm.near_duplicates import near_duplicate_groups
+from cartwise.llm.packing import packed_rows
+from cartwise.llm.repeated_spans import without_repeats
+from cartwise.llm.shards import interleaved_shards
+from cartwise.llm.source_mix import balanced_copies
 from cartwise.sources.tables import read_table
 
 
+def tokenizer_path(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def n_words(text: str) -> Column:
+    """Stretches between ASCII white space in a text column; NULL has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+
+
+def line_quality(spark: SparkSession, location: str) -> DataFrame:
+    """Counts and verdicts per document from line-first cleaning."""
+    judged = judged_documents(read_table(spark, location, "documents").select("doc_id", "text"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lost_words")
+    return judged.select("doc_id", *(f"quality.{c}" for c in counts))
+
+
+def source_mix(spark: SparkSession, location: str) -> DataFrame:
+    """Words that a mix of all sources to target weights takes from each document."""
+    units = read_table(spark, location, "documents").select(F.col("doc_id").alias("id"), "source", n_words("text").alias("size"))
+    return balanced_copies(spark, units).select(
+        F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def packed_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    pieces = packed_rows(read_table(spark, location, "documents"), tokenizer_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_spans(spark: SparkSession, location: str) -> DataFrame:
+    """What remains of each document without passages that occur more than once."""
+    left = without_repeats(spark, read_table(spark, location, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The shard and slot of each document; shards hold equal numbers of documents and the same mixture."""
+    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    rows = read_table(spark, location, "documents").select(
+        "doc_id", "source", (F.length(data) + 8).cast("bigint").alias("size"), F.crc32(data).alias("text_crc32"))
+    return interleaved_shards(spark, rows).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
 def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Every document's group of near-duplicates: doc_id, n_shingles, component_id, kept."""
     groups = near_duplicate_groups(spark, read_table(spark, location, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    documents = read_table(spark, location, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    labelled = documents.where(~F.col("held_out"))
+    predicted = with_language(spark, documents.drop("lang"), labelled)
+    return predicted.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "lang_pred", "score")
