@@ -11,17 +11,23 @@ and a larger one is made.
 
 from __future__ import annotations
 
-import hashlib
+import base64
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartwise.llm.word_hashes import mixed, word_hashes
 
 # A paragraph ends after a word whose hash is divisible by this: 8 words on average.
 CUT = 8
-CELLS = 24
-TABLES = 3
+# Cells of a fingerprint, and how many times larger the next table is when one was too small.
+CELLS = 12
+GROWTH = 4
+TEXTS_TOGETHER = 1000
 _CHECK = np.uint64(0xD6E8FEB86659FD93)
+_CELL = np.dtype([("count", "<i4"), ("total", "<u8"), ("check", "<u8")])
 _SEEDS = np.array([0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
 
 
@@ -55,7 +61,7 @@ class Sketches:
 
     def _add(self, rows: np.ndarray, digests: np.ndarray, times: np.ndarray | int) -> None:
         signed = np.broadcast_to(np.asarray(times, np.int64), rows.shape)
-        third = self.cells // TABLES
+        third = self.cells // len(_SEEDS)
         for k, seed in enumerate(_SEEDS):
             at = rows * self.cells + k * third + (mixed(digests ^ seed) % np.uint64(third)).astype(np.int64)
             np.add.at(self.count, at, signed)
@@ -63,9 +69,19 @@ class Sketches:
             np.add.at(self.check, at, mixed(digests ^ _CHECK) * signed.view(np.uint64))
 
     def names(self) -> list[str]:
-        """The tables as text: equal for equal texts."""
-        parts = np.stack([self.count.view(np.uint64), self.total, self.check], 1).reshape(-1, self.cells * 3)
-        return [hashlib.blake2b(row.tobytes(), digest_size=4).hexdigest() + _packed(row) for row in parts]
+        """The tables as text."""
+        cells = np.zeros((len(self.count) // self.cells, self.cells), _CELL)
+        for name in _CELL.names:
+            cells[name] = getattr(self, name).reshape(cells.shape)
+        return [base64.b64encode(row.tobytes()).decode() for row in cells]
+
+    @classmethod
+    def named(cls, names: list[str]) -> Sketches:
+        """The tables that ``names`` wrote as text."""
+        cells = np.frombuffer(b"".join(map(base64.b64decode, names)), _CELL)
+        out = cls([], len(cells) // max(len(names), 1))
+        out.count, out.total, out.check = cells["count"].astype(np.int64), cells["total"].copy(), cells["check"].copy()
+        return out
 
     def subtract(self, other: Sketches) -> None:
         """Leave in each table what differs from the other's table of the same row."""
@@ -94,22 +110,16 @@ class Sketches:
         return found, ~left.reshape(n, self.cells).any(1)
 
 
-def _packed(row: np.ndarray) -> str:
-    """Cells as text, 16 hexadecimal digits each: their sums, with count and check sum mixed in."""
-    cells = row.reshape(-1, 3)
-    return (cells[:, 1] ^ mixed(cells[:, 0] + cells[:, 2])).astype(">u8").tobytes().hex()
-
-
 def fingerprints(digests: list[np.ndarray]) -> list[str]:
     """The fingerprint of each text, given its paragraphs."""
     return Sketches(digests, CELLS).names()
 
 
 def likeness(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
-    """Share of paragraphs that each pair of texts has in common, from 0 to 1; two blank texts are alike.
+    """Share of both texts' paragraphs that the other has too, from 0 to 1; two blank texts are alike.
 
-    Pairs whose difference is too large for their tables try again with tables
-    of twice the size.
+    Pairs whose difference is too large for their tables try again with
+    larger tables.
     """
     sizes = np.array([len(x) + len(y) for x, y in zip(a, b)], np.int64)
     different, open_, cells = np.zeros(len(a), np.int64), np.arange(len(a)), CELLS
@@ -118,5 +128,29 @@ def likeness(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
         sketches.subtract(Sketches([b[k] for k in open_], cells))
         found, whole = sketches.peel()
         different[open_[whole]] = found[whole]
-        open_, cells = open_[~whole], 2 * cells
-    return np.where(sizes > 0, (sizes - different) / np.maximum(sizes + different, 1), 1.0)
+        open_, cells = open_[~whole], GROWTH * cells
+    return 1 - different / np.maximum(sizes, 1)
+
+
+def compared_versions(rows: DataFrame, text: str, versions: list[str]) -> DataFrame:
+    """``rows`` with a column ``versions`` (replaced if present) about the text column ``text``.
+
+    It holds the ``fingerprint`` of the text and, for each of the other text
+    columns, ``<column>_fingerprint`` and ``near_<column>``, the share of
+    paragraphs that both have in common.  NULL counts as an empty text.
+    """
+    names = ["fingerprint", *(f"{v}_fingerprint" for v in versions)]
+    nearness = [f"near_{v}" for v in versions]
+
+    def compare(*columns: pa.Array) -> pa.Array:
+        found = [[] for _ in names + nearness]
+        for k in range(0, len(columns[0]), TEXTS_TOGETHER):
+            digests = [[paragraph_digests(t) for t in c.slice(k, TEXTS_TOGETHER).to_pylist()] for c in columns]
+            near = [likeness(digests[0], other) for other in digests[1:]]
+            for out, part in zip(found, [*map(fingerprints, digests), *near]):
+                out.extend(part)
+        types = [pa.string()] * len(names) + [pa.float64()] * len(nearness)
+        return pa.StructArray.from_arrays([pa.array(f, t) for f, t in zip(found, types)], names + nearness)
+
+    result = ", ".join([*(f"{n} string" for n in names), *(f"{n} double" for n in nearness)])
+    return rows.withColumn("versions", F.arrow_udf(compare, result)(text, *versions))

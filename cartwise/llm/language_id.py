@@ -50,7 +50,8 @@ def suffix_automaton(sample: np.ndarray) -> np.ndarray:
 
     Row per state, column per symbol.  An entry holds the next state times two;
     where no transition exists, it is the state after starting a new phrase
-    with that symbol, plus one.
+    with that symbol, plus one.  The last state follows a symbol that the sample
+    lacks: every symbol starts a new phrase there.
     """
     following: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -76,10 +77,10 @@ def suffix_automaton(sample: np.ndarray) -> np.ndarray:
                     following[state][symbol] = copy
                     state = link[state]
         last = new
-    restart = np.ones(_N_SYMBOLS, np.int32)
+    restart = np.full(_N_SYMBOLS, 2 * len(following) + 1, np.int32)
     for symbol, state in following[0].items():
         restart[symbol] = 2 * state + 1
-    table = np.tile(restart, (len(following), 1))
+    table = np.tile(restart, (len(following) + 1, 1))
     for state, own in enumerate(following):
         table[state, list(own)] = [2 * s for s in own.values()]
     return table

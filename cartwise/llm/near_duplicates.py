@@ -84,13 +84,13 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_
 
 
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, n_shingles, component_id, kept): one row per row of ``documents``.
+    """(doc_id, text_key, n_shingles, component, component_id, kept): one row per row of ``documents``.
 
     Only the columns ``doc_id`` and ``text`` are read.  ``component_id`` is the
     smallest ``doc_id`` of the group and ``kept`` marks that document.  Rows
     without words are linked with nothing.  A NULL ``doc_id`` never names a
     group that has another id, and alone it stays NULL and kept.  ``text_key``
-    identifies the text.
+    identifies the text and ``component`` the group; it is NULL without words.
     """
     folder = new_run_dir(spark, "near-duplicates")
     keyed = documents.select("doc_id", "text", text_key().alias("text_key"))
@@ -111,13 +111,30 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     grouped = texts.select("text_key", "node", "first_id").join(members, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(named, "component").select("text_key", "component_id")
+    named = grouped.join(named, "component").select("text_key", "component", "component_id")
     return rows.drop("registers").join(named, "text_key", "left").select(
-        "doc_id", "text_key", "n_shingles",
+        "doc_id", "text_key", "n_shingles", "component",
         F.coalesce("component_id", "doc_id").alias("component_id"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that stay: one of each group, the one with the smallest ``doc_id``.
+
+    Where several rows share that id, NULL ids last, one of them stays.  Rows
+    without words belong to no group and all stay.
+    """
+    groups = near_duplicate_groups(spark, documents).where(F.col("component").isNotNull())
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("id"), F.col("first.text_key").alias("key"))
+    worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", text_key().alias("text_key"), worded.alias("worded"))
+    same = (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    copy = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("worded"))
+    chosen = rows.where("worded").join(first, same, "left_semi").withColumn("copy", copy).where("copy = 1")
+    return chosen.select("row.*").union(rows.where("not worded").select("row.*"))
+
+
 def text_key() -> Column:
     """A 128-bit name of the text."""
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))

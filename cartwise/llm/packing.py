@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.token_ids import ID, TokenIds
+from cartwise.llm.token_ids import ID, shared_token_ids
 
 ROW_TOKENS = 1024
 ROW_SEGMENTS = 64
@@ -95,7 +95,7 @@ def packed_rows(documents: DataFrame, tokenizer: str) -> DataFrame:
 
 def _packed(tokenizer: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer, n_rows = TokenIds(tokenizer, spaced=True), Packer(), 0
+        encoder, packer, n_rows = shared_token_ids(tokenizer, spaced=True), Packer(), 0
         end = np.array([END_ID], ID).tobytes()
 
         def placed(rows: list[list[tuple]]) -> pa.RecordBatch:

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.llm.grammar_store import read_store, write_store
 from cartwise.llm.language_id import with_language
 from cartwise.llm.line_quality import judged_documents
 from cartwise.llm.near_duplicates import near_duplicate_groups
 from cartwise.llm.packing import packed_rows
 from cartwise.llm.repeated_spans import without_repeats
 from cartwise.llm.shards import interleaved_shards
-from cartwise.llm.source_mix import balanced_copies
+from cartwise.llm.source_mix import balanced_copies, word_count
+from cartwise.session import new_run_dir
 from cartwise.sources.tables import read_table
 
 
@@ -27,11 +29,6 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def n_words(text: str) -> Column:
-    """Stretches between ASCII white space in a text column; NULL has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-
-
 def line_quality(spark: SparkSession, location: str) -> DataFrame:
     """Counts and verdicts per document from line-first cleaning."""
     judged = judged_documents(read_table(spark, location, "documents").select("doc_id", "text"))
@@ -41,7 +38,7 @@ def line_quality(spark: SparkSession, location: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, location: str) -> DataFrame:
     """Words that a mix of all sources to target weights takes from each document."""
-    units = read_table(spark, location, "documents").select(F.col("doc_id").alias("id"), "source", n_words("text").alias("size"))
+    units = read_table(spark, location, "documents").select(F.col("doc_id").alias("id"), "source", word_count("text").alias("size"))
     return balanced_copies(spark, units).select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
@@ -53,6 +50,14 @@ def packed_documents(spark: SparkSession, location: str) -> DataFrame:
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def stored_tokens(spark: SparkSession, location: str) -> DataFrame:
+    """The token ids of each document, written to a grammar store and read back."""
+    path = f"{new_run_dir(spark, 'grammar-store')}/shards"
+    write_store(read_table(spark, location, "documents"), tokenizer_path("word_bpe_49k.json"), path)
+    return read_store(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
 def repeated_spans(spark: SparkSession, location: str) -> DataFrame:
     """What remains of each document without passages that occur more than once."""
     left = without_repeats(spark, read_table(spark, location, "documents").select("doc_id", "text"))

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.near_duplicates import text_key
@@ -112,6 +112,11 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
         *(F.col("cut").getField(c).alias(c) for c in added))
 
 
+def readable(kept: str) -> Column:
+    """The remaining bytes as text; characters of which only a part remained are left out."""
+    return F.arrow_udf(lambda column: pa.array([None if b is None else b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string()), "string")(kept)
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [anchored_runs((text.as_py() or "").encode()) for text in batch["text"]]

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.session import new_run_dir
@@ -81,7 +81,7 @@ def moved_chances(chances: list[float], sizes: list[float], draw: random.Random,
             move((b - c, c - a, a - b) if a != b or b != c else (1, -1, 0))
     if land:
         last = [k for k, chance in enumerate(chances) if 0 < chance < 1]
-        ways = np.array(list(itertools.product((0.0, 1.0), repeat=len(last)))).reshape(-1, len(last))
+        ways = np.array(list(itertools.product((0.0, 1.0), repeat=len(last))))
         off = np.abs((ways - [chances[k] for k in last]) @ np.array([sizes[k] for k in last], float))
         for k, chance in zip(last, ways[off.argmin()].tolist()):
             chances[k] = chance
@@ -125,6 +125,22 @@ def balanced_copies(spark: SparkSession, units: DataFrame) -> DataFrame:
     return out.select("id", "source", "size", "source_size", "target", (F.col("whole") + F.col("chance")).cast("bigint").alias("copies"))
 
 
+def mixed_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """``documents`` (with text and source) as the mix takes them: each row 0 to MAX_REPEATS times."""
+    path = f"{new_run_dir(spark, 'mixed-documents')}/numbered"
+    # Written once, so that every row keeps its number.
+    documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id")).write.parquet(path)
+    numbered = spark.read.parquet(path)
+    copies = balanced_copies(spark, numbered.select("id", "row.source", word_count("row.text").alias("size")))
+    taken = numbered.join(copies.where("copies > 0").select("id", F.col("copies").cast("int")), "id")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+
+
+def word_count(text: str) -> Column:
+    """Stretches between ASCII white space in a text column; NULL has none."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+
+
 def _settle(land: bool):
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["place", "size"], kind="stable")

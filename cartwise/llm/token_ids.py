@@ -8,6 +8,7 @@ the words; texts where it may not are encoded whole.
 
 from __future__ import annotations
 
+import functools
 import os
 import string
 
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
 _JOINED = 200
 
 
@@ -83,7 +84,7 @@ class TokenIds:
         for word, stem in stems.items():
             if word in cache:
                 continue
-            if not word or word.isspace():
+            if not word or self._spaced and word.isspace():
                 cache[word] = self._blank
             elif stem.removeprefix("\n").isalpha():
                 tail = word[len(stem):]
@@ -105,3 +106,9 @@ class TokenIds:
         data = ids.tobytes()
         bounds = [*(ID.itemsize * starts).tolist(), len(data)]
         self._cache.update((w, data[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
+
+
+@functools.cache
+def shared_token_ids(path: str, spaced: bool) -> TokenIds:
+    """One encoder per Python worker, so that its words stay known from task to task."""
+    return TokenIds(path, spaced)
