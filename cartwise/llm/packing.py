@@ -22,7 +22,7 @@ ROW_TOKENS = 1024
 ROW_SEGMENTS = 64
 END_ID = 0
 # Pieces a task chooses from; more documents are read as pieces are placed.
-CHOICE = 4096
+CHOICE = 1024
 TEXTS_TOGETHER = 500
 
 _PIECE = "doc_id bigint, start bigint, ids binary, doc_tokens bigint, row bigint, offset bigint"

@@ -1,114 +1,121 @@
-"""Token ids of whole texts, encoded word by word through a cache.
-
-A corpus repeats its words, so each distinct word is encoded once per Python
-worker and a text's ids are the ids of its words put together.  That equals
-encoding the text at once wherever the tokenizer's own split falls between
-the words; texts where it may not are encoded whole.
-"""
+"""Token ids of whole texts, for the two kinds of vocabulary that corpora are prepared with."""
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import string
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 
-_CACHED_WORDS = 600_000
+# How byte-level vocabularies split a text before merging bytes.
+BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# Words kept in each of two generations, at about 200 bytes a word.
+_CACHED_WORDS = 1_000_000
 _JOINED = 200
 
 
-class TokenIds:
-    """Encodes texts with one tokenizer file into little-endian 32-bit ids.
+class ByteLevelIds:
+    """Encodes texts with a byte-level tokenizer file into little-endian 32-bit ids.
 
-    ``spaced`` says that a word's ids depend on the space before it, as in
-    byte-level vocabularies; otherwise white space is dropped.  Control
-    strings inside a text, such as an end-of-text marker, are ordinary text.
+    The ids are those that the tokenizers library gives; tiktoken computes them
+    from the same file several times faster.  Control strings inside a text,
+    such as an end-of-text marker, are ordinary text.
     """
 
-    def __init__(self, path: str, spaced: bool):
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
+        # The file writes every byte as a visible character: itself where it
+        # has one, else the next character from code point 256 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = [b for b in range(256) if b not in visible]
+        byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+        ranks = {bytes(byte[c] for c in piece): i for piece, i in vocabulary.items() if all(c in byte for c in piece)}
+        ranks = {piece: i for piece, i in ranks.items() if piece != b"<|endoftext|>"}
+        self._encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as the bytes of a little-endian uint32 array."""
+        encode = self._encoding.encode_to_numpy
+        return [encode(text, disallowed_special=()).astype(ID).tobytes() for text in texts]
+
+
+class WordLevelIds:
+    """Encodes texts with a tokenizer file that marks word ends and drops white space.
+
+    A corpus repeats its words, so each distinct word is encoded once per Python
+    worker and a text's ids are the ids of its words put together.  Control
+    strings inside a text are ordinary text.
+    """
+
+    def __init__(self, path: str):
         # Spark runs one task per core; more threads in each would compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._spaced = spaced
-        # None marks white space that the tokenizer may join to its neighbours.
-        self._blank = None if spaced else b""
-        self._cache: dict[str, bytes | None] = {}
+        self._cache: dict[str, bytes] = {"": b""}
+        self._older: dict[str, bytes] = {}
         self._tails: dict[str, bytes] = {"": b""}
         pieces = self._tokenizer.get_vocab(with_added_tokens=True)
-        # Marks the ids that start a word (spaced) or end one (otherwise).
-        self._edge = np.zeros(max(pieces.values()) + 1, bool)
-        for piece, i in pieces.items():
-            self._edge[i] = piece.startswith(("Ġ", "Ċ")) if spaced else piece.endswith("</w>")
+        self._ends_word = np.zeros(max(pieces.values()) + 1, bool)
+        self._ends_word[[i for piece, i in pieces.items() if piece.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of a little-endian uint32 array."""
-        words = [self._words(text) for text in texts]
+        words = [text.replace("\n", " ").split(" ") for text in texts]
         self._learn(set().union(*words))
         known = self._cache.__getitem__
-        out = []
-        for text, own in zip(texts, words):
-            try:
-                # The first word was looked up as if a line break stood before it.
-                out.append(b"".join(map(known, own))[ID.itemsize * self._spaced:])
-            except TypeError:
-                out.append(self._whole(text))
-        return out
-
-    def _words(self, text: str) -> list[str]:
-        """The text's words; if spaced, the first word of a line keeps the line break."""
-        if self._spaced:
-            return f"\n{text}".replace("\n", " \n").split(" ")[1:]
-        return text.replace("\n", " ").split(" ")
+        return [b"".join(map(known, own)) for own in words]
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
-    def _placed(self, word: str) -> str:
-        """The word with the white space that stands before it in a text."""
-        return f" {word}" if self._spaced and not word.startswith("\n") else word
-
     def _learn(self, words: set[str]) -> None:
-        """Bring ``words`` into the cache; a full cache keeps only what is in use."""
+        """Bring ``words`` into the cache; a full cache gives way to a new one that takes back what is in use."""
         if len(self._cache) > _CACHED_WORDS:
-            self._cache = {w: self._cache[w] for w in words if w in self._cache}
-        cache = self._cache
+            self._older, self._cache = self._cache, {"": b""}
+        cache, older = self._cache, self._older
+        cache.update((w, older[w]) for w in (words - cache.keys()) & older.keys())
         stems = {w: w.rstrip(string.punctuation) for w in words - cache.keys()}
-        plain = [s for s in set(stems.values()) - cache.keys() if s.removeprefix("\n").isalpha()]
+        cache.update((s, older[s]) for s in (set(stems.values()) - cache.keys()) & older.keys())
+        plain = [s for s in set(stems.values()) - cache.keys() if s.isalpha()]
         for k in range(0, len(plain), _JOINED):
             self._learn_joined(plain[k:k + _JOINED])
         for word, stem in stems.items():
             if word in cache:
                 continue
-            if not word or self._spaced and word.isspace():
-                cache[word] = self._blank
-            elif stem.removeprefix("\n").isalpha():
+            if stem.isalpha():
+                # Punctuation after letters is a word of its own.
                 tail = word[len(stem):]
                 if tail not in self._tails:
                     self._tails[tail] = self._whole(tail)
                 cache[word] = cache[stem] + self._tails[tail]
             else:
-                cache[word] = self._whole(self._placed(word))
+                cache[word] = self._whole(word)
 
     def _learn_joined(self, words: list[str]) -> None:
-        """Encode words of letters in one call and cut the ids at the word edges."""
-        text = ("" if self._spaced else " ").join(map(self._placed, words))
-        ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID)
-        edges = np.flatnonzero(self._edge[ids])
-        if len(edges) != len(words):
-            self._cache.update((w, self._whole(self._placed(w))) for w in words)
+        """Encode words of letters in one call and cut the ids at the word ends."""
+        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, ID)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            self._cache.update((w, self._whole(w)) for w in words)
             return
-        starts = edges if self._spaced else np.r_[0, edges[:-1] + 1]
-        data = ids.tobytes()
-        bounds = [*(ID.itemsize * starts).tolist(), len(data)]
+        data, bounds = ids.tobytes(), [0, *(ID.itemsize * ends).tolist()]
         self._cache.update((w, data[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
 
 
 @functools.cache
-def shared_token_ids(path: str, spaced: bool) -> TokenIds:
-    """One encoder per Python worker, so that its words stay known from task to task."""
-    return TokenIds(path, spaced)
+def shared_token_ids(path: str, spaced: bool) -> ByteLevelIds | WordLevelIds:
+    """One encoder per Python worker and file, kept from task to task.
+
+    ``spaced`` says that the file is byte-level, where a word's ids depend on
+    the space before it.
+    """
+    return ByteLevelIds(path) if spaced else WordLevelIds(path)

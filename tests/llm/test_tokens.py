@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from cartwise.llm.grammar_store import END_ID as STORE_END
 from cartwise.llm.grammar_store import FIRST_RULE, Decoder, compressed, read_store, write_store
 from cartwise.llm.packing import END_ID, ROW_SEGMENTS, ROW_TOKENS, Packer, packed_rows
-from cartwise.llm.token_ids import TokenIds
+from cartwise.llm.token_ids import ByteLevelIds, WordLevelIds
 from tests.llm.corpus import ODD_ROWS, documents, words
 
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -28,10 +28,10 @@ def ids_of(path, texts):
     return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-@pytest.mark.parametrize(("path", "spaced"), [(BYTE_LEVEL, True), (WORD_LEVEL, False)])
-def test_word_by_word_equals_whole_texts(path, spaced, monkeypatch):
+@pytest.mark.parametrize(("path", "kind"), [(BYTE_LEVEL, ByteLevelIds), (WORD_LEVEL, WordLevelIds)])
+def test_ids_are_those_of_the_tokenizer(path, kind, monkeypatch):
     monkeypatch.setattr("cartwise.llm.token_ids._CACHED_WORDS", 100)
-    encoder, texts = TokenIds(path, spaced), ODD_TEXTS + [words(k, 80) for k in range(9)]
+    encoder, texts = kind(path), ODD_TEXTS + [words(k, 80) for k in range(9)]
     for _ in range(2):
         assert encoder.encode(texts) == ids_of(path, texts)
 
