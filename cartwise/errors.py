@@ -1,4 +1,4 @@
-"""Errors raised when required inputs are absent."""
+"""Errors raised for absent inputs and for rows that a job would have to drop."""
 
 
 class MissingTablesError(FileNotFoundError):
@@ -7,3 +7,7 @@ class MissingTablesError(FileNotFoundError):
 
 class MissingColumnsError(ValueError):
     """A present input table lacks required columns."""
+
+
+class LateRowsError(RuntimeError):
+    """A stream dropped rows that landed after their watermark had passed."""

@@ -76,7 +76,7 @@ def product_reject_reason() -> Column:
 
 def normalised_eval_set(col: str = "eval_set") -> Column:
     """Evaluation set label trimmed of white space and lower-cased; NULL stays NULL."""
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
 
 
 def is_final_order(col: str = "eval_set") -> Column:
@@ -96,8 +96,3 @@ def time_period(col: str = "order_hour_of_day") -> Column:
         cond = F.col(col).between(lo, hi)
         expr = F.when(cond, label) if expr is None else expr.when(cond, label)
     return expr
-
-
-def reordered_double(col: str = "reordered") -> Column:
-    """The reorder flag as a double, ready for a mean."""
-    return F.col(col).cast("double")

@@ -375,6 +375,80 @@ def user_segments(lines: DataFrame, orders: DataFrame, products: DataFrame) -> D
     return top.withColumn("segment", segment)
 
 
+def department_reorder_rate_by_order_number(
+    lines: DataFrame, orders: DataFrame, products: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """Lines of valid orders and their reorder share per department and order position."""
+    totals = (
+        lines.join(orders.select("order_id", "order_number"), "order_id")
+        .groupBy("product_id", "order_number").agg(F.count(F.lit(1)).alias("n"), F.sum("reordered").alias("again"))
+        .join(products.select("product_id", "department_id"), "product_id", "left")
+        .groupBy("department_id", "order_number").agg(F.sum("n").alias("line_count"), F.sum("again").alias("again"))
+    )
+    return totals.join(departments.select("department_id", "department"), "department_id", "left").select(
+        "department_id", "department", "order_number", "line_count",
+        (F.col("again") / F.col("line_count")).alias("reorder_rate"),
+    )
+
+
+def reorder_flag_audit(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines of valid orders whose reorder flag disagrees with the customer's earlier orders."""
+    first = F.min("order_number").over(Window.partitionBy("user_id", "product_id"))
+    placed = lines.join(orders.select("order_id", "user_id", "order_number"), "order_id")
+    checked = placed.withColumn("expected_reordered", (first < F.col("order_number")).cast("int"))
+    return checked.where("reordered <> expected_reordered").select(
+        "order_id", "product_id", "user_id", "order_number", "reordered", "expected_reordered"
+    )
+
+
+def dashboard_cube(lines: DataFrame, orders: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    """Lines, orders and customers by department, day and hour, with every subtotal.
+
+    Lines are reduced to one row per order and department first, so the
+    subtotals multiply those instead of single lines.
+    """
+    per_order = (
+        lines.join(products.select("product_id", "department_id"), "product_id", "left")
+        .groupBy("order_id", "department_id").agg(F.count(F.lit(1)).alias("n"))
+        .join(orders.select("order_id", "user_id", "order_dow", "order_hour_of_day"), "order_id")
+    )
+    cube = per_order.cube("department_id", "order_dow", "order_hour_of_day").agg(
+        (F.grouping("department_id") == 1).alias("all_departments"),
+        (F.grouping("order_dow") == 1).alias("all_days"),
+        (F.grouping("order_hour_of_day") == 1).alias("all_hours"),
+        F.sum("n").alias("line_count"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.count_distinct("user_id").alias("customer_count"),
+    )
+    return cube.join(departments.select("department_id", "department"), "department_id", "left").select(
+        "all_departments", "all_days", "all_hours", "department_id", "department", "order_dow", "order_hour_of_day",
+        "line_count", "order_count", "customer_count",
+    )
+
+
+def replenishment_due(lines: DataFrame, orders: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Regularly bought products that are overdue at the customer's latest order.
+
+    An order's day is the sum of the gaps up to it.  A product bought in at
+    least ``min_orders`` orders is due when more days have passed since its last
+    order than lay between its orders on average.
+    """
+    so_far = Window.partitionBy("user_id").orderBy("order_number").rangeBetween(Window.unboundedPreceding, 0)
+    days = orders.select("order_id", "user_id", F.coalesce(F.sum("days_since_prior_order").over(so_far), F.lit(0.0)).alias("day"))
+    latest = days.groupBy("user_id").agg(F.max("day").alias("latest_day"))
+    bought = (
+        lines.select("order_id", "product_id").distinct().join(days, "order_id")
+        .groupBy("user_id", "product_id")
+        .agg(F.count(F.lit(1)).alias("order_count"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+        .where(F.col("order_count") >= min_orders)
+    )
+    return bought.join(latest, "user_id").select(
+        "user_id", "product_id", "order_count",
+        ((F.col("last_day") - F.col("first_day")) / (F.col("order_count") - 1)).alias("mean_days_between"),
+        (F.col("latest_day") - F.col("last_day")).alias("days_since_last"),
+    ).where("days_since_last > mean_days_between")
+
+
 # Reference SQL (DuckDB) for the behaviour measures.
 _LINES_OF_VALID_ORDERS = """
 , lo AS (SELECT l.order_id, l.product_id, l.reordered, o.user_id, o.order_number, o.order_dow,
@@ -557,3 +631,51 @@ WHERE lo.reordered = 1 AND lo.days_since_prior_order IS NOT NULL
 GROUP BY p.department_id
 ORDER BY mean_days_since_prior, p.department_id NULLS LAST
 """
+
+_PLACED_LINES_SQL = CLEAN_TABLES_SQL + """
+, placed AS (
+  SELECT l.order_id, l.product_id, l.reordered, o.user_id, o.order_number, o.order_dow, o.order_hour_of_day,
+         p.department_id
+  FROM clean_order_lines l JOIN clean_orders o USING (order_id) LEFT JOIN clean_products p USING (product_id))
+"""
+
+DEPARTMENT_REORDER_RATE_BY_ORDER_NUMBER_SQL = _PLACED_LINES_SQL + """
+SELECT department_id, any_value(d.department) AS department, order_number, count(*) AS line_count,
+       avg(CAST(reordered AS DOUBLE)) AS reorder_rate
+FROM placed LEFT JOIN clean_departments d USING (department_id)
+GROUP BY department_id, order_number
+"""
+
+REORDER_FLAG_AUDIT_SQL = _PLACED_LINES_SQL + """
+, checked AS (
+  SELECT order_id, product_id, user_id, order_number, reordered,
+         CAST(min(order_number) OVER (PARTITION BY user_id, product_id) < order_number AS INTEGER) AS expected_reordered
+  FROM placed)
+SELECT * FROM checked WHERE reordered <> expected_reordered
+"""
+
+DASHBOARD_CUBE_SQL = _PLACED_LINES_SQL + """
+, cube AS (
+  SELECT grouping(department_id) = 1 AS all_departments, grouping(order_dow) = 1 AS all_days,
+         grouping(order_hour_of_day) = 1 AS all_hours, department_id, order_dow, order_hour_of_day,
+         count(*) AS line_count, count(DISTINCT order_id) AS order_count, count(DISTINCT user_id) AS customer_count
+  FROM placed GROUP BY CUBE (department_id, order_dow, order_hour_of_day))
+SELECT all_departments, all_days, all_hours, department_id, department, order_dow, order_hour_of_day,
+       line_count, order_count, customer_count
+FROM cube LEFT JOIN clean_departments USING (department_id)
+"""
+
+REPLENISHMENT_DUE_SQL = CLEAN_TABLES_SQL + """
+, days AS (
+  SELECT order_id, user_id, coalesce(sum(days_since_prior_order) OVER (
+           PARTITION BY user_id ORDER BY order_number RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS day
+  FROM clean_orders),
+bought AS (
+  SELECT user_id, product_id, count(DISTINCT order_id) AS order_count, min(day) AS first_day, max(day) AS last_day
+  FROM clean_order_lines JOIN days USING (order_id) GROUP BY user_id, product_id HAVING count(DISTINCT order_id) >= 3),
+due AS (
+  SELECT user_id, product_id, order_count, (last_day - first_day) / (order_count - 1) AS mean_days_between,
+         latest_day - last_day AS days_since_last
+  FROM bought JOIN (SELECT user_id, max(day) AS latest_day FROM days GROUP BY user_id) USING (user_id))
+SELECT * FROM due WHERE days_since_last > mean_days_between
+"""

@@ -24,6 +24,18 @@ ORDER_COLUMNS = (
     "days_since_prior_order",
     "loaded_at",
 )
+# Of several valid copies of an order the smallest stays, comparing the columns
+# in this order.  The smallest start of a row is the start of the smallest row,
+# so a job that needs only the first few columns reads and moves only those.
+_ORDER_COMPARISON = (
+    "order_dow",
+    "order_hour_of_day",
+    "user_id",
+    "order_number",
+    "days_since_prior_order",
+    "eval_set",
+    "loaded_at",
+)
 LINE_COLUMNS = ("order_id", "product_id", "reordered")
 PRODUCT_COLUMNS = ("product_id", "product_name", "aisle_id", "department_id")
 
@@ -33,17 +45,28 @@ def filter_valid_orders(orders: DataFrame) -> DataFrame:
     return orders.where(rules.valid_order())
 
 
-def dedup_orders(orders: DataFrame) -> DataFrame:
-    """One whole row per order id (NULL ids form one group)."""
-    return keep_one_per_key(orders.select(*ORDER_COLUMNS), "order_id")
+def dedup_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per order id (NULL ids form one group), whole or cut to the id and ``columns``.
+
+    Landing metadata (``loaded_at``) is carried where the table has it.
+    """
+    compared = [c for c in _ORDER_COMPARISON if c in orders.columns]
+    wanted = columns or [c for c in ORDER_COLUMNS if c in compared]
+    needed = compared[:max(map(compared.index, wanted)) + 1]
+    return keep_one_per_key(orders.select("order_id", *needed), "order_id").select("order_id", *wanted)
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
-    """Valid orders, one row per order id, every column passed through unchanged.
+def clean_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """Valid orders, one row per order id: every column unchanged, or the id and ``columns`` only.
 
     The filter runs first, so an invalid copy never removes a valid order.
+    Whatever the columns asked for, the same copy of an order is kept.
     """
-    return dedup_orders(filter_valid_orders(orders))
+    valid = filter_valid_orders(orders)
+    if columns == ("order_dow",):
+        # A valid day is never NULL, so this is the day of the smallest row.
+        return valid.groupBy("order_id").agg(F.min("order_dow").alias("order_dow"))
+    return dedup_orders(valid, *columns)
 
 
 def dedup_orders_raw(orders: DataFrame) -> DataFrame:
@@ -105,13 +128,6 @@ def clean_order_lines(prior: DataFrame, train: DataFrame, *extra: str) -> DataFr
     return union_lines(valid_lines(prior, *extra), valid_lines(train, *extra))
 
 
-def all_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
-    """Both raw line tables as one bag, every row kept, with the table name."""
-    return prior.withColumn("table_name", F.lit("order_products_prior")).unionByName(
-        train.withColumn("table_name", F.lit("order_products_train"))
-    )
-
-
 # Reference SQL (DuckDB, raw tables registered as views under their names) for
 # the cleaned tables, as a WITH prefix that later clauses extend with ", name AS".
 # Dedup keeps the smallest row of a key comparing the other columns in order,
@@ -125,9 +141,9 @@ WITH clean_orders AS (
     AND order_dow BETWEEN 0 AND 6 AND order_hour_of_day BETWEEN 0 AND 23
   QUALIFY row_number() OVER (
     PARTITION BY order_id
-    ORDER BY user_id NULLS FIRST, eval_set NULLS FIRST, order_number NULLS FIRST,
-             order_dow NULLS FIRST, order_hour_of_day NULLS FIRST,
-             days_since_prior_order NULLS FIRST, loaded_at NULLS FIRST) = 1
+    ORDER BY order_dow NULLS FIRST, order_hour_of_day NULLS FIRST, user_id NULLS FIRST,
+             order_number NULLS FIRST, days_since_prior_order NULLS FIRST,
+             eval_set NULLS FIRST, loaded_at NULLS FIRST) = 1
 ), clean_order_lines AS (
   SELECT order_id, product_id, reordered FROM order_products_prior
   WHERE order_id IS NOT NULL AND product_id IS NOT NULL
@@ -174,7 +190,7 @@ SELECT order_id, user_id, eval_set, order_number, order_dow, order_hour_of_day,
 FROM shop_orders
 QUALIFY row_number() OVER (
   PARTITION BY order_id
-  ORDER BY user_id NULLS FIRST, eval_set NULLS FIRST, order_number NULLS FIRST,
-           order_dow NULLS FIRST, order_hour_of_day NULLS FIRST,
-           days_since_prior_order NULLS FIRST, loaded_at NULLS FIRST) = 1
+  ORDER BY order_dow NULLS FIRST, order_hour_of_day NULLS FIRST, user_id NULLS FIRST,
+           order_number NULLS FIRST, days_since_prior_order NULLS FIRST,
+           eval_set NULLS FIRST, loaded_at NULLS FIRST) = 1
 """

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.rules import reordered_double
 from cartwise.operators.cleaning import CLEAN_TABLES_SQL
 
 
@@ -21,7 +20,7 @@ def product_demand(lines: DataFrame) -> DataFrame:
     """Line count and reorder share per product sold (lines, not distinct orders)."""
     return lines.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("product_order_count"),
-        F.avg(reordered_double()).alias("reorder_rate"),
+        F.avg("reordered").alias("reorder_rate"),
     )
 
 
@@ -77,11 +76,6 @@ def order_line_facts(
     )
 
 
-def lines_with_orders(lines: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
-    """Valid lines whose order is a clean order, with the named order columns."""
-    return lines.join(orders.select("order_id", *order_columns), "order_id", "inner")
-
-
 def order_line_totals(lines: DataFrame) -> DataFrame:
     """Per order id: valid lines and reordered lines.
 

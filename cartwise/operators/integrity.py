@@ -1,7 +1,8 @@
 """Referential checks and the quarantine of rejected rows.
 
 Membership tests are semi and anti joins on the key, so neither side is
-multiplied.  A line keeps its own row whatever it matches: the flags that
+multiplied.  Lines are reduced to their distinct keys first, on the map side, so
+a best seller's lines never meet in one task.  A line keeps its own row whatever it matches: the flags that
 say which side is known come from left joins against the distinct key sets.
 """
 
@@ -16,12 +17,12 @@ from cartwise.operators.cleaning import CLEAN_TABLES_SQL, LINE_COLUMNS, PRODUCT_
 
 def unsold_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Clean catalogue products without any valid line."""
-    return products.join(lines.select("product_id"), "product_id", "left_anti").select(*PRODUCT_COLUMNS)
+    return products.join(lines.select("product_id").distinct(), "product_id", "left_anti").select(*PRODUCT_COLUMNS)
 
 
 def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Clean orders without any valid line, such as final orders whose lines are withheld."""
-    return orders.join(lines.select("order_id"), "order_id", "left_anti").select("order_id", "user_id", "eval_set")
+    return orders.join(lines.select("order_id").distinct(), "order_id", "left_anti").select("order_id", "user_id", "eval_set")
 
 
 def orphan_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

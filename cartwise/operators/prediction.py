@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions import rules
+from cartwise.session import new_run_dir
 
 FEATURES = (
     "up_orders",
@@ -133,7 +134,14 @@ def score(model: PipelineModel, candidates: DataFrame) -> DataFrame:
 
 
 def reorder_prediction(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Scores for every candidate of customers whose final valid order is 'test'."""
-    candidates = candidate_features(lines, orders)
+    """Scores for every candidate of customers whose final valid order is 'test'.
+
+    The features are written once to the shared work folder: scaling, fitting
+    and scoring all read them.
+    """
+    spark = lines.sparkSession
+    path = f"{new_run_dir(spark, 'reorder-features')}/candidates"
+    candidate_features(lines, orders).write.parquet(path)
+    candidates = spark.read.parquet(path)
     model = fit(labelled(candidates, lines))
     return score(model, candidates.where(F.col("final_set") == "test"))

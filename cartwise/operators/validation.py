@@ -8,7 +8,7 @@ decides every table before raising, so one run reports every problem.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,14 +191,10 @@ def validate_inputs(spark: SparkSession, tables: Tables, strict: bool = True) ->
         ]),
     )
     profiles = _profiles(spark, tables)
-    table_rows = profiles.groupBy("table_name").agg(F.max("row_count").alias("table_rows"))
-    result = (
-        catalogue.join(profiles.drop("row_count"), ["table_name", "column_name"], "left")
-        .join(table_rows, "table_name", "left")
-        .select(
-            "table_name", "column_name", "required", "present", "null_count",
-            F.col("table_rows").alias("row_count"),
-        )
+    # An absent column has no profile; its table's row count comes from the columns that do.
+    table_rows = F.max("row_count").over(Window.partitionBy("table_name"))
+    result = catalogue.join(profiles, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", "required", "present", "null_count", table_rows.alias("row_count"),
     )
     if strict:
         raise_on_errors(tables)

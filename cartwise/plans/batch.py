@@ -70,7 +70,7 @@ def basket_sizes(spark: SparkSession, root: str) -> DataFrame:
 def baskets_with_day(spark: SparkSession, root: str) -> DataFrame:
     """Basket sizes of valid orders with the day code."""
     inp = Inputs(spark, root)
-    return demand.baskets_with_day(inp.baskets, inp.orders)
+    return demand.baskets_with_day(inp.baskets, inp.orders_with("order_dow"))
 
 
 def order_line_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -105,17 +105,17 @@ def top_aisles(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders per hour of day."""
-    return reports.orders_by_hour(Inputs(spark, root).orders)
+    return reports.orders_by_hour(Inputs(spark, root).orders_with("order_hour_of_day"))
 
 
 def orders_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders per day code."""
-    return reports.orders_by_day(Inputs(spark, root).orders)
+    return reports.orders_by_day(Inputs(spark, root).orders_with("order_dow"))
 
 
 def average_days_between_orders(spark: SparkSession, root: str) -> DataFrame:
     """Mean days between consecutive orders."""
-    return reports.average_days_between_orders(Inputs(spark, root).orders)
+    return reports.average_days_between_orders(Inputs(spark, root).orders_with("days_since_prior_order"))
 
 
 def basket_size_analysis(spark: SparkSession, root: str) -> DataFrame:
@@ -126,7 +126,7 @@ def basket_size_analysis(spark: SparkSession, root: str) -> DataFrame:
 def basket_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Mean basket size of valid orders per day code."""
     inp = Inputs(spark, root)
-    return reports.basket_by_day(demand.baskets_with_day(inp.baskets, inp.orders))
+    return reports.basket_by_day(demand.baskets_with_day(inp.baskets, inp.orders_with("order_dow")))
 
 
 # Further reports ---------------------------------------------------------------
@@ -139,18 +139,18 @@ def aisle_demand(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_time_period(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders per part of the day."""
-    return reports.orders_time_period(Inputs(spark, root).orders)
+    return reports.orders_time_period(Inputs(spark, root).orders_with("order_hour_of_day"))
 
 
 def orders_by_day_hour(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders per day code and hour."""
-    return reports.orders_by_day_hour(Inputs(spark, root).orders)
+    return reports.orders_by_day_hour(Inputs(spark, root).orders_with("order_dow", "order_hour_of_day"))
 
 
 def basket_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Basket count and mean basket size of valid orders per hour."""
     inp = Inputs(spark, root)
-    return reports.basket_by_hour(inp.baskets, inp.orders)
+    return reports.basket_by_hour(inp.baskets, inp.orders_with("order_hour_of_day"))
 
 
 def top_products_per_department(spark: SparkSession, root: str) -> DataFrame:
@@ -172,12 +172,12 @@ def chart_reorder_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_orders_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders per hour."""
-    return charts.chart_orders_by_hour(Inputs(spark, root).orders)
+    return charts.chart_orders_by_hour(Inputs(spark, root).orders_with("order_hour_of_day"))
 
 
 def chart_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders per day code as text."""
-    return charts.chart_orders_by_day(Inputs(spark, root).orders)
+    return charts.chart_orders_by_day(Inputs(spark, root).orders_with("order_dow"))
 
 
 def chart_departments(spark: SparkSession, root: str) -> DataFrame:
@@ -191,19 +191,19 @@ def chart_departments(spark: SparkSession, root: str) -> DataFrame:
 def reorder_rate_by_order_number(spark: SparkSession, root: str) -> DataFrame:
     """Reorder share of lines by the order's position in the user's history."""
     inp = Inputs(spark, root)
-    return behaviour.reorder_rate_by_order_attribute(inp.lines, inp.orders, "order_number")
+    return behaviour.reorder_rate_by_order_attribute(inp.lines, inp.orders_with("order_number"), "order_number")
 
 
 def reorder_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Reorder share of lines by hour of the order."""
     inp = Inputs(spark, root)
-    return behaviour.reorder_rate_by_order_attribute(inp.lines, inp.orders, "order_hour_of_day")
+    return behaviour.reorder_rate_by_order_attribute(inp.lines, inp.orders_with("order_hour_of_day"), "order_hour_of_day")
 
 
 def reorder_rate_by_days_since_prior(spark: SparkSession, root: str) -> DataFrame:
     """Reorder share of lines by days since the user's previous order."""
     inp = Inputs(spark, root)
-    return behaviour.reorder_rate_by_order_attribute(inp.lines, inp.orders, "days_since_prior_order")
+    return behaviour.reorder_rate_by_order_attribute(inp.lines, inp.orders_with("days_since_prior_order"), "days_since_prior_order")
 
 
 def department_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -221,7 +221,7 @@ def aisle_reorder_rates(spark: SparkSession, root: str) -> DataFrame:
 def department_demand_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines of valid orders per department and day code."""
     inp = Inputs(spark, root)
-    return behaviour.department_demand_by_day(inp.lines, inp.orders, inp.products)
+    return behaviour.department_demand_by_day(inp.lines, inp.orders_with("order_dow"), inp.products)
 
 
 def first_in_cart_share(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +255,7 @@ def user_order_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def users_by_order_count(spark: SparkSession, root: str) -> DataFrame:
     """Customers per number of valid orders."""
-    return behaviour.users_by_order_count(Inputs(spark, root).orders)
+    return behaviour.users_by_order_count(Inputs(spark, root).orders_with("user_id"))
 
 
 def order_sequence_check(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +270,7 @@ def eval_set_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def days_since_prior_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders per days-since-prior value."""
-    return behaviour.days_since_prior_histogram(Inputs(spark, root).orders)
+    return behaviour.days_since_prior_histogram(Inputs(spark, root).orders_with("days_since_prior_order"))
 
 
 def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +281,7 @@ def basket_size_histogram(spark: SparkSession, root: str) -> DataFrame:
 def department_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Each department's share of the lines ordered in each hour."""
     inp = Inputs(spark, root)
-    return behaviour.department_share_by_hour(inp.lines, inp.orders, inp.products)
+    return behaviour.department_share_by_hour(inp.lines, inp.orders_with("order_hour_of_day"), inp.products)
 
 
 def basket_size_by_eval_set(spark: SparkSession, root: str) -> DataFrame:
@@ -401,7 +401,7 @@ def approx_days_between_percentiles(spark: SparkSession, root: str) -> DataFrame
 def approx_distinct_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct buyers per product."""
     inp = Inputs(spark, root)
-    return approximate.approx_distinct_buyers_per_product(inp.lines, inp.orders)
+    return approximate.approx_distinct_buyers_per_product(inp.lines, inp.orders_with("user_id"))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
@@ -409,10 +409,36 @@ def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
     return approximate.heavy_hitter_products(Inputs(spark, root).demand)
 
 
+def department_reorder_rate_by_order_number(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder share per department and order position."""
+    inp = Inputs(spark, root)
+    return behaviour.department_reorder_rate_by_order_number(
+        inp.lines, inp.orders_with("order_number"), inp.products, inp.departments)
+
+
+def reorder_flag_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose reorder flag disagrees with the customer's history."""
+    inp = Inputs(spark, root)
+    return behaviour.reorder_flag_audit(inp.lines, inp.orders_with("user_id", "order_number"))
+
+
+def replenishment_due(spark: SparkSession, root: str) -> DataFrame:
+    """Regularly bought products that are overdue at the customer's latest order."""
+    inp = Inputs(spark, root)
+    return behaviour.replenishment_due(inp.lines, inp.orders_with("user_id", "order_number", "days_since_prior_order"))
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, orders and customers by department, day and hour, with all subtotals."""
+    inp = Inputs(spark, root)
+    orders = inp.orders_with("user_id", "order_dow", "order_hour_of_day")
+    return behaviour.dashboard_cube(inp.lines, orders, inp.products, inp.departments)
+
+
 def sampled_department_reorder_rates(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """Department reorder rates from a 1% sample of valid lines."""
     inp = Inputs(spark, root)
-    return approximate.sampled_department_reorder_rates(inp.lines, inp.products, seed)
+    return approximate.sampled_department_reorder_rates(inp.lines_with_landing_row(), inp.products, seed)
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise import schemas
+from cartwise.errors import MissingTablesError
 from cartwise.operators import charts, demand, integrity, reports, validation
 from cartwise.plans.inputs import Inputs
 from cartwise.session import work_root
@@ -91,6 +92,16 @@ def _gate(spark: SparkSession, raw_root: str) -> None:
     validation.raise_on_errors(tables)
 
 
+def _gate_export(spark: SparkSession, csv_root: str) -> None:
+    tables = {}
+    for table in schemas.RAW_TABLES:
+        try:
+            tables[table] = csv.read_export(spark, csv_root, table)
+        except MissingTablesError:
+            tables[table] = None
+    validation.raise_on_errors(tables)
+
+
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table once and read it back, cutting its lineage."""
     df.write.mode("errorifexists").parquet(path)
@@ -150,6 +161,47 @@ def read_report(spark: SparkSession, results_root: str, name: str) -> DataFrame:
     return spark.read.parquet(latest_path(spark, results_root, name))
 
 
+# Where each report's columns go in the combined listing: id, name, count and mean.
+_LISTED = {
+    "top_products": ("product_id", "product_name", "product_order_count", None),
+    "reorder_analysis": ("product_id", "product_name", "product_order_count", "reorder_rate"),
+    "top_departments": ("department_id", "department", "department_order_count", None),
+    "top_aisles": ("aisle_id", "aisle", "aisle_order_count", None),
+    "orders_by_hour": ("order_hour_of_day", None, "order_count", None),
+    "orders_by_day": ("order_dow", None, "order_count", None),
+    "average_days_between_orders": (None, None, None, "average_days_between_orders"),
+    "basket_size_analysis": (None, None, None, "average_products_per_order"),
+    "basket_by_day": ("order_dow", None, None, "average_products_per_order"),
+}
+
+
+def report_export(
+    spark: SparkSession, csv_root: str, results_root: str, min_support: int = reports.MIN_SUPPORT
+) -> DataFrame:
+    """From the shop's six CSV files to the nine reports, published as one run.
+
+    All files and columns are checked before anything is written.  Returns
+    every row of every report, read back: report, position (from 1), id, name,
+    item_count and mean_value; what a report lacks is NULL.
+    """
+    _gate_export(spark, csv_root)
+    run = Run(spark, results_root)
+    src = staged_inputs(spark, Inputs(spark, csv_root, csv.read_export), run)
+    for name, df in report_tables(src, min_support).items():
+        _write_small(df, run.path_for(name))
+    run.commit()
+    out = None
+    for name, columns in _LISTED.items():
+        id_, label, count, mean = (F.lit(None) if c is None else F.col(c) for c in columns)
+        # Each report is one file, so a row's place in the file is its place in the report.
+        listed = read_report(spark, results_root, name).select(
+            F.lit(name).alias("report"), (F.col("_metadata.row_index") + 1).cast("int").alias("position"),
+            id_.cast("bigint").alias("id"), label.cast("string").alias("name"),
+            count.cast("bigint").alias("item_count"), mean.cast("double").alias("mean_value"))
+        out = listed if out is None else out.unionByName(listed)
+    return out
+
+
 def export_reports_csv(
     spark: SparkSession, raw_root: str, out_root: str, min_support: int = reports.MIN_SUPPORT
 ) -> DataFrame:
@@ -164,10 +216,11 @@ def export_reports_csv(
     for name, df in tables.items():
         csv.write_csv(df, run.path_for(name), single_file=True)
     run.commit()
-    back = {
-        name: csv.read_csv_result(spark, latest_path(spark, out_root, name), df.schema)
-        for name, df in tables.items()
-    }
+    back = {name: csv.read_csv_result(spark, run.path_for(name), df.schema) for name, df in tables.items()}
+    for name, df in tables.items():
+        written, read = df.count(), back[name].count()
+        if written != read:
+            raise RuntimeError(f"{name}: {written} rows were written but {read} read back")
     return back["top_products"].orderBy(F.desc("product_order_count"), F.asc("product_id"))
 
 
@@ -197,12 +250,13 @@ def lake_zone_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> Dat
         df.write.mode("errorifexists").parquet(processed_paths[name])
     # Reports read the processed zone, so the raw tables are cleaned only once.
     processed = ReportInputs(
-        metrics=demand.product_metrics(
+        metrics=_stage(spark, demand.product_metrics(
             demand.product_demand(spark.read.parquet(processed_paths["clean_order_lines"])),
             spark.read.parquet(processed_paths["clean_products"]),
-        ),
+        ), run.path_for("_staging", "product_metrics")),
         orders=spark.read.parquet(processed_paths["clean_orders"]),
-        baskets=demand.basket_sizes(spark.read.parquet(processed_paths["clean_order_lines"])),
+        baskets=_stage(spark, demand.basket_sizes(spark.read.parquet(processed_paths["clean_order_lines"])),
+                       run.path_for("_staging", "basket_sizes")),
         aisles=spark.read.parquet(processed_paths["clean_aisles"]),
         departments=spark.read.parquet(processed_paths["clean_departments"]),
     )
@@ -217,13 +271,12 @@ def lake_zone_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> Dat
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def publish_report_tables(spark: SparkSession, raw_root: str, database: str, location: str | None = None) -> DataFrame:
+def publish_report_tables(spark: SparkSession, raw_root: str, database: str, location: str) -> DataFrame:
     """Save the nine reports as tables of ``database``; return their row counts read by SQL."""
     _gate(spark, raw_root)
     catalog.ensure_database(spark, database, location)
-    inp = Inputs(spark, raw_root)
-    src = ReportInputs(inp.metrics, inp.orders, inp.baskets, inp.aisles, inp.departments)
-    return catalog.publish_tables(spark, report_tables(src), database)
+    src = staged_inputs(spark, Inputs(spark, raw_root), Run(spark, location))
+    return catalog.publish_tables(spark, report_tables(src), database, location)
 
 
 def quarantine_rejected_rows(spark: SparkSession, raw_root: str, quarantine_root: str) -> DataFrame:
@@ -236,9 +289,9 @@ def quarantine_rejected_rows(spark: SparkSession, raw_root: str, quarantine_root
     run = Run(spark, quarantine_root)
     rejected.write.mode("errorifexists").partitionBy("table_name").parquet(run.path_for("rejected_rows"))
     run.commit()
-    return spark.read.parquet(latest_path(spark, quarantine_root, "rejected_rows")).select(
-        "table_name", "order_id", "product_id", "reason"
-    )
+    # Clean input leaves no files to infer a schema from.
+    stored = spark.read.schema(rejected.schema).parquet(latest_path(spark, quarantine_root, "rejected_rows"))
+    return stored.select("table_name", "order_id", "product_id", "reason")
 
 
 # Jobs over a table location, with outputs under the session's shared work folder.

@@ -59,14 +59,6 @@ COLUMN_TYPES: dict[str, T.DataType] = {
     "loaded_at": T.TimestampNTZType(),
 }
 
-# Dedup key of each table that has one; order lines have none.
-DEDUP_KEYS: dict[str, str] = {
-    ORDERS: "order_id",
-    PRODUCTS: "product_id",
-    AISLES: "aisle_id",
-    DEPARTMENTS: "department_id",
-}
-
 # The four main identifiers profiled by key_profile.
 MAIN_KEYS = (
     (ORDERS, "order_id"),

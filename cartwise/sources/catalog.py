@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,16 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str) -> DataFrame:
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str) -> DataFrame:
     """Save each DataFrame as ``database.name``, replacing a table of that name.
 
-    Returns one row per table with its row count, read back by name with SQL.
+    Every call stores its tables in a new folder under ``location``, so files
+    that another application left there never stand in the way.  Returns one
+    row per table with its row count, read back by name with SQL.
     """
+    folder = f"{location.rstrip('/')}/{uuid.uuid4().hex[:12]}"
     for name, df in tables.items():
-        df.write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        df.write.mode("overwrite").format("parquet").option("path", f"{folder}/{name}").saveAsTable(f"`{database}`.`{name}`")
     counts = [
         spark.sql(f"SELECT count(*) AS row_count FROM `{database}`.`{name}`").select(
             F.lit(name).alias("table_name"), "row_count"

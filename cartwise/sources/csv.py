@@ -37,6 +37,13 @@ WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 # string afterwards; without it Spark reads "" and an empty field both as NULL.
 EMPTY_STAND_IN = "\u0000"
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": EMPTY_STAND_IN}
+# In a file with one column a NULL row would be an empty line, which readers
+# skip, so results with a single column write NULL as this word.
+SINGLE_COLUMN_NULL = "NULL"
+
+
+def _null_option(n_columns: int) -> dict[str, str]:
+    return {"nullValue": SINGLE_COLUMN_NULL} if n_columns == 1 else {}
 
 
 def _restore_empty_strings(df: DataFrame) -> DataFrame:
@@ -76,6 +83,22 @@ def load_raw_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {t: read_csv_typed(spark, f"{folder.rstrip('/')}/{t}.csv", t) for t in schemas.RAW_TABLES}
 
 
+# The raw tables under the names that the shop exports them by.
+EXPORT_FILES = {
+    schemas.ORDERS: "orders.csv",
+    schemas.LINES_PRIOR: "order_products__prior.csv",
+    schemas.LINES_TRAIN: "order_products__train.csv",
+    schemas.PRODUCTS: "products.csv",
+    schemas.AISLES: "aisles.csv",
+    schemas.DEPARTMENTS: "departments.csv",
+}
+
+
+def read_export(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One raw table from the shop's CSV export in ``folder``; an absent file raises."""
+    return read_csv_typed(spark, f"{folder.rstrip('/')}/{EXPORT_FILES[table]}", table)
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``df`` as headed CSV at ``path``, which must be a folder this run owns.
 
@@ -83,12 +106,13 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     sorted report; large tables are written by every task in parallel.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**WRITE_OPTIONS | _null_option(len(df.columns))).csv(path)
 
 
-def read_csv_result(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_csv_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by ``write_csv`` under the report's own schema."""
+    options = READ_OPTIONS | _null_option(len(schema.fields))
     try:
-        return _restore_empty_strings(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
+        return _restore_empty_strings(spark.read.options(**options).schema(schema).csv(path))
     except AnalysisException as err:
         raise MissingTablesError(f"absent result: {path}") from err

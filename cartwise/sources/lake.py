@@ -62,25 +62,28 @@ def latest_path(spark: SparkSession, root: str, *parts: str) -> str:
     return Run(spark, root, run_id).path_for(*parts)
 
 
-def committed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Sub-folders of ``parent`` whose Spark write committed, by name, last first.
+def latest_committed(spark: SparkSession, parent: str) -> str | None:
+    """The last sub-folder of ``parent``, by name, whose Spark write committed; None without one.
 
     Spark writes a folder's ``_SUCCESS`` file only when the whole write has
     committed.  Listings hide that file, but reading it by its explicit path
     tells whether it exists, so a folder left by an interrupted write is
-    skipped.  Candidates are the folders that hold data files.
+    skipped.  Folders are tried from the newest on, and the first that is
+    committed ends the search.
     """
     try:
         files = spark.read.format("binaryFile").load(f"{parent.rstrip('/')}/*/part-*")
     except AnalysisException:
-        return []
-    folder = F.regexp_extract("path", r"^(.*)/[^/]+$", 1)
-    candidates = sorted((r[0] for r in files.select(folder).distinct().collect()), reverse=True)
-    out = []
-    for path in candidates:
+        return None
+    folders = files.select(F.regexp_extract("path", r"^(.*)/[^/]+$", 1).alias("folder")).distinct()
+    newest = None
+    while True:
+        older = folders if newest is None else folders.where(F.col("folder") < newest)
+        newest = older.agg(F.max("folder")).first()[0]
+        if newest is None:
+            return None
         try:
-            spark.read.text(f"{path}/_SUCCESS")
+            spark.read.text(f"{newest}/_SUCCESS")
         except AnalysisException:
             continue
-        out.append(path)
-    return out
+        return newest

@@ -8,8 +8,6 @@ selections placed later reach the Parquet reader.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,27 +30,3 @@ def try_read_table(spark: SparkSession, root: str, table: str) -> DataFrame | No
         return read_table(spark, root, table)
     except AnalysisException:
         return None
-
-
-@dataclass(frozen=True)
-class RawTables:
-    """The six raw inputs as lazy DataFrames."""
-
-    orders: DataFrame
-    lines_prior: DataFrame
-    lines_train: DataFrame
-    products: DataFrame
-    aisles: DataFrame
-    departments: DataFrame
-
-    @classmethod
-    def load(cls, spark: SparkSession, root: str) -> RawTables:
-        """Read all six tables from ``root``; an absent table raises."""
-        return cls(*(read_table(spark, root, t) for t in schemas.RAW_TABLES))
-
-    def by_name(self) -> dict[str, DataFrame]:
-        """The tables keyed by their raw table names."""
-        return dict(zip(schemas.RAW_TABLES, (
-            self.orders, self.lines_prior, self.lines_train,
-            self.products, self.aisles, self.departments,
-        )))

@@ -5,8 +5,9 @@ the table's location becomes part of a micro-batch, and the checkpoint
 records which files were consumed, so a restarted query neither rereads nor
 skips a file.  Running results that are rewritten whole on every trigger
 (complete output mode) go to a ``SnapshotSink``: each micro-batch writes a
-new folder, and readers take the latest one whose write committed.  A batch replayed after a failure writes another folder for the same
-id, which is equal, so nothing is counted twice.
+new folder, and readers take the latest one whose write committed.  A
+batch replayed after a failure writes another folder for the same id, which is
+equal, so nothing is counted twice.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from cartwise.sources.lake import committed_folders
+from cartwise.errors import LateRowsError
+from cartwise.sources.lake import latest_committed
 
 
 def stream_location(path: str) -> str:
@@ -40,10 +42,17 @@ def read_table_stream(
     return reader.parquet(stream_location(path))
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process everything available now, in as many micro-batches as it takes, then stop."""
+def run_available(writer: DataStreamWriter, checkpoint: str, may_drop: bool = True) -> None:
+    """Process everything available now, in as many micro-batches as it takes, then stop.
+
+    Unless ``may_drop``, rows that came too late for a watermark raise an
+    error instead of vanishing.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
+    dropped = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
+    if dropped and not may_drop:
+        raise LateRowsError(f"{dropped} rows landed later than the watermark allows")
 
 
 class SnapshotSink:
@@ -62,7 +71,7 @@ class SnapshotSink:
 
     def latest(self, schema: T.StructType | str) -> DataFrame:
         """The result of the latest committed micro-batch (empty before the first)."""
-        committed = committed_folders(self.spark, f"{self.root}/snapshots")
-        if not committed:
+        path = latest_committed(self.spark, f"{self.root}/snapshots")
+        if path is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(committed[0])
+        return self.spark.read.schema(schema).parquet(path)

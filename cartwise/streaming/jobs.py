@@ -144,18 +144,16 @@ def stream_hourly_line_volume(spark: SparkSession, root: str, out: str, max_file
     )
 
 
-def _late_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines of known valid orders that landed more than the bound away from their order."""
-    joined = lines.select("order_id", "product_id", "reordered", "loaded_at").join(
-        orders.select("order_id", F.col("loaded_at").alias("order_loaded_at")), "order_id", "inner"
-    )
-    outside = (F.col("loaded_at") > F.col("order_loaded_at") + _bound()) | (
+_LATE_COLUMNS = ("order_id", "product_id", "reordered", "loaded_at", "order_loaded_at")
+_LATE_SCHEMA = ("order_id bigint, product_id bigint, reordered int, loaded_at timestamp_ntz, "
+                "order_loaded_at timestamp_ntz")
+
+
+def _outside_bound():
+    """Whether a line landed more than the bound away from its order; NULL while the order is unknown."""
+    return (F.col("loaded_at") > F.col("order_loaded_at") + _bound()) | (
         F.col("loaded_at") < F.col("order_loaded_at") - _bound()
     )
-    return joined.where(outside).select(
-        "order_id", "product_id", "reordered", "loaded_at", "order_loaded_at",
-        F.timestamp_diff("SECOND", F.col("order_loaded_at"), F.col("loaded_at")).alias("delay_seconds"),
-    )
 
 
 def stream_late_line_quarantine(
@@ -164,20 +162,29 @@ def stream_late_line_quarantine(
     """Quarantine valid lines that landed more than an hour from their order's row.
 
     The line stream is joined to the processed (clean) orders, read as a
-    static table on every micro-batch, so orders landed since are seen and a
-    line is quarantined however late it comes.  Pass ``orders`` to join an
-    already processed orders table (such as the output of
-    ``stream_clean_orders``); by default the raw orders under ``root`` are
-    cleaned.  Only the id and landing time of each order take part.
+    static table on every micro-batch.  A line whose order has not landed yet
+    is stored with the late ones, without an order time; every later run looks
+    for its order again, so a line that came first is found once the order
+    lands.  Pass ``orders`` to join an already processed orders table (such as
+    the output of ``stream_clean_orders``); by default the raw orders under
+    ``root`` are cleaned.  Only the id and landing time of each order take part.
     """
     lines = _lines_stream(spark, root, max_files).where(rules.valid_line())
     known = orders if orders is not None else cleaning.clean_orders(read_table(spark, root, schemas.ORDERS))
+    known = known.select("order_id", F.col("loaded_at").alias("order_loaded_at"))
+    held = lines.join(known, "order_id", "left").where(F.coalesce(_outside_bound(), F.lit(True)))
     writer = (
-        _late_lines(lines, known.select("order_id", "loaded_at")).writeStream.format("parquet")
+        held.select(*_LATE_COLUMNS).writeStream.format("parquet")
         .outputMode("append").option("path", f"{out}/quarantine")
     )
     run_available(writer, f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/quarantine")
+    stored = spark.read.schema(_LATE_SCHEMA).parquet(f"{out}/quarantine")
+    waited = stored.where("order_loaded_at IS NULL").drop("order_loaded_at").join(known, "order_id")
+    late = stored.where("order_loaded_at IS NOT NULL").unionByName(waited.where(_outside_bound()))
+    return late.select(
+        *_LATE_COLUMNS,
+        F.timestamp_diff("SECOND", F.col("order_loaded_at"), F.col("loaded_at")).alias("delay_seconds"),
+    )
 
 
 def stream_basket_by_day_joined(
@@ -186,16 +193,21 @@ def stream_basket_by_day_joined(
     """Mean joined basket size per day code from a bounded stream-stream join.
 
     Lines join their order when the landing times lie within one hour of each
-    other.  Both sides carry a watermark, so the join drops rows once no
-    match within the bound can arrive.  Lines outside the bound go to the
-    quarantine in the same run.  The joined (order, day) pairs are appended
-    to a file sink; the per-day mean is a batch aggregate over it.
+    other.  Every table carries its own watermark, and the slowest one rules,
+    so the join drops rows once no match within the bound can arrive, and a
+    table that is read faster never expires the rows of another.  A row that
+    lands later than ``lateness`` allows stops the job with an error.  Lines
+    outside the bound go to the quarantine in the same run.  The joined
+    (order, day) pairs are appended to a file sink; the per-day mean is a
+    batch aggregate over it.
     """
-    lines = (
-        _lines_stream(spark, root, max_files).where(rules.valid_line())
+    prior, train = (
+        read_table_stream(spark, table_path(root, table), _LINE_SCHEMA, max_files).where(rules.valid_line())
         .select(F.col("order_id").alias("line_order_id"), _event_time("loaded_at").alias("line_loaded_at"))
         .withWatermark("line_loaded_at", lateness)
+        for table in (schemas.LINES_PRIOR, schemas.LINES_TRAIN)
     )
+    lines = prior.unionByName(train)
     orders = (
         _valid_orders(_orders_stream(spark, root, max_files))
         .select("order_id", "order_dow", _event_time("loaded_at").alias("order_loaded_at"))
@@ -210,7 +222,7 @@ def stream_basket_by_day_joined(
         "inner",
     ).select("order_id", "order_dow")
     writer = joined.writeStream.format("parquet").outputMode("append").option("path", f"{out}/joined")
-    run_available(writer, f"{out}/checkpoint")
+    run_available(writer, f"{out}/checkpoint", may_drop=False)
     stream_late_line_quarantine(spark, root, f"{out}/late", max_files)
     pairs = spark.read.schema("order_id bigint, order_dow int").parquet(f"{out}/joined")
     per_order = pairs.groupBy("order_id", "order_dow").agg(F.count(F.lit(1)).alias("size"))

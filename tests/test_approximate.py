@@ -67,3 +67,12 @@ def test_sampled_rates_are_repeatable_and_close(spark, sf001):
     for dept, n, rate in a:
         if n >= 10_000:
             assert abs(rate - exact[dept]) <= 0.02
+
+
+def test_a_seed_draws_the_same_lines_however_files_are_split(spark, sf001):
+    found = []
+    for size in ("128m", "16k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        found.append(sorted(map(str, batch.sampled_department_reorder_rates(spark, sf001).collect())))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found[0] == found[1]

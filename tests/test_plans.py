@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from cartwise.functions import rules
 from cartwise.plans import batch
+from tests.mini import ORDER_SCHEMA
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -42,3 +46,26 @@ def test_product_join_sits_above_the_aggregate(spark, sf0001):
     plan = batch.product_metrics(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.index("Join LeftOuter")
     assert plan.index("Aggregate [product_id", join_at) > join_at
+
+
+def test_day_report_reads_only_what_it_needs(spark, mini):
+    schema = _plan(batch.orders_by_day(spark, mini)).split("ReadSchema: ")[1].split(">")[0]
+    assert "order_dow" in schema and not {"eval_set", "order_number", "days_since_prior_order", "loaded_at"} & set(re.findall(r"\w+", schema))
+
+
+def test_every_cut_of_the_orders_keeps_the_same_copy(spark, tmp_dir):
+    rows = [(1, 10, "prior", 1, 3, 4, None, None), (1, 10, "prior", 1, 2, 9, None, None), (2, 10, "prior", 2, 2, 9, None, None)]
+    spark.createDataFrame(rows, ORDER_SCHEMA).write.parquet(f"{tmp_dir}/shop_orders.parquet")
+    both = [tuple(r) for r in batch.orders_by_day_hour(spark, tmp_dir).collect()]
+    assert both == [(2, 9, 2)]
+    assert [tuple(r) for r in batch.orders_by_day(spark, tmp_dir).collect()] == [(2, 2)]
+    assert [tuple(r) for r in batch.orders_by_hour(spark, tmp_dir).collect()] == [(9, 2)]
+
+
+def test_validation_scans_each_table_once(spark, mini):
+    assert _plan(batch.validate_inputs(spark, mini)).count("FileScan") == 6
+
+
+def test_labels_lose_all_white_space_around_them(spark):
+    df = spark.createDataFrame([("\t Prior\n",), ("\u00a0test ",), (None,)], "eval_set string")
+    assert [r[0] for r in df.select(rules.normalised_eval_set()).collect()] == ["prior", "test", None]

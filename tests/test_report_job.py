@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import types as T
 
+from cartwise import schemas
 from cartwise.errors import MissingTablesError
 from cartwise.plans import batch, report_job
+from cartwise.sources import csv
 from cartwise.sources.lake import latest_run
 from tests.mini import EXPECTED, TABLES, write_tables
 
@@ -63,3 +66,52 @@ def test_rejected_rows_are_written_to_a_quarantine(spark, mini, tmp_dir):
     got = sorted((tuple(r) for r in report_job.quarantine_rejected_rows(spark, mini, f"{tmp_dir}/q").collect()), key=repr)
     want = sorted((tuple(r) for r in batch.rejected_rows(spark, mini).collect()), key=repr)
     assert got == want and len(got) == 11
+
+
+def test_clean_input_gives_an_empty_quarantine(spark, tmp_dir):
+    raw = f"{tmp_dir}/raw"
+    write_tables(spark, raw, {name: (rows[:1], schema) for name, (rows, schema) in TABLES.items()})
+    assert report_job.quarantine_rejected_rows(spark, raw, f"{tmp_dir}/q").count() == 0
+
+
+def test_tables_are_published_again_by_an_application_with_a_new_catalog(spark, mini, tmp_dir):
+    where = f"{tmp_dir}/published"
+    first = sorted(report_job.publish_report_tables(spark, mini, "again_reports", where).collect())
+    # Another application sees the files but not the tables.
+    for row in first:
+        spark.sql(f"DROP TABLE again_reports.{row['table_name']}")
+    assert sorted(report_job.publish_report_tables(spark, mini, "again_reports", where).collect()) == first
+
+
+def test_reports_from_the_export_files(spark, tmp_dir):
+    folder = f"{tmp_dir}/export"
+    for table, file in csv.EXPORT_FILES.items():
+        rows, schema = TABLES[table]
+        df = spark.createDataFrame(rows, schema).select(*schemas.REQUIRED_COLUMNS[table])
+        if table != "aisles":
+            csv.write_csv(df, f"{folder}/{file}")
+    with pytest.raises(MissingTablesError, match="aisles"):
+        report_job.report_export(spark, folder, f"{tmp_dir}/out")
+    assert not os.path.exists(f"{tmp_dir}/out")
+    rows, schema = TABLES["aisles"]
+    csv.write_csv(spark.createDataFrame(rows, schema), f"{folder}/{csv.EXPORT_FILES['aisles']}")
+    listed = report_job.report_export(spark, folder, f"{tmp_dir}/out", min_support=3).collect()
+    for name, want in EXPECTED.items():
+        got = sorted((r for r in listed if r["report"] == name), key=lambda r: r["position"])
+        assert [r["position"] for r in got] == list(range(1, len(want) + 1))
+        values = [tuple(v for v, column in zip((r["id"], r["name"], r["item_count"], r["mean_value"]), report_job._LISTED[name]) if column) for r in got]
+        assert values == want
+
+
+def test_inputs_without_landing_times_are_accepted(spark, tmp_dir):
+    raw = f"{tmp_dir}/raw"
+    for table, (rows, schema) in TABLES.items():
+        spark.createDataFrame(rows, schema).select(*schemas.REQUIRED_COLUMNS[table]).write.parquet(f"{raw}/{table}.parquet")
+    assert report_job.run_report_job(spark, raw, f"{tmp_dir}/results").count() == 14
+    assert report_job.lake_zone_refresh(spark, raw, f"{tmp_dir}/lake").count() == 20
+
+
+def test_an_empty_mean_survives_the_csv_export(spark, tmp_dir):
+    schema = T.StructType([T.StructField("mean", T.DoubleType())])
+    csv.write_csv(spark.createDataFrame([(None,)], schema), f"{tmp_dir}/one", single_file=True)
+    assert [tuple(r) for r in csv.read_csv_result(spark, f"{tmp_dir}/one", schema).collect()] == [(None,)]

@@ -76,3 +76,33 @@ def test_bounded_join_over_many_batches_matches_one_batch(spark, mini, tmp_dir):
     split = [tuple(r) for r in jobs.stream_basket_by_day_joined(spark, raw, f"{tmp_dir}/split", max_files=1).collect()]
     whole = [tuple(r) for r in jobs.stream_basket_by_day_joined(spark, mini, f"{tmp_dir}/whole").collect()]
     assert split == whole == [(0, 2.0), (3, 2.0), (6, 2.0)]
+
+
+def test_bounded_join_keeps_a_year_of_lines_read_file_by_file(spark, tmp_dir):
+    start = dt.datetime(2026, 1, 1, 12)
+    orders = [(k, 1, "prior", k, k % 7, 9, None, start + dt.timedelta(days=k)) for k in range(1, 361)]
+    lines = [(k, 100 + n, n, 0, start + dt.timedelta(days=k, minutes=n)) for k in range(1, 361) for n in range(1, k % 3 + 2)]
+    for folder, parts in (("split", 6), ("whole", 1)):
+        raw = f"{tmp_dir}/{folder}"
+        for part in range(parts):
+            # Each table lands in time order, but the train file holds the whole year at once.
+            _land(spark, raw, "shop_orders", orders[part * 360 // parts:(part + 1) * 360 // parts], ORDER_SCHEMA)
+            own = [x for x in lines if (x[0] - 1) * parts // 360 == part]
+            _land(spark, raw, "order_products_prior", own, LINE_SCHEMA)
+        _land(spark, raw, "order_products_train", [x for x in lines if x[0] % 60 == 0], LINE_SCHEMA)
+    split = jobs.stream_basket_by_day_joined(spark, f"{tmp_dir}/split", f"{tmp_dir}/a", max_files=1)
+    whole = jobs.stream_basket_by_day_joined(spark, f"{tmp_dir}/whole", f"{tmp_dir}/b")
+    assert _sorted(split) == _sorted(whole) and split.count() == 7
+
+
+def test_a_line_that_lands_before_its_order_is_quarantined_later(spark, tmp_dir):
+    raw, out, noon = f"{tmp_dir}/raw", f"{tmp_dir}/late", dt.datetime(2026, 3, 1, 12)
+    _land(spark, raw, "shop_orders", [(1, 10, "prior", 1, 0, 0, None, noon)], ORDER_SCHEMA)
+    _land(spark, raw, "order_products_prior", [(2, 100, 1, 0, noon), (3, 100, 1, 0, noon)], LINE_SCHEMA)
+    _land(spark, raw, "order_products_train", [(1, 100, 1, 0, noon)], LINE_SCHEMA)
+    assert jobs.stream_late_line_quarantine(spark, raw, out).count() == 0
+    later = [(2, 10, "prior", 2, 0, 0, None, noon + dt.timedelta(hours=3)), (3, 10, "prior", 3, 0, 0, None, noon)]
+    _land(spark, raw, "shop_orders", later, ORDER_SCHEMA)
+    for _ in range(2):
+        found = jobs.stream_late_line_quarantine(spark, raw, out).collect()
+        assert [(r["order_id"], r["delay_seconds"]) for r in found] == [(2, -10_800)]
