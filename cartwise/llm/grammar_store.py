@@ -30,9 +30,9 @@ TEXTS_TOGETHER = 500
 FIRST_RULE = 49_408
 MAX_RULES = 2**16 - FIRST_RULE
 # Pairs replaced in one reading, and how often a pair must occur to be worth a rule.
-RULES_PER_READING = 2_000
+RULES_PER_READING = 4_000
 MIN_TIMES = 16
-MIN_GAIN = 0.01
+MIN_GAIN = 0.02
 # The most ids that one symbol stands for.
 MAX_LENGTH = 1024
 

@@ -82,10 +82,12 @@ class WordLevelIds:
         if len(self._cache) > _CACHED_WORDS:
             self._older, self._cache = self._cache, {"": b""}
         cache, older = self._cache, self._older
-        cache.update((w, older[w]) for w in (words - cache.keys()) & older.keys())
-        stems = {w: w.rstrip(string.punctuation) for w in words - cache.keys()}
-        cache.update((s, older[s]) for s in (set(stems.values()) - cache.keys()) & older.keys())
-        plain = [s for s in set(stems.values()) - cache.keys() if s.isalpha()]
+        # Given the dict itself, not its keys, this looks up each word; else it would walk through the cache.
+        missing = words.difference(cache)
+        cache.update((w, older[w]) for w in missing if w in older)
+        stems = {w: w.rstrip(string.punctuation) for w in missing if w not in cache}
+        cache.update((s, older[s]) for s in stems.values() if s in older)
+        plain = list({s for s in stems.values() if s not in cache and s.isalpha()})
         for k in range(0, len(plain), _JOINED):
             self._learn_joined(plain[k:k + _JOINED])
         for word, stem in stems.items():
