@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.llm.slices import by_slices
 from cartwise.llm.word_hashes import mixed, word_hashes
 
 # A paragraph ends after a word whose hash is divisible by this: 8 words on average.
@@ -25,7 +26,6 @@ CUT = 8
 # Cells of a fingerprint, and how many times larger the next table is when one was too small.
 CELLS = 12
 GROWTH = 4
-TEXTS_TOGETHER = 1000
 _CHECK = np.uint64(0xD6E8FEB86659FD93)
 _CELL = np.dtype([("count", "<i4"), ("total", "<u8"), ("check", "<u8")])
 _SEEDS = np.array([0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3], np.uint64)
@@ -143,14 +143,10 @@ def compared_versions(rows: DataFrame, text: str, versions: list[str]) -> DataFr
     nearness = [f"near_{v}" for v in versions]
 
     def compare(*columns: pa.Array) -> pa.Array:
-        found = [[] for _ in names + nearness]
-        for k in range(0, len(columns[0]), TEXTS_TOGETHER):
-            digests = [[paragraph_digests(t) for t in c.slice(k, TEXTS_TOGETHER).to_pylist()] for c in columns]
-            near = [likeness(digests[0], other) for other in digests[1:]]
-            for out, part in zip(found, [*map(fingerprints, digests), *near]):
-                out.extend(part)
+        digests = [[paragraph_digests(t) for t in c.to_pylist()] for c in columns]
+        found = [*map(fingerprints, digests), *(likeness(digests[0], other) for other in digests[1:])]
         types = [pa.string()] * len(names) + [pa.float64()] * len(nearness)
         return pa.StructArray.from_arrays([pa.array(f, t) for f, t in zip(found, types)], names + nearness)
 
     result = ", ".join([*(f"{n} string" for n in names), *(f"{n} double" for n in nearness)])
-    return rows.withColumn("versions", F.arrow_udf(compare, result)(text, *versions))
+    return rows.withColumn("versions", F.arrow_udf(by_slices(compare), result)(text, *versions))

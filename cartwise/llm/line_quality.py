@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.llm.slices import by_slices
 from cartwise.llm.word_hashes import run_hashes, word_hashes
 
 MIN_WORDS = 50
@@ -118,7 +119,8 @@ def judged_documents(documents: DataFrame) -> DataFrame:
     or empty text has no words, so it fails.  Rows are judged one by one;
     repeated rows get the same verdict.
     """
-    return documents.withColumn("quality", F.arrow_udf(_judged, _QUALITY_TYPE)("text"))
+    # Called nondeterministic so that a filter on the verdict does not judge every text a second time.
+    return documents.withColumn("quality", F.arrow_udf(by_slices(_judged), _QUALITY_TYPE).asNondeterministic()("text"))
 
 
 def _judged(texts: pa.Array) -> pa.Array:

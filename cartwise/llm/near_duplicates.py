@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
+from cartwise.llm.slices import in_slices
 from cartwise.llm.word_hashes import run_hashes, word_hashes
 from cartwise.session import new_run_dir
 
@@ -141,7 +142,7 @@ def text_key() -> Column:
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         sizes, sketches = [], []
         for text in batch["text"]:
             own = shingles(text.as_py())
@@ -186,7 +187,7 @@ def _likely_pairs(texts: DataFrame) -> DataFrame:
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose estimated similarity is near or above the threshold."""
-    for batch in batches:
+    for batch in in_slices(batches):
         a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, REGISTERS)
                 for c in ("registers_a", "registers_b"))
         near = estimated_similarity(a, b, batch["size_a"].to_numpy(), batch["size_b"].to_numpy())
@@ -217,7 +218,7 @@ def _confirmed(keyed: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFram
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each member with the centre's text, which comes before its members."""
     centre, centre_set, last = None, None, None
-    for batch in batches:
+    for batch in in_slices(batches):
         links = []
         for node, own_centre, text in zip(*(batch[c].to_pylist() for c in ("node", "centre", "text"))):
             if node == own_centre:

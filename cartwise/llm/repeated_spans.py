@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm.near_duplicates import text_key
+from cartwise.llm.slices import by_slices, in_slices
 from cartwise.llm.suffix_order import sorted_within_groups
 from cartwise.llm.word_hashes import mixed, powers, prefix_hashes
 from cartwise.session import new_run_dir
@@ -35,7 +35,9 @@ CROWD = 2_000
 # Surroundings sorted together.
 SORTED_TOGETHER = 20_000
 
-_PLACE_BITS = np.uint64(24)
+# What names a text: no two rows share both unless they are copies.
+_TEXT = ["doc_id", "text_hash"]
+_TEXT_TYPES = "doc_id bigint, text_hash bigint"
 _PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -81,8 +83,9 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     Columns of these names in the input are replaced.
     """
     folder = new_run_dir(spark, "repeated-spans")
-    keyed = documents.select("doc_id", "text", text_key().alias("text_key"))
-    keyed.mapInArrow(_runs, "doc_id bigint, text_key binary, start bigint, count bigint, lead bigint, anchor bigint, segment bigint").write.parquet(f"{folder}/runs")
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    run = f"{_TEXT_TYPES}, start bigint, count bigint, lead bigint, anchor bigint, segment bigint"
+    keyed.mapInArrow(_runs, run).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
 
     anchors = runs.groupBy("anchor").agg(
@@ -91,7 +94,7 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     shared = spark.read.parquet(f"{folder}/shared")
     mixed_runs = shared.where("not uniform")
     segments = mixed_runs.groupBy("anchor", "segment").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "text_key", "start", "count", "lead")).alias("one"))
+        F.count("*").alias("copies"), F.min(F.struct(*_TEXT, "start", "count", "lead")).alias("one"))
     segments.write.parquet(f"{folder}/segments")
     segments = spark.read.parquet(f"{folder}/segments")
     copied = mixed_runs.join(segments.where("copies > 1"), ["anchor", "segment"], "left_semi")
@@ -99,44 +102,52 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     _surroundings(keyed, segments).write.parquet(f"{folder}/surroundings")
     surroundings = spark.read.parquet(f"{folder}/surroundings")
     compared = (surroundings.where("not crowded").repartition("anchor").sortWithinPartitions("anchor", "segment")
-                .mapInArrow(_repeated, "text_key binary, start bigint, count bigint"))
+                .mapInArrow(_repeated, f"{_TEXT_TYPES}, start bigint, count bigint"))
 
-    span = ["text_key", "start", "count"]
+    span = [*_TEXT, "start", "count"]
     spans = (shared.where("uniform").select(span).union(copied.select(span)).union(compared)
-             .union(_counted(surroundings.where("crowded"))).distinct()
-             .groupBy("text_key").agg(F.collect_list(F.struct("start", "count")).alias("spans")))
-    left = documents.select(F.struct("*").alias("row"), text_key().alias("text_key")).join(spans, "text_key", "left")
+             .union(_counted(surroundings.where("crowded")))
+             .groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+             .agg(F.collect_list(F.struct("start", "count")).alias("spans")))
+    left = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")).join(
+        spans, _same_text(), "left")
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
-    return left.select("row", F.arrow_udf(_cut, "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")("row.text", "spans").alias("cut")).select(
+    cut = F.arrow_udf(by_slices(_cut), "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    return left.select("row", cut("row.text", "spans").alias("cut")).select(
         *(F.col("row").getField(c).alias(c) for c in documents.columns if c not in added),
         *(F.col("cut").getField(c).alias(c) for c in added))
 
 
+def _same_text() -> Column:
+    """Whether ``doc_id`` and ``text_hash`` are those that ``id`` and ``hash`` name."""
+    return F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+
+
 def readable(kept: str) -> Column:
     """The remaining bytes as text; characters of which only a part remained are left out."""
-    return F.arrow_udf(lambda column: pa.array([None if b is None else b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string()), "string")(kept)
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())
+
+    return F.arrow_udf(by_slices(decode), "string")(kept)
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         found = [anchored_runs((text.as_py() or "").encode()) for text in batch["text"]]
-        if not found:
-            continue
         rows = pa.array(np.repeat(np.arange(len(found)), [len(f["start"]) for f in found]))
         own = {name: pa.array(np.concatenate([f[name] for f in found])) for name in found[0]}
-        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].take(rows), "text_key": batch["text_key"].take(rows)} | own)
+        yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"].take(rows), "text_hash": batch["text_hash"].take(rows)} | own)
 
 
 def _surroundings(keyed: DataFrame, segments: DataFrame) -> DataFrame:
     """One text's bytes for each different segment, and whether its anchor has a crowd of them."""
     crowds = segments.groupBy("anchor").agg((F.count("*") > CROWD).alias("crowded"))
     wanted = segments.join(crowds, "anchor").select(
-        "anchor", "segment", "copies", "crowded", F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key"),
+        "anchor", "segment", "copies", "crowded", F.col("one.doc_id").alias("id"), F.col("one.text_hash").alias("hash"),
         "one.start", "one.count", "one.lead")
-    one = (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
     content = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("count") + REPEAT_BYTES - 1)
-    return keyed.join(wanted, one).select(
-        "anchor", "segment", "copies", "crowded", "text_key", "start", "count", "lead", content.alias("content"))
+    return keyed.join(wanted, _same_text()).select(
+        "anchor", "segment", "copies", "crowded", *_TEXT, "start", "count", "lead", content.alias("content"))
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,31 +191,31 @@ def _compared(rows: pa.Table) -> Iterator[pa.RecordBatch]:
     _, far = np.nonzero((repeated & ~np.vstack([repeated[1:], np.zeros((1, len(contents)), bool)])).T)
     far = far - 1
     yield pa.RecordBatch.from_pydict({
-        "text_key": rows["text_key"].combine_chunks().take(pa.array(row)),
+        **{name: rows[name].combine_chunks().take(pa.array(row)) for name in _TEXT},
         "start": pa.array(start[row] + lead[row] - far), "count": pa.array(far - near + 1)})
 
 
 def _counted(surroundings: DataFrame) -> DataFrame:
     """The repeated strings among the surroundings of crowded anchors, counted over all tasks."""
     strings = surroundings.dropDuplicates(["anchor", "segment"]).select(
-        "text_key", "copies", "content", "start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("count") - 1)).alias("at")).select(
-        "text_key", "copies", (F.col("start") + F.col("at")).alias("start"),
+        *_TEXT, "copies", "content", "start", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("count") - 1)).alias("at")).select(
+        *_TEXT, "copies", (F.col("start") + F.col("at")).alias("start"),
         F.unhex(F.md5(F.substring("content", F.col("at") + 1, F.lit(REPEAT_BYTES)))).alias("string"))
     often = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1")
     return strings.where("copies = 1").join(often, "string", "left_semi").select(
-        "text_key", "start", F.lit(1).cast("bigint").alias("count"))
+        *_TEXT, "start", F.lit(1).cast("bigint").alias("count"))
 
 
 def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     """Remove the bytes covered by each span's strings."""
     kept, sizes, removed, stretches = [], [], [], []
     for one, own in zip(text, spans):
-        data, own = (one.as_py() or "").encode(), own.as_py()
+        data = (one.as_py() or "").encode()
         covered = np.zeros(len(data) + 1, np.int64)
-        if own:
-            start = np.array([s["start"] for s in own])
+        if own.is_valid:
+            start, count = (own.values.field(name).to_numpy() for name in ("start", "count"))
             np.add.at(covered, start, 1)
-            np.add.at(covered, start + [s["count"] + REPEAT_BYTES - 1 for s in own], -1)
+            np.add.at(covered, start + count + REPEAT_BYTES - 1, -1)
         gone = np.cumsum(covered)[:-1] > 0
         kept.append(np.frombuffer(data, np.uint8)[~gone].tobytes())
         sizes.append(len(data))
