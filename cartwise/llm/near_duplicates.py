@@ -7,12 +7,15 @@ documents form groups.
 1. Each text gets a sketch: per register the smallest hash of its set, kept as
    a truncated logarithm.  Registers of a union are the larger of each pair,
    and two registers agree about as often as the sets' similarity.
-2. Texts that agree in all registers of a band are candidates.  Inside a large
-   band bucket every text meets only the few texts that share most buckets
+2. Texts that agree in all registers of a band are candidates.  Members of a
+   large band bucket first meet only the few texts that share most buckets
    with others: the middle of a crowd of copies.
 3. The likelihood of the agreeing, larger and smaller registers estimates a
    candidate pair's similarity; pairs far below the threshold are dropped.
 4. The rest is confirmed on the full sets of the whole texts.
+5. Where a large bucket still holds several groups, its members meet again by
+   their rarest shingles.  Two sets that reach the threshold always share one
+   of those, so no link between the groups is left out.
 """
 
 from __future__ import annotations
@@ -40,12 +43,17 @@ LOG_BASE = 1.001
 RATE = 20.0
 # Pairs estimated this far below the threshold are six standard errors away.
 ESTIMATE_MARGIN = 0.25
-# Buckets up to this size compare all their members; larger ones compare every
-# member with this many of their most connected members.
+# Buckets up to this size compare all their members.  Members of larger ones
+# first meet this many of the most connected texts of their buckets.
 SMALL_BUCKET = 16
 CENTRES = 8
 # Members compared with one copy of a centre's text.
 MEMBERS_PER_CENTRE = 64
+# Counters that tell common shingles from rare ones, filled from one text in so many.
+COUNTERS = 2**18
+TEXTS_PER_COUNTED = 8
+# Texts are looked up among those whose key falls on a wanted one of so many marks.
+MARKS = 2**16
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -104,11 +112,24 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
         .write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
 
-    _likely_pairs(texts).write.parquet(f"{folder}/pairs")
+    _shared_buckets(texts).write.parquet(f"{folder}/buckets")
+    buckets = spark.read.parquet(f"{folder}/buckets")
+    _likely_pairs(texts, buckets).write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
     _confirmed(keyed, texts, pairs).write.parquet(f"{folder}/links")
     members = connected_components(spark, spark.read.parquet(f"{folder}/links"))
 
+    _divided_crowds(texts, buckets, members).write.parquet(f"{folder}/crowds")
+    crowds = spark.read.parquet(f"{folder}/crowds")
+    if not crowds.isEmpty():
+        _texts_of(keyed, texts, crowds).select("node", "component", "text").mapInArrow(
+            _as_sets, "node bigint, component bigint, shingles binary").write.parquet(f"{folder}/sets")
+        _rare_shingles(spark, spark.read.parquet(f"{folder}/sets")).write.parquet(f"{folder}/rare")
+        _pairs_across(spark.read.parquet(f"{folder}/rare")).write.parquet(f"{folder}/pairs-across")
+        across = spark.read.parquet(f"{folder}/pairs-across")
+        _confirmed(keyed, texts, across).write.parquet(f"{folder}/links-across")
+        members = connected_components(spark, members.toDF("a", "b").union(spark.read.parquet(f"{folder}/links-across")))
+
     grouped = texts.select("text_key", "node", "first_id").join(members, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -153,13 +174,17 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "n_shingles", "registers"])
 
 
-def _likely_pairs(texts: DataFrame) -> DataFrame:
-    """(centre, member): pairs of text nodes worth comparing in full, each once."""
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """(node, bucket, members): the band buckets that hold several texts."""
     width = 2 * BAND_REGISTERS
     keys = F.array(*(F.xxhash64(F.lit(k), F.substring("registers", k * width + 1, width)) for k in range(BANDS)))
     banded = texts.select("node", F.explode(keys).alias("bucket"))
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = banded.join(sizes, "bucket")
+    return banded.join(sizes, "bucket").select("node", "bucket", "members")
+
+
+def _likely_pairs(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """(centre, member): pairs of text nodes worth comparing in full, each once."""
     # How many texts each text meets over all bands: the original of a crowd of copies meets most.
     met = shared.groupBy("node").agg(F.sum("members").alias("met"))
     ranked = shared.join(met, "node").select("bucket", "members", F.struct("met", "node").alias("rank"))
@@ -172,9 +197,9 @@ def _likely_pairs(texts: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("rank")))
     centres = (large.withColumn("place", place).where(F.col("place") <= CENTRES)
                .groupBy("bucket").agg(F.collect_list("rank").alias("centres")))
-    # A text meets the same centres in many bands; each of them once is enough.
+    # The most connected centres of all its buckets draw a text into its crowd.
     met_centres = large.join(centres, "bucket").groupBy(F.col("rank").alias("member")).agg(
-        F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+        F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("centres"))), asc=False), 1, CENTRES).alias("centres"))
     across = met_centres.select(F.explode(F.filter("centres", lambda c: c > F.col("member"))).alias("centre"), "member")
     pairs = within.union(across).select(
         F.col("centre.node").alias("centre"), F.col("member.node").alias("member")).distinct()
@@ -205,16 +230,111 @@ def _confirmed(keyed: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFram
     members = pairs.join(blocks, "centre").select(
         "centre", F.expr("pmod(xxhash64(member), blocks)").alias("block"), F.col("member").alias("node"))
     centres = members.select("centre", "block").distinct().withColumn("node", F.col("centre"))
-    wanted = members.union(centres).join(texts.select("node", F.col("text_key").alias("key"), "first_id"), "node")
-    # Of several copies of a text only the one with the first id is read.
-    one = (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
-    return (keyed.join(wanted, one)
+    return (_texts_of(keyed, texts, members.union(centres))
             .select("centre", "block", (F.col("node") != F.col("centre")).alias("is_member"), "node", "text")
             .repartition("centre", "block")
             .sortWithinPartitions("centre", "block", "is_member", "node")
             .mapInArrow(_linked, "a bigint, b bigint"))
 
 
+def _texts_of(keyed: DataFrame, texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``wanted``, which have a ``node``, with that node's text."""
+    wanted = wanted.join(texts.select("node", F.col("text_key").alias("key"), "first_id"), "node")
+    # Most texts have no wanted mark and need not be moved.
+    marks = wanted.select(_mark("key").alias("mark")).distinct()
+    near = keyed.join(F.broadcast(marks), _mark("text_key") == F.col("mark"), "left_semi")
+    # Of several copies of a text only the one with the first id is read.
+    return near.join(wanted, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+
+
+def _mark(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(MARKS))
+
+
+def _divided_crowds(texts: DataFrame, shared: DataFrame, members: DataFrame) -> DataFrame:
+    """(node, component): the texts of large buckets whose members are not all in one group."""
+    large = shared.where(F.col("members") > SMALL_BUCKET).join(members, "node", "left").select(
+        "node", "bucket", F.coalesce("component", "node").alias("component"))
+    divided = large.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return large.join(divided, "bucket").select("node", "component").distinct()
+
+
+def _as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in in_slices(batches):
+        last, kept, sets = None, [], []
+        for k, (node, text) in enumerate(zip(batch["node"].to_pylist(), batch["text"])):
+            if node != last:
+                last = node
+                kept.append(k)
+                sets.append(shingles(text.as_py()).tobytes())
+        rows = batch.take(pa.array(kept, pa.int64()))
+        yield pa.RecordBatch.from_arrays([rows["node"], rows["component"], pa.array(sets, pa.binary())], ["node", "component", "shingles"])
+
+
+def _counters(shingle_hashes: np.ndarray) -> np.ndarray:
+    return (shingle_hashes % np.uint64(COUNTERS)).astype(np.int64)
+
+
+def _rare_shingles(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """(shingle, node, component, size, place): the rarest shingles of each set, enough to meet every similar set.
+
+    All sets are sorted by one order.  Any order finds the same links; one with
+    the common shingles last makes the fewest pairs, and counts of a sample in
+    a table of fixed size are enough for that.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            own = np.frombuffer(b"".join(batch["shingles"].to_pylist()), np.uint64)
+            counters, counts = np.unique(_counters(own), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(counters), pa.array(counts)], ["counter", "n"])
+
+    sample = sets.where(F.pmod(F.xxhash64("node"), F.lit(TEXTS_PER_COUNTED)) == 0).select("shingles")
+    found = sample.mapInArrow(counted, "counter bigint, n bigint").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    shared_counts = spark.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            columns = [[np.zeros(0, np.int64)] for _ in range(5)]
+            for node, component, own in zip(*(batch[c].to_pylist() for c in ("node", "component", "shingles"))):
+                own = np.frombuffer(own, np.uint64)
+                size = len(own)
+                length = size - -(-THRESHOLD_PERCENT * size // 100) + 1
+                first = own[np.lexsort((own, shared_counts.value[_counters(own)]))[:length]].view(np.int64)
+                for column, values in zip(columns, (first, node, component, size, np.arange(length))):
+                    column.append(np.broadcast_to(values, length))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(c)) for c in columns], ["shingle", "node", "component", "size", "place"])
+
+    return sets.mapInArrow(rarest, "shingle bigint, node bigint, component bigint, size bigint, place bigint")
+
+
+def _pairs_across(rare: DataFrame) -> DataFrame:
+    """(centre, member): all pairs of different groups that can reach the threshold.
+
+    From the first common shingle on, both sets must have room for the overlap
+    that the threshold asks for.  The smaller set therefore offers fewer of its
+    shingles.  Most texts with a common shingle are in one group, which is not
+    compared with itself.
+    """
+    parts = rare.groupBy("shingle", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("shingle").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts"))
+    rare = rare.join(main.where("parts > 1"), "shingle").select(
+        "shingle", (F.col("component") == F.col("most.component")).alias("main"), F.struct("size", "node").alias("set"), "component", "place")
+    need, whole = THRESHOLD_PERCENT, 100 + THRESHOLD_PERCENT
+    smaller = rare.where(whole * (F.col("set.size") - F.col("place")) >= 2 * need * F.col("set.size"))
+    a, b = smaller.alias("a"), rare.alias("b")
+
+    def room(side: str) -> Column:
+        return whole * (F.col(f"{side}.set.size") - F.col(f"{side}.place")) >= need * (F.col("a.set.size") + F.col("b.set.size"))
+
+    able = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.set") < F.col("b.set")) & (
+        F.col("a.component") != F.col("b.component")) & room("a") & room("b")
+    pairs = a.where("not main").join(b, able).union(a.where("main").join(b.where("not main"), able))
+    return pairs.select(F.col("b.set.node").alias("centre"), F.col("a.set.node").alias("member")).distinct()
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each member with the centre's text, which comes before its members."""
     centre, centre_set, last = None, None, None

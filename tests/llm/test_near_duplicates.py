@@ -43,6 +43,20 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_pairs_within_a_templated_crowd_are_found(spark):
+    # Made-up pages with one long template: 74% alike, which is too little, but some share part of their own words too.
+    template, rows = words(500, 300), []
+    for k in range(400):
+        own = words(1_000 + k, 55)
+        if k % 10 == 1:
+            own = " ".join(words(1_000 + k - 1, 55).split()[:8] + own.split()[8:])
+        rows.append((k, f"{template} {own}", "en", "web", 0))
+    expected = grouped(rows)
+    assert sum(doc_id != group for doc_id, _, group in expected) == 40
+    found = near_duplicate_groups(spark, documents(spark, rows)).collect()
+    assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == expected
+
+
 def test_case_and_white_space_do_not_count():
     assert (shingles("One  two\tTHREE four five six") == shingles("one two three four five six")).all()
     assert len(shingles("É a b c d")) == 1 and len(shingles(None)) == len(shingles(" \n")) == 0
