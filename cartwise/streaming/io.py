@@ -48,8 +48,15 @@ def run_available(writer: DataStreamWriter, checkpoint: str, may_drop: bool = Tr
     Unless ``may_drop``, rows that came too late for a watermark raise an
     error instead of vanishing.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    conf, kept = SparkSession.active().conf, "spark.sql.streaming.numRecentProgressUpdates"
+    before = conf.get(kept)
+    # Spark forgets all but the last progress updates; dropped rows of every batch count here.
+    conf.set(kept, 2**31 - 1)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        conf.set(kept, before)
     dropped = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
     if dropped and not may_drop:
         raise LateRowsError(f"{dropped} rows landed later than the watermark allows")

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
+from cartwise.errors import LateRowsError
 from cartwise.plans import batch
 from cartwise.streaming import jobs
+from cartwise.streaming.io import run_available
 from tests.mini import LINE_SCHEMA, ORDER_SCHEMA, ORDERS, PRIOR, TRAIN, TABLES, write_tables
 
 
@@ -106,3 +110,16 @@ def test_a_line_that_lands_before_its_order_is_quarantined_later(spark, tmp_dir)
     for _ in range(2):
         found = jobs.stream_late_line_quarantine(spark, raw, out).collect()
         assert [(r["order_id"], r["delay_seconds"]) for r in found] == [(2, -10_800)]
+
+
+def test_late_rows_of_an_early_batch_raise_an_error(spark, tmp_dir):
+    for day in (10, 11, 1, 12, 13):
+        spark.createDataFrame([(dt.datetime(2026, 3, day),)], "at timestamp").coalesce(1).write.mode("append").parquet(f"{tmp_dir}/rows")
+    rows = spark.readStream.schema("at timestamp").option("maxFilesPerTrigger", 1).parquet(f"{tmp_dir}/rows")
+    counts = rows.withWatermark("at", "1 hour").groupBy("at").count()
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1)
+    try:
+        with pytest.raises(LateRowsError):
+            run_available(counts.writeStream.format("noop").outputMode("append"), f"{tmp_dir}/checkpoint", may_drop=False)
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
