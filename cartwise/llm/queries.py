@@ -17,9 +17,11 @@ from cartwise.llm.language_id import with_language
 from cartwise.llm.line_quality import judged_documents
 from cartwise.llm.near_duplicates import near_duplicate_groups
 from cartwise.llm.packing import packed_rows
+from cartwise.llm.periodic_runs import with_repetition
 from cartwise.llm.repeated_spans import without_repeats
 from cartwise.llm.shards import interleaved_shards
 from cartwise.llm.source_mix import balanced_copies, word_count
+from cartwise.llm.token_alignment import aligned_tokens
 from cartwise.session import new_run_dir
 from cartwise.sources.tables import read_table
 
@@ -87,3 +89,28 @@ def document_languages(spark: SparkSession, location: str) -> DataFrame:
     labelled = documents.where(~F.col("held_out"))
     predicted = with_language(spark, documents.drop("lang"), labelled)
     return predicted.select("doc_id", F.coalesce("held_out", F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def token_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How two tokenizers cut every document, and how common their linked ids are in all documents."""
+    documents = read_table(spark, location, "documents").select("doc_id", "text")
+    found = aligned_tokens(spark, documents, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
+
+
+def repeating_words(documents: DataFrame) -> DataFrame:
+    """The runs of repeating words of each document of (doc_id, text) and what is left without the repeats.
+
+    The run described is the one with the most repeats, of equal ones the first and then the shorter period.
+    """
+    found = with_repetition(documents).select("doc_id", "repetition.runs", "repetition.collapsed")
+    # A quotient of whole numbers is rounded alike for equal ratios, so ties stay ties.
+    rank = F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r["length"]))
+    most = found.withColumn("most", F.array_max(rank)).select(
+        "*", (-F.col("most.col2")).alias("start"), F.col("most.length").alias("length"), (-F.col("most.col3")).alias("period"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return most.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "start", "length", "period",
+        F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, for the two kinds of vocabulary that corpora are prepared with."""
+"""Token ids of whole texts, for the kinds of vocabulary that corpora are prepared with."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ import os
 import string
 
 import numpy as np
+import regex
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -15,6 +17,8 @@ ID = np.dtype("<u4")
 
 # How byte-level vocabularies split a text before merging bytes.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Longer white space is split off first: the pattern's search would run out of stack on it.
+_LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 
 # Words kept in each of two generations, at about 200 bytes a word.
 _CACHED_WORDS = 1_000_000
@@ -39,12 +43,42 @@ class ByteLevelIds:
         byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
         ranks = {bytes(byte[c] for c in piece): i for piece, i in vocabulary.items() if all(c in byte for c in piece)}
         ranks = {piece: i for piece, i in ranks.items() if piece != b"<|endoftext|>"}
+        self.pieces = {i: piece for piece, i in ranks.items()}
         self._encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of a little-endian uint32 array."""
-        encode = self._encoding.encode_to_numpy
-        return [encode(text, disallowed_special=()).astype(ID).tobytes() for text in texts]
+        return [self._ids(text).tobytes() for text in texts]
+
+    def _ids(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for space in _LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            # The last blank before a word belongs to what follows.
+            end = space.end() - (space.end() < len(text))
+            parts += [self._encoding.encode_to_numpy(text[at:space.start()], disallowed_special=()),
+                      self._spaces.encode_to_numpy(text[space.start():end], disallowed_special=())]
+            at = end
+        parts.append(self._encoding.encode_to_numpy(text[at:], disallowed_special=()))
+        return np.concatenate(parts).astype(ID)
+
+
+class PieceIds:
+    """Encodes texts with a sentencepiece model, which puts a space before each text.
+
+    ``pieces`` holds the bytes that each id stands for.  Control strings inside
+    a text are ordinary text.
+    """
+
+    def __init__(self, path: str):
+        self._model = sentencepiece.SentencePieceProcessor(model_file=path)
+        names = [(i, self._model.id_to_piece(i)) for i in range(self._model.get_piece_size())]
+        self.pieces = {i: bytes([int(name[1:-1], 16)]) if self._model.is_byte(i) else name.replace("\u2581", " ").encode()
+                       for i, name in names}
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as the bytes of a little-endian uint32 array."""
+        return [np.array(ids, ID).tobytes() for ids in self._model.encode(texts, num_threads=1)]
 
 
 class WordLevelIds:
@@ -121,3 +155,9 @@ def shared_token_ids(path: str, spaced: bool) -> ByteLevelIds | WordLevelIds:
     the space before it.
     """
     return ByteLevelIds(path) if spaced else WordLevelIds(path)
+
+
+@functools.cache
+def shared_piece_ids(path: str) -> PieceIds:
+    """One sentencepiece encoder per Python worker and file."""
+    return PieceIds(path)

@@ -19,6 +19,7 @@ ODD_TEXTS = [
     "", " ", "a", " a  b ", "x\n\ny z.", "x \n y", "x\n  y", "tab\tb c", "don't stop 's", "é ́a",
     "a <|endoftext|> b <|startoftext|>x", "İstanbul İ a\xa0b c d", "a\x1cb c", "a \x1f b", "Straße, 12% ok... (yes)",
     "日本語 テスト。 ok", "a\x00b c", "ß''ll i'll 've", "1a a1 12 3", "ǅ ﬁ ² x²", "emoji 😀 👩‍👩‍👧 ok", "line.\nNext line.\r\nnew",
+    " " * 20_000, f"a{' ' * 12_000}b", f"a\n{' ' * 10_000}\nb", f"{chr(10) * 11_000} x",
 ]
 
 
@@ -36,6 +37,11 @@ def test_ids_are_those_of_the_tokenizer(path, kind, monkeypatch):
         assert encoder.encode(texts) == ids_of(path, texts)
 
 
+def test_very_long_white_space():
+    ids = ByteLevelIds(BYTE_LEVEL).encode([f"a{' ' * 1_000_000}b"])[0]
+    assert len(ids) > 4 and ids[-4:] == ByteLevelIds(BYTE_LEVEL).encode([" b"])[0]
+
+
 def test_rows_hold_every_id_once_and_little_padding(spark):
     rows = [(100 + k, words(k, 20 + 37 * k % 900), "en", "web", 0) for k in range(150)] + ODD_ROWS
     table = documents(spark, rows, ("row", "offset", "ids")).coalesce(1)
