@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
 from cartwise.llm.slices import in_slices
-from cartwise.llm.word_hashes import run_hashes, word_hashes
+from cartwise.llm.word_hashes import distinct, run_hashes, word_hashes
 from cartwise.session import new_run_dir
 
 SHINGLE_WORDS = 5
@@ -64,7 +64,7 @@ def shingles(text: str | None) -> np.ndarray:
     Letters A-Z are lower-cased first.  NULL and texts without words have none.
     """
     words = word_hashes((text or "").encode().lower())
-    return np.unique(run_hashes(words, min(SHINGLE_WORDS, max(len(words), 1))))
+    return distinct(run_hashes(words, min(SHINGLE_WORDS, max(len(words), 1))))
 
 
 def registers(shingle_hashes: np.ndarray) -> np.ndarray:

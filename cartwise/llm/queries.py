@@ -20,6 +20,7 @@ from cartwise.llm.packing import packed_rows
 from cartwise.llm.periodic_runs import with_repetition
 from cartwise.llm.repeated_spans import without_repeats
 from cartwise.llm.shards import interleaved_shards
+from cartwise.llm.similarity_join import similar_documents
 from cartwise.llm.source_mix import balanced_copies, word_count
 from cartwise.llm.token_alignment import aligned_tokens
 from cartwise.session import new_run_dir
@@ -99,6 +100,11 @@ def token_alignment(spark: SparkSession, location: str) -> DataFrame:
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
 
 
+def similarity_join(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's group of documents that share four fifths of their word shingles: no link is missed."""
+    return similar_documents(spark, read_table(spark, location, "documents").select("doc_id", "text"))
+
+
 def repeating_words(documents: DataFrame) -> DataFrame:
     """The runs of repeating words of each document of (doc_id, text) and what is left without the repeats.
 

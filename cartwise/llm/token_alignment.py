@@ -29,13 +29,14 @@ from pyspark.sql import functions as F
 from cartwise.llm.perfect_hash import PerfectHash
 from cartwise.llm.slices import in_slices
 from cartwise.llm.token_ids import ID, shared_piece_ids, shared_token_ids
+from cartwise.llm.word_hashes import distinct
 from cartwise.session import new_run_dir
 
 PAIRS_TOGETHER = 2_000_000
 # Count vectors that one task adds up.
 FAN_IN = 16
 # Pairs that a task gathers before it adds up equal ones.
-_GATHERED = 4_000_000
+_GATHERED = 2_000_000
 
 _STORED_ID = np.dtype("<u2")
 _ENCODED = "doc_id bigint, row bigint, a binary, b binary"
@@ -44,29 +45,33 @@ _ALIGNED = "doc_id bigint, row bigint, n_a bigint, n_b bigint, n_groups bigint,
 
 @dataclass
 class Alignment:
-    """One text's groups and links; ``a`` and ``b`` are its ids."""
+    """The groups and links of several texts, one after another; ``a`` and ``b`` are their ids."""
 
     a: np.ndarray
     b: np.ndarray
-    #: Tokens of each side before the end of each group.
+    #: Tokens of each side before the end of each text, and before the end of each group.
+    text_ends: tuple[np.ndarray, np.ndarray]
     a_ends: np.ndarray
     b_ends: np.ndarray
-    #: One pair of ids per link, as ``a << 16 | b``.
+    #: One pair of ids per link, as ``a << 16 | b``, and each link's text.
     links: np.ndarray
+    link_texts: np.ndarray
 
-    def groups(self, names: np.ndarray) -> str:
-        """``a1,a2|b1;a3|b2,b3``: the ids of each group; ``names`` comes from ``id_names``."""
+    def n_groups(self) -> np.ndarray:
+        """Groups of each text."""
+        return np.diff(np.searchsorted(self.a_ends, self.text_ends[0], side="right"), prepend=0)
+
+    def groups(self, names: np.ndarray) -> list[str]:
+        """``a1,a2|b1;a3|b2,b3``: the ids of each text's groups; ``names`` comes from ``id_names``."""
         n_a, n_b = len(self.a), len(self.b)
-        if not n_a:
-            return ""
-        a_last, b_last = np.zeros(n_a, bool), np.zeros(n_b, bool)
-        a_last[self.a_ends - 1] = b_last[self.b_ends - 1] = True
-        group_of_a, group_of_b = (np.cumsum(np.r_[0, last[:-1]]) for last in (a_last, b_last))
-        text = np.empty(n_a + n_b, object)
+        a_last, b_last = np.zeros(n_a, np.int64), np.zeros(n_b, np.int64)
+        a_last[self.a_ends - 1] = b_last[self.b_ends - 1] = 1
+        written = np.empty(n_a + n_b, object)
         # A group's own tokens of the first kind come before those of the second.
-        text[np.arange(n_a) + np.r_[0, self.b_ends][group_of_a]] = names[a_last.astype(int), self.a]
-        text[np.arange(n_b) + self.a_ends[group_of_b]] = names[2 * b_last.astype(int), self.b]
-        return "".join(text.tolist())[:-1]
+        written[np.arange(n_a) + np.r_[0, self.b_ends][np.cumsum(a_last) - a_last]] = names[a_last, self.a]
+        written[np.arange(n_b) + np.r_[self.a_ends, 0][np.cumsum(b_last) - b_last]] = names[2 * b_last, self.b]
+        written, ends = written.tolist(), (self.text_ends[0] + self.text_ends[1]).tolist()
+        return ["".join(written[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
 
 def id_names() -> np.ndarray:
@@ -74,15 +79,17 @@ def id_names() -> np.ndarray:
     return np.array([[f"{i}{mark}" for i in range(2**16)] for mark in ",|;"], object)
 
 
-def aligned(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
-    """Align two sequences of ids that stand for the same bytes; sizes are bytes per id."""
+def aligned(a: list[np.ndarray], b: list[np.ndarray], a_sizes: np.ndarray, b_sizes: np.ndarray) -> Alignment:
+    """Align the two id sequences of each text, which stand for the same bytes; sizes are bytes per id."""
+    text_ends = tuple(np.cumsum([len(ids) for ids in side]) for side in (a, b))
+    a, b = np.concatenate(a), np.concatenate(b)
     a_at, b_at = np.cumsum(a_sizes[a]), np.cumsum(b_sizes[b])
-    ends = np.union1d(a_at, b_at)
+    ends = distinct(np.concatenate([a_at, b_at]))
     # Each stretch between two neighbouring ends lies in one token of each side.
     in_a, in_b = np.searchsorted(a_at, ends), np.searchsorted(b_at, ends)
     both = (a_at[in_a] == ends) & (b_at[in_b] == ends)
     links = a[in_a].astype(np.int64) << 16 | b[in_b]
-    return Alignment(a, b, in_a[both] + 1, in_b[both] + 1, links)
+    return Alignment(a, b, text_ends, in_a[both] + 1, in_b[both] + 1, links, np.searchsorted(text_ends[0], in_a, side="right"))
 
 
 def aligned_tokens(spark: SparkSession, documents: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -175,33 +182,29 @@ def _part(pair: Column, parts: int) -> Column:
 def _encoded(byte_level: str, pieces: str):
     """Store both id sequences of each text, or none if a tokenizer does not give back its bytes."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = shared_token_ids(byte_level, spaced=True), shared_piece_ids(pieces)
+        first, second = shared_token_ids(byte_level, spaced=True), shared_piece_ids(pieces)
         for batch in in_slices(batches):
             texts = [t or "" for t in batch["text"].to_pylist()]
-            found = [], []
-            for text, *both in zip(texts, encoders[0].encode([f" {t}" for t in texts]), encoders[1].encode(texts)):
-                both = [np.frombuffer(ids, ID) for ids in both]
-                data = f" {text}".encode()
-                whole = text and all(b"".join(map(e.pieces.__getitem__, ids.tolist())) == data for e, ids in zip(encoders, both))
-                for column, ids in zip(found, both):
-                    column.append(ids.astype(_STORED_ID).tobytes() if whole else b"")
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row"], *(pa.array(c, pa.binary()) for c in found)], ["doc_id", "row", "a", "b"])
+            # Byte-level tokens always give back the bytes of a text.
+            b = [ids if text else None for text, ids in zip(texts, second.encode_exactly(texts))]
+            a = first.encode([f" {text}" for text in texts])
+            found = [pa.array([b"" if whole is None else np.frombuffer(ids, ID).astype(_STORED_ID).tobytes()
+                               for ids, whole in zip(side, b)], pa.binary()) for side in (a, b)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["row"], *found], ["doc_id", "row", "a", "b"])
     return encode
 
 
-def _aligner(byte_level: str, pieces: str) -> Callable[[], Callable[[pa.RecordBatch], Iterator[Alignment]]]:
+def _aligner(byte_level: str, pieces: str) -> Callable[[], Callable[[pa.RecordBatch], Alignment]]:
     """Makes, inside a task, the function that aligns the stored ids of a batch."""
-    def make() -> Callable[[pa.RecordBatch], Iterator[Alignment]]:
+    def make() -> Callable[[pa.RecordBatch], Alignment]:
         sizes = []
         for encoder in (shared_token_ids(byte_level, spaced=True), shared_piece_ids(pieces)):
             own = np.zeros(2**16, np.int64)
             own[list(encoder.pieces)] = [len(piece) for piece in encoder.pieces.values()]
             sizes.append(own)
 
-        def align(batch: pa.RecordBatch) -> Iterator[Alignment]:
-            for a, b in zip(batch["a"], batch["b"]):
-                yield aligned(np.frombuffer(a.as_buffer(), _STORED_ID), np.frombuffer(b.as_buffer(), _STORED_ID), *sizes)
+        def align(batch: pa.RecordBatch) -> Alignment:
+            return aligned(*([np.frombuffer(ids, _STORED_ID) for ids in batch[side].to_pylist()] for side in "ab"), *sizes)
         return align
     return make
 
@@ -209,7 +212,7 @@ def _aligner(byte_level: str, pieces: str) -> Callable[[], Callable[[pa.RecordBa
 def _pair_counts(make_aligner: Callable):
     """Count, over the documents of a task, in how many each pair is linked."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        align, pairs, times, waiting, size = make_aligner(), np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+        align, pairs, times, waiting = make_aligner(), np.zeros(0, np.int64), np.zeros(0, np.int64), []
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
             own, n = np.unique(np.concatenate([np.zeros(0, np.int64), *waiting]), return_counts=True)
@@ -217,12 +220,11 @@ def _pair_counts(make_aligner: Callable):
             return every, np.bincount(which, np.r_[times, n], len(every)).astype(np.int64)
 
         for batch in in_slices(batches):
-            for one in align(batch):
-                waiting.append(np.unique(one.links))
-                size += len(waiting[-1])
-            if size > _GATHERED:
+            found = align(batch)
+            waiting.append(distinct(found.link_texts << 32 | found.links) & 0xFFFFFFFF)
+            if sum(map(len, waiting)) > _GATHERED:
                 pairs, times = merged()
-                waiting, size = [], 0
+                waiting = []
         pairs, times = merged()
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(times)], ["pair", "n"])
     return count
@@ -233,14 +235,14 @@ def _looked_up(make_aligner: Callable, shared, part: int, parts: int):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, names = make_aligner(), id_names()
         for batch in in_slices(batches):
-            rows = []
-            for one in align(batch):
-                counts, best = shared.value.look_up(one.links[(one.links >> 16) % parts == part])
-                rows.append((len(one.a), len(one.b), len(one.a_ends), len(one.links),
-                             one.groups(names) if part == 0 else None, int(best.sum()), int(counts.sum())))
-            columns = list(zip(*rows)) or [[]] * 7
-            types = [pa.int64()] * 4 + [pa.string()] + [pa.int64()] * 2
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row"], *(pa.array(c, t) for c, t in zip(columns, types))],
-                ["doc_id", "row", "n_a", "n_b", "n_groups", "n_links", "groups", "n_best", "count_sum"])
+            found, n = align(batch), len(batch)
+            here = (found.links >> 16) % parts == part
+            counts, best = shared.value.look_up(found.links[here])
+            at = found.link_texts[here]
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": batch["doc_id"], "row": batch["row"],
+                "n_a": np.diff(found.text_ends[0], prepend=0), "n_b": np.diff(found.text_ends[1], prepend=0),
+                "n_groups": found.n_groups(), "n_links": np.bincount(found.link_texts, minlength=n),
+                "groups": pa.array(found.groups(names) if part == 0 else [None] * n, pa.string()),
+                "n_best": np.bincount(at[best], minlength=n), "count_sum": np.bincount(at, counts, n).astype(np.int64)})
     return look_up

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import string
 
 import numpy as np
@@ -20,6 +21,9 @@ BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Longer white space is split off first: the pattern's search would run out of stack on it.
 _LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 
+# A word with the spaces or the line break before it.
+_SPACED_WORD = re.compile(r" +[^ \n]*|\n[^ \n]*")
+
 # Words kept in each of two generations, at about 200 bytes a word.
 _CACHED_WORDS = 1_000_000
 _JOINED = 200
@@ -67,7 +71,9 @@ class PieceIds:
     """Encodes texts with a sentencepiece model, which puts a space before each text.
 
     ``pieces`` holds the bytes that each id stands for.  Control strings inside
-    a text are ordinary text.
+    a text are ordinary text.  No piece holds a space after another character
+    or a line break, so a text's ids are those of its words put together, and
+    each distinct word is encoded once per Python worker.
     """
 
     def __init__(self, path: str):
@@ -75,10 +81,29 @@ class PieceIds:
         names = [(i, self._model.id_to_piece(i)) for i in range(self._model.get_piece_size())]
         self.pieces = {i: bytes([int(name[1:-1], 16)]) if self._model.is_byte(i) else name.replace("\u2581", " ").encode()
                        for i, name in names}
+        self._space = self._model.piece_to_id("\u2581")
+        self._cache: dict[str, bytes | None] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as the bytes of a little-endian uint32 array."""
-        return [np.array(ids, ID).tobytes() for ids in self._model.encode(texts, num_threads=1)]
+    def encode_exactly(self, texts: list[str]) -> list[bytes | None]:
+        """The ids of each text, as the bytes of a little-endian uint32 array; None if they do not give back its bytes."""
+        words = [_SPACED_WORD.findall(f" {text}") for text in texts]
+        self._learn(set().union(*words))
+        found = []
+        for text, own in zip(texts, words):
+            ids = [self._cache[word] for word in own]
+            found.append(self._whole(f" {text}", self._model.encode(text)) if None in ids else b"".join(ids))
+        return found
+
+    def _whole(self, text: str, ids: list[int]) -> bytes | None:
+        return np.array(ids, ID).tobytes() if b"".join(map(self.pieces.__getitem__, ids)) == text.encode() else None
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self._cache) > _CACHED_WORDS:
+            self._cache = {}
+        new = list(words.difference(self._cache))
+        # The model adds the first space itself, also before a line break, where it does not belong.
+        for word, ids in zip(new, self._model.encode([w.removeprefix(" ") for w in new], num_threads=1)):
+            self._cache[word] = self._whole(word, [self._space] if word == " " else ids[1:] if word[0] == "\n" else ids)
 
 
 class WordLevelIds:

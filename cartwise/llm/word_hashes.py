@@ -63,3 +63,9 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     for k in range(1, length):
         out = out * _RUN_STEP + words[k:k + n]
     return mixed(out)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order; for whole numbers several times faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]])]

@@ -18,7 +18,7 @@ BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 TEXTS = ["a  b", " lead", "trail ", "line\nbreak\t\ttab", "▁ looks like a space", "naïve café 日本語 😀", "a\x00b", "</s> <s> <|endoftext|> <0x41>",
-         "don't stop", "x" * 50, "the the the", "The quick brown fox jumps over the lazy dog."]
+         "don't stop", "x" * 50, "two \n\n  lines \n", "\nfirst", "   ", "the the the", "The quick brown fox jumps over the lazy dog."]
 
 
 def expected(texts):
