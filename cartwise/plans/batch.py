@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import (
-    approximate, behaviour, charts, cleaning, demand, integrity, prediction, reports, validation,
+    approximate, baskets, behaviour, charts, cleaning, demand, integrity, prediction, reports, validation,
 )
 from cartwise.plans.inputs import Inputs
 from cartwise.sources.tables import try_read_table
@@ -386,6 +386,18 @@ def validate_inputs(spark: SparkSession, root: str) -> DataFrame:
     return validation.validate_inputs(spark, probe_tables(spark, root))
 
 
+# Bought together ----------------------------------------------------------------------
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Product sets that at least one percent of all baskets hold."""
+    return baskets.frequent_itemsets(Inputs(spark, root).lines)
+
+
+def association_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which product follows from which others in a basket."""
+    return baskets.association_rules(Inputs(spark, root).lines)
+
+
 # Approximate and sampled ---------------------------------------------------------------
 
 def approx_basket_size_percentiles(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -39,3 +39,23 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to ``path``, a new folder of this run, and read them back.
+
+    Steps that follow start from the written table, so nothing is computed
+    twice and a lost executor costs only its own tasks.  The step's shuffle
+    files go as soon as the table is written.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_REMOVE_SHUFFLE_FILES, "false")
+    spark.conf.set(_REMOVE_SHUFFLE_FILES, "true")
+    try:
+        rows.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLE_FILES, before)
+    return spark.read.schema(rows.schema).parquet(path)

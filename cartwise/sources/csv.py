@@ -109,8 +109,10 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("errorifexists").options(**WRITE_OPTIONS | _null_option(len(df.columns))).csv(path)
 
 
-def read_csv_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a report written by ``write_csv`` under the report's own schema."""
+def read_csv_result(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a report written by ``write_csv`` under the report's own schema, given as a type or as text."""
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
     options = READ_OPTIONS | _null_option(len(schema.fields))
     try:
         return _restore_empty_strings(spark.read.options(**options).schema(schema).csv(path))

@@ -14,13 +14,17 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from cartwise.errors import LateRowsError
 from cartwise.sources.lake import latest_committed
 
+_LATE_ROWS = "dropped bigint"
+
 
 def stream_location(path: str) -> str:
     """``path`` as a pattern the file stream source accepts.
@@ -46,8 +50,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str, may_drop: bool = Tr
     """Process everything available now, in as many micro-batches as it takes, then stop.
 
     Unless ``may_drop``, rows that came too late for a watermark raise an
-    error instead of vanishing.
+    error instead of vanishing.  The checkpoint has moved past them by then, so
+    their number is kept beside it and every later run raises the error again.
     """
+    late = f"{checkpoint.rstrip('/')}-late-rows"
+    if not may_drop:
+        _raise_late_rows(late)
     conf, kept = SparkSession.active().conf, "spark.sql.streaming.numRecentProgressUpdates"
     before = conf.get(kept)
     # Spark forgets all but the last progress updates; dropped rows of every batch count here.
@@ -59,7 +67,17 @@ def run_available(writer: DataStreamWriter, checkpoint: str, may_drop: bool = Tr
         conf.set(kept, before)
     dropped = sum(op.numRowsDroppedByWatermark for p in query.recentProgress for op in p.stateOperators)
     if dropped and not may_drop:
-        raise LateRowsError(f"{dropped} rows landed later than the watermark allows")
+        SparkSession.active().createDataFrame([(dropped,)], _LATE_ROWS).write.mode("errorifexists").json(late)
+        _raise_late_rows(late)
+
+
+def _raise_late_rows(path: str) -> None:
+    """Raise an error if a run noted dropped rows at ``path``."""
+    try:
+        dropped = SparkSession.active().read.schema(_LATE_ROWS).json(path).agg(F.sum("dropped")).first()[0]
+    except AnalysisException:
+        return
+    raise LateRowsError(f"{dropped} rows landed later than the watermark allows; start again with a new output folder and a longer lateness")
 
 
 class SnapshotSink:

@@ -119,7 +119,9 @@ def test_late_rows_of_an_early_batch_raise_an_error(spark, tmp_dir):
     counts = rows.withWatermark("at", "1 hour").groupBy("at").count()
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1)
     try:
-        with pytest.raises(LateRowsError):
-            run_available(counts.writeStream.format("noop").outputMode("append"), f"{tmp_dir}/checkpoint", may_drop=False)
+        # A retry finds nothing new to read and must not pass for a whole result.
+        for _ in range(2):
+            with pytest.raises(LateRowsError):
+                run_available(counts.writeStream.format("noop").outputMode("append"), f"{tmp_dir}/checkpoint", may_drop=False)
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
