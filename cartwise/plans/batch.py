@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import (
-    approximate, baskets, behaviour, charts, cleaning, demand, integrity, prediction, reports, validation,
+    approximate, baskets, behaviour, charts, cleaning, demand, integrity, prediction, recommendation, reports, validation,
 )
 from cartwise.plans.inputs import Inputs
 from cartwise.sources.tables import try_read_table
@@ -398,6 +398,12 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
     return baskets.association_rules(Inputs(spark, root).lines)
 
 
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for each customer that they have not bought yet."""
+    inp = Inputs(spark, root)
+    return recommendation.product_recommendations(inp.lines, inp.orders_with("user_id", "eval_set"), inp.products)
+
+
 # Approximate and sampled ---------------------------------------------------------------
 
 def approx_basket_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
