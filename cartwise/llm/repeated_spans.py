@@ -20,20 +20,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm.slices import by_slices, in_slices
+from cartwise.llm.slices import by_slices, in_slices, in_small_batches
 from cartwise.llm.suffix_order import sorted_within_groups
 from cartwise.llm.word_hashes import mixed, powers, prefix_hashes
-from cartwise.session import new_run_dir
+from cartwise.session import new_run_dir, stored
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
 # Strings of a very long text are taken in stretches of this many starts.
 STRETCH = 1 << 22
-# Anchors with more different surroundings than this are not sorted in one
-# task; their strings are counted one by one instead.
-CROWD = 2_000
 # Surroundings sorted together.
 SORTED_TOGETHER = 20_000
+# Anchors with more different surroundings than one task sorts together have
+# their strings counted one by one instead.
+CROWD = SORTED_TOGETHER
 
 # What names a text: no two rows share both unless they are copies.
 _TEXT = ["doc_id", "text_hash"]
@@ -83,24 +83,21 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     Columns of these names in the input are replaced.
     """
     folder = new_run_dir(spark, "repeated-spans")
-    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    keyed = in_small_batches(documents).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     run = f"{_TEXT_TYPES}, start bigint, count bigint, lead bigint, anchor bigint, segment bigint"
-    keyed.mapInArrow(_runs, run).write.parquet(f"{folder}/runs")
-    runs = spark.read.parquet(f"{folder}/runs")
+    runs = stored(keyed.mapInArrow(_runs, run), f"{folder}/runs")
 
-    anchors = runs.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("segment") == F.max("segment")).alias("uniform")).where("n > 1")
-    runs.join(anchors.drop("n"), "anchor").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
+    # Stored before the join, so that Spark can deal an anchor of very many runs to several tasks.
+    anchors = stored(runs.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("segment") == F.max("segment")).alias("uniform")).where("n > 1").drop("n"), f"{folder}/anchors")
+    shared = stored(runs.join(anchors, "anchor"), f"{folder}/shared")
     mixed_runs = shared.where("not uniform")
     segments = mixed_runs.groupBy("anchor", "segment").agg(
         F.count("*").alias("copies"), F.min(F.struct(*_TEXT, "start", "count", "lead")).alias("one"))
-    segments.write.parquet(f"{folder}/segments")
-    segments = spark.read.parquet(f"{folder}/segments")
+    segments = stored(segments, f"{folder}/segments")
     copied = mixed_runs.join(segments.where("copies > 1"), ["anchor", "segment"], "left_semi")
 
-    _surroundings(keyed, segments).write.parquet(f"{folder}/surroundings")
-    surroundings = spark.read.parquet(f"{folder}/surroundings")
+    surroundings = stored(_surroundings(keyed, segments), f"{folder}/surroundings")
     compared = (surroundings.where("not crowded").repartition("anchor").sortWithinPartitions("anchor", "segment")
                 .mapInArrow(_repeated, f"{_TEXT_TYPES}, start bigint, count bigint"))
 
