@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.session import new_run_dir
+from cartwise.session import new_run_dir, stored
 
 
 def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """
     folder = new_run_dir(spark, "components")
     larger_first = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    edges = _stored(larger_first.distinct(), f"{folder}/0")
+    edges = stored(larger_first.distinct(), f"{folder}/0")
     state, step = None, 0
     while (now := _state(edges)) != state:
         state, step = now, step + 1
         both = edges.union(edges.select("b", "a"))
-        edges = _stored(_hung(_hung(both, larger=True), larger=False), f"{folder}/{step}")
+        edges = stored(_hung(_hung(both, larger=True), larger=False), f"{folder}/{step}")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
 
@@ -40,11 +40,6 @@ def _hung(edges: DataFrame, larger: bool) -> DataFrame:
     return below.union(least.select("a", "top")).where("a <> b").distinct()
 
 
-def _stored(edges: DataFrame, path: str) -> DataFrame:
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema("a bigint, b bigint").parquet(path)
-
-
 def _state(edges: DataFrame) -> tuple:
     """Count and order-free digest of the links: equal when a round changed nothing."""
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.slices import by_slices
+from cartwise.llm.slices import by_slices, in_small_batches
 from cartwise.llm.word_hashes import run_hashes, word_hashes
 
 MIN_WORDS = 50
@@ -120,7 +120,7 @@ def judged_documents(documents: DataFrame) -> DataFrame:
     repeated rows get the same verdict.
     """
     # Called nondeterministic so that a filter on the verdict does not judge every text a second time.
-    return documents.withColumn("quality", F.arrow_udf(by_slices(_judged), _QUALITY_TYPE).asNondeterministic()("text"))
+    return in_small_batches(documents).withColumn("quality", F.arrow_udf(by_slices(_judged), _QUALITY_TYPE).asNondeterministic()("text"))
 
 
 def _judged(texts: pa.Array) -> pa.Array:

@@ -28,9 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
-from cartwise.llm.slices import in_slices
+from cartwise.llm.slices import in_slices, in_small_batches
 from cartwise.llm.word_hashes import distinct, run_hashes, word_hashes
-from cartwise.session import new_run_dir
+from cartwise.session import new_run_dir, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
@@ -102,33 +102,28 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     identifies the text and ``component`` the group; it is NULL without words.
     """
     folder = new_run_dir(spark, "near-duplicates")
-    keyed = documents.select("doc_id", "text", text_key().alias("text_key"))
-    keyed.mapInArrow(_sketched, "doc_id bigint, text_key binary, n_shingles bigint, registers binary").write.parquet(f"{folder}/rows")
-    rows = spark.read.parquet(f"{folder}/rows")
+    keyed = in_small_batches(documents).select("doc_id", "text", text_key().alias("text_key"))
+    rows = stored(keyed.mapInArrow(
+        _sketched, "doc_id bigint, text_key binary, n_shingles bigint, registers binary"), f"{folder}/rows")
 
-    (rows.where("n_shingles > 0").groupBy("text_key")
+    texts = stored(
+        rows.where("n_shingles > 0").groupBy("text_key")
         .agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("registers").alias("registers"))
-        .withColumn("node", F.monotonically_increasing_id())
-        .write.parquet(f"{folder}/texts"))
-    texts = spark.read.parquet(f"{folder}/texts")
-
-    _shared_buckets(texts).write.parquet(f"{folder}/buckets")
-    buckets = spark.read.parquet(f"{folder}/buckets")
-    _likely_pairs(texts, buckets).write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    _confirmed(keyed, texts, pairs).write.parquet(f"{folder}/links")
-    members = connected_components(spark, spark.read.parquet(f"{folder}/links"))
-
-    _divided_crowds(texts, buckets, members).write.parquet(f"{folder}/crowds")
-    crowds = spark.read.parquet(f"{folder}/crowds")
+        .withColumn("node", F.monotonically_increasing_id()), f"{folder}/texts")
+
+    buckets = stored(_shared_buckets(texts), f"{folder}/buckets")
+    pairs = stored(_likely_pairs(texts, buckets), f"{folder}/pairs")
+    links = stored(_confirmed(keyed, texts, pairs), f"{folder}/links")
+    members = connected_components(spark, links)
+
+    crowds = stored(_divided_crowds(texts, buckets, members), f"{folder}/crowds")
     if not crowds.isEmpty():
-        _texts_of(keyed, texts, crowds).select("node", "component", "text").mapInArrow(
-            _as_sets, "node bigint, component bigint, shingles binary").write.parquet(f"{folder}/sets")
-        _rare_shingles(spark, spark.read.parquet(f"{folder}/sets")).write.parquet(f"{folder}/rare")
-        _pairs_across(spark.read.parquet(f"{folder}/rare")).write.parquet(f"{folder}/pairs-across")
-        across = spark.read.parquet(f"{folder}/pairs-across")
-        _confirmed(keyed, texts, across).write.parquet(f"{folder}/links-across")
-        members = connected_components(spark, members.toDF("a", "b").union(spark.read.parquet(f"{folder}/links-across")))
+        sets = stored(_texts_of(keyed, texts, crowds).select("node", "component", "text").mapInArrow(
+            _as_sets, "node bigint, component bigint, shingles binary"), f"{folder}/sets")
+        rare = stored(_rare_shingles(spark, sets), f"{folder}/rare")
+        across = stored(_pairs_across(rare), f"{folder}/pairs-across")
+        more = stored(_confirmed(keyed, texts, across), f"{folder}/links-across")
+        members = connected_components(spark, members.toDF("a", "b").union(more))
 
     grouped = texts.select("text_key", "node", "first_id").join(members, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.llm.slices import in_small_batches
 from cartwise.llm.token_ids import ID, shared_token_ids
 
 ROW_TOKENS = 1024
@@ -88,7 +89,7 @@ def packed_rows(documents: DataFrame, tokenizer: str) -> DataFrame:
     and only the last sequence of a task may need padding.  All tokens of a
     plain document bear loss.
     """
-    pieces = documents.select("doc_id", "text").mapInArrow(_packed(tokenizer), _PIECE)
+    pieces = in_small_batches(documents).select("doc_id", "text").mapInArrow(_packed(tokenizer), _PIECE)
     sequence = F.shiftleft(F.spark_partition_id().cast("bigint"), 33) + F.col("row")
     return pieces.select("doc_id", "start", "ids", "doc_tokens", sequence.alias("sequence_id"), "offset")
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.slices import by_slices
+from cartwise.llm.slices import by_slices, in_small_batches
 
 MIN_WORDS = 6
 MIN_REPEATS = 4
@@ -124,7 +124,7 @@ def with_repetition(documents: DataFrame) -> DataFrame:
     runs and an empty ``collapsed``.  Rows are judged one by one, so repeated
     rows get the same result and an empty table gives none.
     """
-    return documents.withColumn("repetition", F.arrow_udf(by_slices(_repetitions), _REPETITION).asNondeterministic()("text"))
+    return in_small_batches(documents).withColumn("repetition", F.arrow_udf(by_slices(_repetitions), _REPETITION).asNondeterministic()("text"))
 
 
 def _repetitions(texts: pa.Array) -> pa.Array:

@@ -1,7 +1,8 @@
 """Working through Arrow batches a few rows at a time.
 
-Spark sends thousands of rows per batch, and texts may be long.  Turning only a
-slice of them into Python objects at once keeps a task's memory small.
+Spark sends thousands of rows per batch, and texts may be long.  Batches of two
+megabytes, of which only a slice is turned into Python objects at once, keep a
+task's memory small.
 """
 
 from __future__ import annotations
@@ -9,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 ROWS = 500
+BATCH_BYTES = 2 << 20
 
 
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -26,3 +29,15 @@ def by_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
         starts = range(0, max(len(columns[0]), 1), ROWS)
         return pa.concat_arrays([function(*(c.slice(k, ROWS) for c in columns)) for k in starts])
     return apply
+
+
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, which this session from now on sends to Python in batches of about BATCH_BYTES at most.
+
+    Spark reads the setting when a plan runs, which is after an operator has
+    returned it, so it stays set.  A smaller limit of the session is kept.
+    """
+    conf, limit = texts.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(conf.get(limit, str(2**31 - 1)).removesuffix("b")) > BATCH_BYTES:
+        conf.set(limit, BATCH_BYTES)
+    return texts
