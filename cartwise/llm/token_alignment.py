@@ -27,10 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.perfect_hash import PerfectHash
-from cartwise.llm.slices import in_slices
+from cartwise.llm.slices import in_slices, in_small_batches
 from cartwise.llm.token_ids import ID, shared_piece_ids, shared_token_ids
 from cartwise.llm.word_hashes import distinct
-from cartwise.session import new_run_dir
+from cartwise.session import new_run_dir, stored
 
 PAIRS_TOGETHER = 2_000_000
 # Count vectors that one task adds up.
@@ -105,12 +105,10 @@ def aligned_tokens(spark: SparkSession, documents: DataFrame, byte_level: str, p
     documents of their own.  An empty table gives an empty result.
     """
     folder = new_run_dir(spark, "token-alignment")
-    numbered = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    numbered.mapInArrow(_encoded(byte_level, pieces), _ENCODED).write.parquet(f"{folder}/ids")
-    ids = spark.read.parquet(f"{folder}/ids")
+    numbered = in_small_batches(documents).select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    ids = stored(numbered.mapInArrow(_encoded(byte_level, pieces), _ENCODED), f"{folder}/ids")
     align = _aligner(byte_level, pieces)
-    ids.mapInArrow(_pair_counts(align), "pair bigint, n bigint").write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    pairs = stored(ids.mapInArrow(_pair_counts(align), "pair bigint, n bigint"), f"{folder}/pairs")
 
     parts = max(1, -(-pairs.select("pair").distinct().count() // PAIRS_TOGETHER))
     looked_up = None
@@ -119,8 +117,7 @@ def aligned_tokens(spark: SparkSession, documents: DataFrame, byte_level: str, p
         shared = spark.sparkContext.broadcast(counts)
         found = ids.mapInArrow(_looked_up(align, shared, part, parts), f"{_ALIGNED}, n_best bigint, count_sum bigint")
         if parts > 1:
-            found.write.parquet(f"{folder}/part-{part}")
-            found = spark.read.parquet(f"{folder}/part-{part}")
+            found = stored(found, f"{folder}/part-{part}")
         looked_up = found if looked_up is None else looked_up.union(found)
     if parts > 1:
         first = ("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups")
