@@ -36,8 +36,8 @@ from pyspark.sql import functions as F
 
 from cartwise.llm.components import connected_components
 from cartwise.llm.near_duplicates import shingles, text_key
-from cartwise.llm.slices import in_slices
-from cartwise.session import new_run_dir
+from cartwise.llm.slices import in_slices, in_small_batches
+from cartwise.session import new_run_dir, stored
 
 THRESHOLD_PERCENT = 80
 RADIUS = 1 - THRESHOLD_PERCENT / 100
@@ -60,24 +60,24 @@ def similar_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     folder = new_run_dir(spark, "similarity-join")
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    def step(rows: DataFrame, name: str) -> DataFrame:
+        return stored(rows, f"{folder}/{name}")
 
-    keyed = documents.select("doc_id", "text", text_key().alias("text_key"))
-    rows = stored(keyed.mapInArrow(
+    keyed = in_small_batches(documents).select("doc_id", "text", text_key().alias("text_key"))
+    rows = step(keyed.mapInArrow(
         _first_shingles, "doc_id bigint, text_key binary, set_key binary, size bigint, first array<bigint>"), "rows")
-    nodes = stored(rows.where("size > 0").groupBy("set_key").agg(
+    nodes = step(rows.where("size > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("first").alias("first"),
-        F.min("text_key").alias("text_key")).withColumn("node", F.monotonically_increasing_id()), "nodes")
+        F.min(F.struct("text_key", "doc_id")).alias("one")).withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    able = _with_company(stored, nodes)
-    wanted = stored(nodes.join(able, "node", "left_semi").select("node", "text_key"), "able")
-    # Copies of a text bring the same set more than once.
-    sets = stored(keyed.select("text", "text_key").join(wanted, "text_key").mapInArrow(_as_sets, _SETS).dropDuplicates(["node"]), "sets")
-    regions = connected_components(spark, stored(_rare_company(stored, sets), "company"))
-    placed = stored(sets.join(regions.select("node", F.col("component").alias("region")), "node"), "regions")
-    links = _joined(spark, stored, placed)
+    able = _with_company(step, nodes)
+    wanted = step(nodes.join(able, "node", "left_semi").select("node", "one"), "able")
+    # Of several copies of a text only one is read; a repeated row still brings its set twice.
+    same = (F.col("text_key") == F.col("one.text_key")) & F.col("doc_id").eqNullSafe(F.col("one.doc_id"))
+    sets = step(keyed.join(wanted, same).select("node", "text").mapInArrow(_as_sets, _SETS).dropDuplicates(["node"]), "sets")
+    regions = connected_components(spark, step(_rare_company(step, sets), "company"))
+    placed = step(sets.join(regions.select("node", F.col("component").alias("region")), "node"), "regions")
+    links = _joined(spark, step, placed)
 
     groups = nodes.select("set_key", "node", "first_id").join(connected_components(spark, links), "node", "left")
     groups = groups.withColumn("component", F.coalesce("component", "node"))
@@ -107,11 +107,11 @@ def _first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             ["doc_id", "text_key", "set_key", "size", "first"])
 
 
-def _with_company(stored: Callable, nodes: DataFrame) -> DataFrame:
+def _with_company(step: Callable, nodes: DataFrame) -> DataFrame:
     """The nodes that share as many of their first shingles with others as each link asks for."""
     first = nodes.select("node", "size", F.explode("first").alias("shingle"))
     # Stored before the join, so that a shingle of very many sets can be dealt to several tasks.
-    often = stored(first.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle"), "first-often")
+    often = step(first.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle"), "first-often")
     # The smallest set that this one can link with asks for the fewest.
     needed = F.floor(MORE_PERCENT * least_common(F.col("size")) / 100) + 1
     return first.join(often, "shingle").groupBy("node", "size").agg(F.count("*").alias("n")).where(F.col("n") >= needed).select("node")
@@ -123,29 +123,29 @@ def _as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["node"], pa.array(own, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _rare_company(stored: Callable, sets: DataFrame) -> DataFrame:
+def _rare_company(step: Callable, sets: DataFrame) -> DataFrame:
     """(a, b): links each set with one that shares a rare shingle, for every set that does.
 
     All sets order their shingles from rare to common.  Two sets that link
     share one among the first ``size - least_common + 1`` of each.
     """
     every = sets.select("node", F.size("shingles").cast("bigint").alias("size"), F.explode("shingles").alias("shingle"))
-    often = stored(every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "often")
+    often = step(every.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "often")
     shared = every.join(often, "shingle").groupBy("node", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
     # Shingles of one set only come first in the order.
     places = F.greatest(F.size("shared") - least_common(F.col("size")) + 1, F.lit(0)).cast("int")
-    rare = stored(shared.select("node", F.explode(F.slice("shared", F.lit(1), places)).alias("one")).select("node", "one.shingle"), "rare")
-    tops = stored(rare.groupBy("shingle").agg(F.min("node").alias("top"), F.count("*").alias("n")).where("n > 1"), "tops")
+    rare = step(shared.select("node", F.explode(F.slice("shared", F.lit(1), places)).alias("one")).select("node", "one.shingle"), "rare")
+    tops = step(rare.groupBy("shingle").agg(F.min("node").alias("top"), F.count("*").alias("n")).where("n > 1"), "tops")
     return rare.join(tops, "shingle").where("node <> top").select(F.col("node").alias("a"), F.col("top").alias("b")).distinct()
 
 
-def _joined(spark: SparkSession, stored: Callable, placed: DataFrame) -> DataFrame:
+def _joined(spark: SparkSession, step: Callable, placed: DataFrame) -> DataFrame:
     """(a, b): links that connect all sets of (node, shingles, region) that hang together by links."""
     weight = F.sum(F.size("shingles")).alias("weight")
-    large = stored(placed.groupBy("region").agg(weight).where(F.col("weight") > TOGETHER), "large")
+    large = step(placed.groupBy("region").agg(weight).where(F.col("weight") > TOGETHER), "large")
     whole = placed.join(large, "region", "left_anti").select(
         "node", "shingles", F.col("node").alias("known"), F.array("region").alias("place"))
-    links = stored(_in_places(whole, _links, "a bigint, b bigint"), "links")
+    links = step(_in_places(whole, _links, "a bigint, b bigint"), "links")
     if large.isEmpty():
         return links
 
@@ -156,12 +156,12 @@ def _joined(spark: SparkSession, stored: Callable, placed: DataFrame) -> DataFra
     pivots = pivots.join(placed.select("node", "shingles"), "node").join(crowds.select("region", "block").distinct(), "region")
     to_measure = crowds.select("node", "shingles", F.lit(0).cast("bigint").alias("known"), F.array("region", "block").alias("place")).union(
         pivots.select("node", "shingles", F.lit(1).cast("bigint"), F.array("region", "block")))
-    cells = stored(_in_places(to_measure, _cells, "region bigint, node bigint, cell bigint, home boolean, linked boolean"), "cells")
+    cells = step(_in_places(to_measure, _cells, "region bigint, node bigint, cell bigint, home boolean, linked boolean"), "cells")
     to_pivots = cells.where("linked").select(F.col("node").alias("a"), F.col("cell").alias("b"))
 
     groups = cells.where("home").select("region", "node").join(connected_components(spark, to_pivots), "node", "left").select(
         "region", "node", F.coalesce("component", "node").alias("known"))
-    groups = stored(groups, "groups")
+    groups = step(groups, "groups")
     main = groups.groupBy("region", "known").agg(F.count("*").alias("n")).groupBy("region").agg(F.max_by("known", F.struct("n", "known")).alias("main"))
     visitors = cells.where("not home").join(groups.join(main, "region").where("known <> main").select("node"), "node", "left_semi")
     # Whoever is in the main group stays at home; cells that nobody visits only hold links known already
@@ -175,7 +175,7 @@ def _joined(spark: SparkSession, stored: Callable, placed: DataFrame) -> DataFra
     place = F.array("region", "cell", "host", "guest").alias("place")
     met = hosts.join(meetings, ["region", "cell", "host"]).select("node", "shingles", "known", place).union(
         guests.join(meetings, ["region", "cell", "guest"]).select("node", "shingles", "known", place))
-    across = stored(_in_places(met, _links, "a bigint, b bigint"), "links-across")
+    across = step(_in_places(met, _links, "a bigint, b bigint"), "links-across")
     return links.union(to_pivots).union(across)
 
 
