@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwise.llm.slices import in_small_batches
 from cartwise.llm.token_ids import ID, shared_token_ids
 
 END_ID = 1
@@ -30,9 +31,9 @@ TEXTS_TOGETHER = 500
 FIRST_RULE = 49_408
 MAX_RULES = 2**16 - FIRST_RULE
 # Pairs replaced in one reading, and how often a pair must occur to be worth a rule.
-RULES_PER_READING = 4_000
+RULES_PER_READING = 2_000
 MIN_TIMES = 16
-MIN_GAIN = 0.02
+MIN_GAIN = 0.01
 # The most ids that one symbol stands for.
 MAX_LENGTH = 1024
 
@@ -127,7 +128,7 @@ def write_store(documents: DataFrame, tokenizer: str, path: str) -> None:
     doc_ids come first; documents with the same doc_id follow each other in
     the order of their texts.
     """
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = in_small_batches(documents).select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(_shards(tokenizer), _SHARD)
     # Partitions are in doc_id order, and so are the shards within each.
     shards.withColumn("part", F.shiftleft(F.spark_partition_id().cast("bigint"), 33) + F.col("part")).write.parquet(path)

@@ -47,9 +47,17 @@ class ByteLevelIds:
         byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
         ranks = {bytes(byte[c] for c in piece): i for piece, i in vocabulary.items() if all(c in byte for c in piece)}
         ranks = {piece: i for piece, i in ranks.items() if piece != b"<|endoftext|>"}
-        self.pieces = {i: piece for piece, i in ranks.items()}
+        self._ranks = ranks
         self._encoding = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self._spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    @functools.cached_property
+    def pieces(self) -> dict[int, bytes]:
+        """The bytes that each id stands for."""
+        return {i: piece for piece, i in self._ranks.items()}
+
+    @functools.cached_property
+    def _spaces(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=self._ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of a little-endian uint32 array."""
@@ -146,20 +154,19 @@ class WordLevelIds:
         cache.update((w, older[w]) for w in missing if w in older)
         stems = {w: w.rstrip(string.punctuation) for w in missing if w not in cache}
         cache.update((s, older[s]) for s in stems.values() if s in older)
-        plain = list({s for s in stems.values() if s not in cache and s.isalpha()})
+        plain = list({s for s in stems.values() if s not in cache and _is_word(s)})
         for k in range(0, len(plain), _JOINED):
             self._learn_joined(plain[k:k + _JOINED])
+        others = [word for word, stem in stems.items() if word not in cache and not _is_word(stem)]
+        found = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        cache.update((word, np.array(one.ids, ID).tobytes()) for word, one in zip(others, found))
         for word, stem in stems.items():
-            if word in cache:
-                continue
-            if stem.isalpha():
+            if word not in cache:
                 # Punctuation after letters is a word of its own.
                 tail = word[len(stem):]
                 if tail not in self._tails:
                     self._tails[tail] = self._whole(tail)
                 cache[word] = cache[stem] + self._tails[tail]
-            else:
-                cache[word] = self._whole(word)
 
     def _learn_joined(self, words: list[str]) -> None:
         """Encode words of letters in one call and cut the ids at the word ends."""
@@ -172,6 +179,11 @@ class WordLevelIds:
         self._cache.update((w, data[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
 
 
+def _is_word(text: str) -> bool:
+    """Whether a text is letters only, also in lower case: a few capitals turn into a letter and a mark."""
+    return text.isalpha() and text.lower().isalpha()
+
+
 @functools.cache
 def shared_token_ids(path: str, spaced: bool) -> ByteLevelIds | WordLevelIds:
     """One encoder per Python worker and file, kept from task to task.

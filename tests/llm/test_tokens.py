@@ -18,7 +18,7 @@ WORD_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD_TEXTS = [
     "", " ", "a", " a  b ", "x\n\ny z.", "x \n y", "x\n  y", "tab\tb c", "don't stop 's", "é ́a",
     "a <|endoftext|> b <|startoftext|>x", "İstanbul İ a\xa0b c d", "a\x1cb c", "a \x1f b", "Straße, 12% ok... (yes)",
-    "日本語 テスト。 ok", "a\x00b c", "ß''ll i'll 've", "1a a1 12 3", "ǅ ﬁ ² x²", "emoji 😀 👩‍👩‍👧 ok", "line.\nNext line.\r\nnew",
+    "日本語 テスト。 ok", "a\x00b c", "ß''ll i'll 've", "1a a1 12 3", "ǅ ﬁ ² x²", "BELLİ. İ! İSTANBUL, ŉ? ẞ.", "emoji 😀 👩‍👩‍👧 ok", "line.\nNext line.\r\nnew",
     " " * 20_000, f"a{' ' * 12_000}b", f"a\n{' ' * 10_000}\nb", f"{chr(10) * 11_000} x",
 ]
 
