@@ -107,9 +107,11 @@ def balanced_copies(spark: SparkSession, units: DataFrame) -> DataFrame:
     pending = units.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of_source"))).select(
         "id", "source", "size", "source_size", "target", F.floor(times).alias("whole"),
         (times - F.floor(times)).alias("chance"), F.xxhash64(F.lit(SEED), "id", "size").alias("place"))
-    n, settled, level = units.count(), [], 0
+    n, before, settled, level = units.count(), float("inf"), [], 0
     while True:
-        blocks = max(1, round(n / BLOCK))
+        # Of many small sources a block holds too few documents each to move their chances.
+        # A source then has two open documents per earlier block at most and is settled whole.
+        blocks = max(1, round(n / BLOCK)) if 2 * n <= before else 1
         block = F.expr(f"pmod(xxhash64(place, {level}), {blocks})").alias("block")
         pending.groupBy("source", block).applyInPandas(_settle(blocks == 1), pending.schema).write.parquet(f"{folder}/{level}")
         moved = spark.read.parquet(f"{folder}/{level}")
@@ -118,7 +120,7 @@ def balanced_copies(spark: SparkSession, units: DataFrame) -> DataFrame:
             break
         # Each block leaves two open chances at most.
         pending, level = moved.where("chance not in (0, 1)"), level + 1
-        n = pending.count()
+        n, before = pending.count(), n
     out = settled[0]
     for more in settled[1:]:
         out = out.union(more)

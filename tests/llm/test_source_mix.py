@@ -54,3 +54,10 @@ def test_documents_come_as_often_as_taken(spark):
     assert mixed.columns[-3:] == ["id", "copies", "row"]
     assert mixed.groupBy("doc_id", F.md5("text")).count().agg(F.max("count")).first()[0] <= 4
     assert mixed_documents(spark, documents(spark, [])).count() == 0
+
+
+def test_many_small_sources_are_settled(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "BLOCK", 50)
+    units = spark.createDataFrame([(k, f"site{k // 2}", 100 + k % 7) for k in range(400)], "id bigint, source string, size bigint")
+    found = balanced_copies(spark, units).collect()
+    assert sorted(r["id"] for r in found) == list(range(400)) and {r["copies"] for r in found} <= {0, 1, 2}
