@@ -8,11 +8,11 @@ few phrases, so the language with the fewest phrases per letter wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ UNKNOWN = "und"
 STRETCH = 1024
 STRETCHES_TOGETHER = 8192
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 
 # Symbols: 0 for all that is no letter, 1-26 for a-z, then the bytes of non-ASCII characters.
 _SYMBOLS = np.zeros(256, np.uint8)

@@ -36,3 +36,8 @@ def test_empty_tables(spark):
     assert with_language(spark, documents(spark, []), documents(spark, rows)).count() == 0
     assert [r["lang_pred"] for r in with_language(spark, documents(spark, rows), documents(spark, [])).collect()] == [UNKNOWN]
     assert [r["lang_pred"] for r in with_language(spark, documents(spark, rows), documents(spark, rows)).collect()] == ["aa"]
+
+
+def test_texts_without_letters_have_no_language():
+    languages, _ = LanguageModel({"aa": "some text"}).predict(["½ ² 3", "Ⅷ ①", "12 _ %", "é"])
+    assert languages == [UNKNOWN] * 3 + ["aa"]
