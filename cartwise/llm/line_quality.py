@@ -1,8 +1,9 @@
 """Cleaning of documents line by line, and rejection of those that lose too much.
 
-Each line is judged by itself: does it read like running text, like a menu, or
-like boilerplate that sites repeat on every page?  Failing lines go.  A
-document is rejected when too large a share of its words went with them, or
+Each line is judged: does it read like running text, like a menu, or like
+boilerplate that sites repeat on every page?  Only for the ends of sentences
+its paragraph counts too, since text may be wrapped anywhere.  Failing lines
+go.  A document is rejected when too large a share of its words went with them, or
 when plain counts over the whole text show that it is too short or repeats
 itself.
 """
@@ -10,9 +11,12 @@ itself.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +33,17 @@ SYMBOLS = "#*$%&|<>"
 ASCII_SPACE = " \t\n\v\f\r"
 
 # Punctuation rule: a line of running text has few symbols, few shouted words
-# and, if it is as long as a sentence, a mark that ends one.
+# and, if it is as long as a sentence, a mark that ends one.  A single symbol or
+# stacked mark is no sign of anything, nor are symbols as in "$5", "10%" or "R&D".
 MAX_SYMBOLS_PER_WORD = 0.1
+SYMBOL_IN_USE = re.compile(r"[$#](?=\d)|(?<=\d)%|(?<=\w)&(?=\w)|(?<=\s)[&<>](?=\s)")
 MAX_UPPER_SHARE = 0.7
 SENTENCE_WORDS = 12
-SENTENCE_END = re.compile(r"""[.!?…:;]["'”’»)\]]*(\s|$)|[。！？]""")
+# Full stops and the like count before a space; the marks of other scripts do
+# anywhere.  Thai and Lao do not mark the ends of sentences, so any letter will do.
+SENTENCE_END = regex.compile(r"""[.!?…:;]["'”’»)\]]*(?:\s|$)|[\p{STerm}--[.!?]]|[\p{Thai}\p{Lao}]""", regex.V1)
+# In a paragraph with a mark for this many words, a line needs none of its own.
+WORDS_PER_SENTENCE = 100
 STACKED_MARKS = re.compile(r"[!?]{2,}")
 
 # Navigation rule: menus and breadcrumbs string short entries together.
@@ -43,12 +53,13 @@ MENU_LINE = re.compile(
     r"^\W*(home|menu|search|log ?in|sign ?(in|up)|register|next|previous|back to top|read more|share|print|contact|about us)\W*$",
     re.IGNORECASE)
 
-# Boilerplate rule: notices that say nothing about the page they stand on.
+# Boilerplate rule: notices that say nothing about the page they stand on.  Prose
+# may mention them, so they must make up a good part of their line.
 BOILERPLATE = re.compile(
-    r"all rights reserved|terms of (use|service)|privacy policy|cookie policy|uses cookies|accept cookies"
-    r"|enable javascript|lorem ipsum|subscribe to our newsletter",
+    r"all rights reserved|terms (of|and) (use|service|conditions)|privacy policy|cookie policy|uses? cookies|accept (all )?cookies"
+    r"|enable javascript|lorem ipsum|subscribe to our newsletter|(©|\(c\)|copyright) *(\d{4}|©)",
     re.IGNORECASE)
-MAX_BOILERPLATE_WORDS = 40
+MAX_WORDS_PER_NOTICE = 12
 
 _QUALITY = {
     "n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
@@ -59,20 +70,40 @@ _QUALITY_TYPE = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lin
                  "n_lost_words bigint, base_failed boolean, kept boolean, clean_text string")
 
 
-def line_passes(line: str, n_words: int) -> bool:
-    """Whether a line of ``n_words`` words stays: it breaks none of the three rules."""
+def line_passes(line: str, n_words: int, in_prose: bool = False) -> bool:
+    """Whether a line of ``n_words`` words stays: it breaks none of the three rules.
+
+    ``in_prose`` tells that the paragraph around it has ends of sentences.
+    """
+    few = max(1, MAX_SYMBOLS_PER_WORD * n_words)
     symbols = sum(map(line.count, SYMBOLS))
+    if symbols > few:
+        symbols -= len(SYMBOL_IN_USE.findall(line))
     upper = sum(map(str.isupper, line))
     letters = upper + sum(map(str.islower, line))
     punctuated = (
-        symbols <= MAX_SYMBOLS_PER_WORD * n_words
+        symbols <= few
         and (n_words < 3 or upper <= MAX_UPPER_SHARE * letters)
-        and len(STACKED_MARKS.findall(line)) <= MAX_SYMBOLS_PER_WORD * n_words
-        and (n_words < SENTENCE_WORDS or SENTENCE_END.search(line) is not None)
+        and len(STACKED_MARKS.findall(line)) <= few
+        and (n_words < SENTENCE_WORDS or in_prose or SENTENCE_END.search(line) is not None)
     )
     navigation = len(SEPARATOR.findall(line)) >= MIN_SEPARATORS or MENU_LINE.match(line)
-    boilerplate = n_words <= MAX_BOILERPLATE_WORDS and BOILERPLATE.search(line)
-    return punctuated and not navigation and not boilerplate
+    notices = sum(1 for _ in BOILERPLATE.finditer(line))
+    return punctuated and not navigation and (not notices or n_words > MAX_WORDS_PER_NOTICE * notices)
+
+
+def judged_lines(text: str) -> Iterator[tuple[str, int, bool]]:
+    """Each line of a text, its number of words, and whether it stays; blank lines part paragraphs and stay."""
+    # Bytes split at ASCII white space only, which is how words are defined.
+    lines = [(line, len(line.encode().split())) for line in text.split("\n")]
+    for blank, group in groupby(lines, key=lambda line: not line[1]):
+        paragraph = list(group)
+        in_prose = False
+        if len(paragraph) > 1 and any(n >= SENTENCE_WORDS for _, n in paragraph):
+            ends = sum(1 for line, _ in paragraph for _ in SENTENCE_END.finditer(line))
+            in_prose = ends * WORDS_PER_SENTENCE >= sum(n for _, n in paragraph)
+        for line, n in paragraph:
+            yield line, n, blank or line_passes(line, n, in_prose)
 
 
 def repeated_words(data: bytes) -> tuple[int, int]:
@@ -94,13 +125,11 @@ def judge(text: str | None) -> tuple:
     n_words, n_repeat_words = repeated_words(text.encode())
     seen: set[str] = set()
     kept_lines, n_dup_lines, n_lost = [], 0, 0
-    for line in text.split("\n"):
-        # Bytes split at ASCII white space only, which is how words are defined.
-        own = len(line.encode().split())
+    for line, own, stays in judged_lines(text):
         if own:
             n_dup_lines += line in seen
             seen.add(line)
-        if not own or line_passes(line, own):
+        if stays:
             kept_lines.append(line)
         else:
             n_lost += own
