@@ -4,8 +4,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cartwise.llm.chat_format import formatted_conversations
 from cartwise.llm.grammar_store import END_ID as STORE_END
 from cartwise.llm.grammar_store import FIRST_RULE, Decoder, compressed, read_store, write_store
 from cartwise.llm.packing import END_ID, ROW_SEGMENTS, ROW_TOKENS, Packer, packed_rows
@@ -76,6 +78,28 @@ def test_rows_respect_all_three_limits():
     assert placed == sum(10 + 7 * k % 90 for k in range(200))
 
 
+def test_chats_are_packed_with_their_loss_mask(spark):
+    # Chat turns made up for the test: short questions, answers up to several rows long.
+    turns = [(c, t, "assistant" if t % 2 else "user", words(c + t, 300 if (c, t) == (3, 1) else 5 + 9 * c * t % 70)) for c in range(40) for t in range(4)]
+    records = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").select(
+        "conv_id", "turn", F.to_variant_object(F.struct("role", "text")).alias("record"))
+    chats = formatted_conversations(records).select(F.col("conv_id").alias("doc_id"), F.col("chat").alias("text"), "loss")
+    odd = spark.createDataFrame([(-1, None, None), (-2, "", [(0, 4)]), (-3, "no mask", None), (-4, "past the end", [(5, 99)])], chats.schema)
+    pieces = packed_rows(chats.union(odd).coalesce(1), BYTE_LEVEL, (256, 5, 90), "loss").collect()
+    rows, learned, n_ids = {}, {}, {}
+    names = ByteLevelIds(BYTE_LEVEL).pieces
+    for p in sorted(pieces, key=lambda p: (p["doc_id"], p["start"])):
+        ids, loss = np.frombuffer(p["ids"], "<u4"), np.frombuffer(p["loss"], np.uint8)
+        rows.setdefault(p["sequence_id"], []).append((len(ids), 1, int(loss.sum())))
+        learned[p["doc_id"]] = learned.get(p["doc_id"], b"") + b"".join(names[i] for i in ids[loss == 1] if i != END_ID)
+        n_ids[p["doc_id"], p["doc_tokens"]] = n_ids.get((p["doc_id"], p["doc_tokens"]), 0) + len(ids)
+    assert all(total == n for (_, total), n in n_ids.items()) and len(n_ids) == 44
+    assert (np.array([np.sum(r, axis=0) for r in rows.values()]) <= (256, 5, 90)).all()
+    for c in range(40):
+        assert learned[c].decode() == "".join(text for conv, t, _, text in turns if conv == c and t % 2)
+    assert [learned[k] for k in (-1, -2, -3, -4)] == [b"", b"", b"", b"the end"]
+
+
 def test_grammar_gives_back_every_id():
     draw = np.random.default_rng(0)
     repeated = draw.zipf(1.4, 40_000) % 3000
