@@ -22,7 +22,7 @@ from cartwise.sources.tables import read_table
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their failing lines."""
-    return _with_text(docs, judged_documents(docs).where("quality.kept"), F.col("quality.clean_text"))
+    return _with_text(docs, judged_documents(_folded(docs)).where("quality.kept"), F.col("quality.clean_text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages that occur more than once."""
-    return _with_text(docs, without_repeats(spark, docs), readable("kept"))
+    return _with_text(docs, without_repeats(spark, _folded(docs)), readable("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +64,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _folded(docs: DataFrame) -> DataFrame:
+    """``docs`` with all but ``doc_id`` and ``text`` in one column ``others``, out of reach of the columns that operators add."""
+    return docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
 def _with_text(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
-    """The columns of ``docs`` from ``changed``, with a new text and its length."""
-    new = {"text": text, "n_chars": F.length(text).cast("bigint")}
-    return changed.select(*(new.get(c, F.col(c)).alias(c) for c in docs.columns))
+    """The columns of ``docs`` from ``changed``, its folded form, with a new text and its length."""
+    new = {"doc_id": F.col("doc_id"), "text": text, "n_chars": F.length(text).cast("bigint")}
+    return changed.select(*(new.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns))

@@ -28,3 +28,13 @@ def test_stages_take_effect(spark, tmp_dir):
 def test_an_empty_table(spark, tmp_dir):
     documents(spark, []).write.parquet(f"{tmp_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, tmp_dir).count() == 0
+
+
+def test_columns_named_like_those_of_an_operator_keep_their_values(spark, tmp_dir):
+    clashes = ("quality", "kept", "n_bytes", "n_removed", "n_spans", "others", "row", "id", "component", "size", "copies")
+    docs = documents(spark, [(k, words(k, 90), "en", "web", 0) for k in range(12)], clashes)
+    for k, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, tmp_dir).write.parquet(f"{tmp_dir}/{k}")
+        docs = spark.read.parquet(f"{tmp_dir}/{k}")
+        assert docs.columns == [*COLUMNS, *clashes], name
+        assert docs.select(*clashes).distinct().collect() == [("own",) * len(clashes)], name
