@@ -232,25 +232,25 @@ def first_in_cart_share(spark: SparkSession, root: str) -> DataFrame:
 def user_product_history(spark: SparkSession, root: str) -> DataFrame:
     """Per customer and product: lines, orders, first and last order number."""
     inp = Inputs(spark, root)
-    return behaviour.user_product_history(inp.lines, inp.orders)
+    return behaviour.user_product_history(inp.lines, inp.orders_with("user_id", "order_number"))
 
 
 def repeat_buyer_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per product: buyers and buyers in two or more orders."""
     inp = Inputs(spark, root)
-    return behaviour.repeat_buyer_rate(inp.lines, inp.orders)
+    return behaviour.repeat_buyer_rate(inp.lines, inp.orders_with("user_id"))
 
 
 def product_reorder_interval(spark: SparkSession, root: str) -> DataFrame:
     """Per product: mean gap in days before orders that bought it again."""
     inp = Inputs(spark, root)
-    return behaviour.product_reorder_interval(inp.lines, inp.orders)
+    return behaviour.product_reorder_interval(inp.lines, inp.orders_with("days_since_prior_order"))
 
 
 def user_order_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: orders, gap, basket size and reorder share."""
     inp = Inputs(spark, root)
-    return behaviour.user_order_profile(inp.lines, inp.orders)
+    return behaviour.user_order_profile(inp.lines, inp.orders_with("user_id", "order_number", "days_since_prior_order"))
 
 
 def users_by_order_count(spark: SparkSession, root: str) -> DataFrame:
@@ -293,13 +293,13 @@ def basket_size_by_eval_set(spark: SparkSession, root: str) -> DataFrame:
 def reorder_gap_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Mean days since the prior order of reordered lines, per department."""
     inp = Inputs(spark, root)
-    return behaviour.reorder_gap_by_department(inp.lines, inp.orders, inp.products)
+    return behaviour.reorder_gap_by_department(inp.lines, inp.orders_with("days_since_prior_order"), inp.products)
 
 
 def user_segments(spark: SparkSession, root: str) -> DataFrame:
     """Customers grouped by the mix of departments they buy from."""
     inp = Inputs(spark, root)
-    return behaviour.user_segments(inp.lines, inp.orders, inp.products)
+    return behaviour.user_segments(inp.lines, inp.orders_with("user_id"), inp.products)
 
 
 def reorder_prediction(spark: SparkSession, root: str) -> DataFrame:
@@ -330,7 +330,7 @@ def orders_without_lines(spark: SparkSession, root: str) -> DataFrame:
 def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
     """Valid lines of unknown or rejected orders or products."""
     inp = Inputs(spark, root)
-    return integrity.orphan_lines(inp.lines, inp.orders, inp.products)
+    return integrity.orphan_lines(inp.lines, inp.orders_with("order_dow"), inp.products)
 
 
 def catalog_integrity(spark: SparkSession, root: str) -> DataFrame:
@@ -413,7 +413,7 @@ def approx_basket_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_days_between_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate gap percentiles per day code."""
-    return approximate.approx_days_between_percentiles(Inputs(spark, root).orders)
+    return approximate.approx_days_between_percentiles(Inputs(spark, root).orders_with("order_dow", "days_since_prior_order"))
 
 
 def approx_distinct_buyers_per_product(spark: SparkSession, root: str) -> DataFrame:
