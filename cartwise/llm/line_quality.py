@@ -39,9 +39,10 @@ MAX_SYMBOLS_PER_WORD = 0.1
 SYMBOL_IN_USE = re.compile(r"[$#](?=\d)|(?<=\d)%|(?<=\w)&(?=\w)|(?<=\s)[&<>](?=\s)")
 MAX_UPPER_SHARE = 0.7
 SENTENCE_WORDS = 12
-# Full stops and the like count before a space; the marks of other scripts do
-# anywhere.  Thai and Lao do not mark the ends of sentences, so any letter will do.
-SENTENCE_END = regex.compile(r"""[.!?…:;]["'”’»)\]]*(?:\s|$)|[\p{STerm}--[.!?]]|[\p{Thai}\p{Lao}]""", regex.V1)
+SENTENCE_END = re.compile(r"""[.!?…:;]["'”’»)\]]*(\s|$)|[。！？]""")
+# The marks of other scripts.  Thai and Lao do not mark the ends of sentences, so
+# any of their letters will do.
+OTHER_END = regex.compile(r"[\p{STerm}--[.!?]]|[\p{Thai}\p{Lao}]", regex.V1)
 # In a paragraph with a mark for this many words, a line needs none of its own.
 WORDS_PER_SENTENCE = 100
 STACKED_MARKS = re.compile(r"[!?]{2,}")
@@ -60,6 +61,7 @@ BOILERPLATE = re.compile(
     r"|enable javascript|lorem ipsum|subscribe to our newsletter|(©|\(c\)|copyright) *(\d{4}|©)",
     re.IGNORECASE)
 MAX_WORDS_PER_NOTICE = 12
+MAX_BOILERPLATE_WORDS = 40
 
 _QUALITY = {
     "n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(),
@@ -85,25 +87,31 @@ def line_passes(line: str, n_words: int, in_prose: bool = False) -> bool:
         symbols <= few
         and (n_words < 3 or upper <= MAX_UPPER_SHARE * letters)
         and len(STACKED_MARKS.findall(line)) <= few
-        and (n_words < SENTENCE_WORDS or in_prose or SENTENCE_END.search(line) is not None)
+        and (n_words < SENTENCE_WORDS or in_prose or SENTENCE_END.search(line) is not None or OTHER_END.search(line) is not None)
     )
     navigation = len(SEPARATOR.findall(line)) >= MIN_SEPARATORS or MENU_LINE.match(line)
-    notices = sum(1 for _ in BOILERPLATE.finditer(line))
+    notices = len(BOILERPLATE.findall(line)) if n_words <= MAX_BOILERPLATE_WORDS else 0
     return punctuated and not navigation and (not notices or n_words > MAX_WORDS_PER_NOTICE * notices)
 
 
 def judged_lines(text: str) -> Iterator[tuple[str, int, bool]]:
     """Each line of a text, its number of words, and whether it stays; blank lines part paragraphs and stay."""
     # Bytes split at ASCII white space only, which is how words are defined.
-    lines = [(line, len(line.encode().split())) for line in text.split("\n")]
+    lines = ((line, len(line.encode().split())) for line in text.split("\n"))
     for blank, group in groupby(lines, key=lambda line: not line[1]):
-        paragraph = list(group)
-        in_prose = False
-        if len(paragraph) > 1 and any(n >= SENTENCE_WORDS for _, n in paragraph):
-            ends = sum(1 for line, _ in paragraph for _ in SENTENCE_END.finditer(line))
-            in_prose = ends * WORDS_PER_SENTENCE >= sum(n for _, n in paragraph)
+        paragraph, in_prose = list(group), None
         for line, n in paragraph:
-            yield line, n, blank or line_passes(line, n, in_prose)
+            stays = blank or line_passes(line, n)
+            if not stays and n >= SENTENCE_WORDS and len(paragraph) > 1:
+                in_prose = has_sentences(paragraph) if in_prose is None else in_prose
+                stays = in_prose and line_passes(line, n, in_prose)
+            yield line, n, stays
+
+
+def has_sentences(paragraph: list[tuple[str, int]]) -> bool:
+    """Whether sentences end often enough in a paragraph, given as lines with their numbers of words."""
+    ends = sum(1 for line, _ in paragraph for marks in (SENTENCE_END, OTHER_END) for _ in marks.finditer(line))
+    return ends * WORDS_PER_SENTENCE >= sum(n for _, n in paragraph)
 
 
 def repeated_words(data: bytes) -> tuple[int, int]:
