@@ -29,11 +29,12 @@ REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
 # Strings of a very long text are taken in stretches of this many starts.
 STRETCH = 1 << 22
-# Surroundings sorted together.
-SORTED_TOGETHER = 20_000
-# Anchors with more different surroundings than one task sorts together have
-# their strings counted one by one instead.
-CROWD = SORTED_TOGETHER
+# Surroundings sorted together; more only where one anchor has more.  Sorting
+# takes about 20 kB of memory for each.
+SORTED_TOGETHER = 5_000
+# Anchors with more different surroundings than this have their strings counted
+# one by one instead.
+CROWD = 20_000
 
 # What names a text: no two rows share both unless they are copies.
 _TEXT = ["doc_id", "text_hash"]

@@ -11,6 +11,9 @@ import numpy as np
 
 from cartwise.llm.word_hashes import powers, prefix_hashes
 
+# Pairs whose bytes are compared at once.
+VERIFIED_TOGETHER = 1_000
+
 
 class HashedStrings:
     """Strings held in one buffer, with prefix hashes over the whole of it."""
@@ -46,6 +49,10 @@ class HashedStrings:
 
     def verified(self, x: np.ndarray, y: np.ndarray, common: np.ndarray) -> bool:
         """Whether the bytes themselves agree over each pair's common prefix."""
+        return all(self._agree(x[k:k + VERIFIED_TOGETHER], y[k:k + VERIFIED_TOGETHER], common[k:k + VERIFIED_TOGETHER])
+                   for k in range(0, len(x), VERIFIED_TOGETHER))
+
+    def _agree(self, x: np.ndarray, y: np.ndarray, common: np.ndarray) -> bool:
         offsets = np.arange(common.sum()) - np.repeat(np.cumsum(common) - common, common)
         a = self._bytes[np.repeat(self.starts[x], common) + offsets]
         return bool((a == self._bytes[np.repeat(self.starts[y], common) + offsets]).all())
