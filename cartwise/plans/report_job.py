@@ -23,11 +23,12 @@ from pyspark.sql import functions as F
 
 from cartwise import schemas
 from cartwise.errors import MissingTablesError
-from cartwise.operators import charts, demand, integrity, reports, validation
+from cartwise.operators import charts, cleaning, demand, integrity, reports, validation
 from cartwise.plans.inputs import Inputs
 from cartwise.session import work_root
 from cartwise.sources import catalog, csv
 from cartwise.sources.lake import Run, latest_path
+from cartwise.sources.landed import part_paths, take_in
 from cartwise.sources.tables import try_read_table
 
 REPORT_NAMES = (
@@ -124,12 +125,10 @@ def _write_small(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("errorifexists").parquet(path)
 
 
-def _counts(spark: SparkSession, paths: dict[str, str], label: str) -> DataFrame:
+def _counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
     parts = [
-        spark.read.parquet(p).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias(label), "row_count"
-        )
-        for name, p in paths.items()
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+        for name, df in tables.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -153,7 +152,7 @@ def run_report_job(
     for name, df in outputs.items():
         _write_small(df, paths[name])
     run.commit()
-    return _counts(spark, paths, "output_name")
+    return _counts({name: spark.read.parquet(path) for name, path in paths.items()}, "output_name")
 
 
 def read_report(spark: SparkSession, results_root: str, name: str) -> DataFrame:
@@ -227,47 +226,54 @@ def export_reports_csv(
 def lake_zone_refresh(spark: SparkSession, raw_root: str, lake_root: str) -> DataFrame:
     """Copy raw inputs to 'raw', clean tables to 'processed', reports to 'results'; publish.
 
-    Every table is Parquet.  Returns (zone, table_name, row_count) as read
-    back from the zones.
+    Only files that landed since the last refresh are copied, and only their
+    order lines are cleaned; earlier copies stay part of the new run.  If a
+    file changed or vanished, its table is copied whole again.  Every table is
+    Parquet.  Returns (zone, table_name, row_count) as read back from the zones.
     """
     _gate(spark, raw_root)
     run = Run(spark, lake_root)
-    inp = Inputs(spark, raw_root)
-    raw_paths = {}
-    for table in schemas.RAW_TABLES:
-        raw_paths[table] = run.path_for("raw", table)
-        try_read_table(spark, raw_root, table).write.mode("errorifexists").parquet(raw_paths[table])
+    raw, lines = {}, []
+    for table, landed in take_in(run, raw_root, schemas.RAW_TABLES).items():
+        if landed.rows is not None:
+            landed.rows.write.mode("errorifexists").parquet(run.path_for("raw", table))
+        schema = try_read_table(spark, raw_root, table).schema
+        raw[table] = spark.read.schema(schema).parquet(*part_paths(run, landed.parts, "raw", table))
+        if table in (schemas.LINES_PRIOR, schemas.LINES_TRAIN):
+            # Lines are cleaned one by one, so those of earlier parts need no second look.
+            if landed.rows is not None:
+                copied = spark.read.schema(schema).parquet(run.path_for("raw", table))
+                cleaning.valid_lines(copied).write.mode("errorifexists").parquet(
+                    run.path_for("processed", "clean_order_lines", table))
+            lines += part_paths(run, landed.parts, "processed", "clean_order_lines", table)
+    # Everything else starts from the raw zone, so all zones show the same state of the inputs.
+    inp = Inputs(spark, raw_root, lambda _spark, _root, table: raw[table])
     clean = {
         "clean_orders": inp.orders,
-        "clean_order_lines": inp.lines,
         "clean_products": inp.products,
         "clean_aisles": inp.aisles,
         "clean_departments": inp.departments,
     }
-    processed_paths = {}
-    for name, df in clean.items():
-        processed_paths[name] = run.path_for("processed", name)
-        df.write.mode("errorifexists").parquet(processed_paths[name])
+    processed = {name: _stage(spark, df, run.path_for("processed", name)) for name, df in clean.items()}
+    processed["clean_order_lines"] = spark.read.schema(inp.lines.schema).parquet(*lines)
     # Reports read the processed zone, so the raw tables are cleaned only once.
-    processed = ReportInputs(
+    src = ReportInputs(
         metrics=_stage(spark, demand.product_metrics(
-            demand.product_demand(spark.read.parquet(processed_paths["clean_order_lines"])),
-            spark.read.parquet(processed_paths["clean_products"]),
+            demand.product_demand(processed["clean_order_lines"]), processed["clean_products"],
         ), run.path_for("_staging", "product_metrics")),
-        orders=spark.read.parquet(processed_paths["clean_orders"]),
-        baskets=_stage(spark, demand.basket_sizes(spark.read.parquet(processed_paths["clean_order_lines"])),
-                       run.path_for("_staging", "basket_sizes")),
-        aisles=spark.read.parquet(processed_paths["clean_aisles"]),
-        departments=spark.read.parquet(processed_paths["clean_departments"]),
+        orders=processed["clean_orders"],
+        baskets=_stage(spark, demand.basket_sizes(processed["clean_order_lines"]), run.path_for("_staging", "basket_sizes")),
+        aisles=processed["clean_aisles"],
+        departments=processed["clean_departments"],
     )
-    result_paths = {}
-    for name, df in report_tables(processed).items():
-        result_paths[name] = run.path_for("results", name)
-        _write_small(df, result_paths[name])
+    results = {}
+    for name, df in report_tables(src).items():
+        _write_small(df, run.path_for("results", name))
+        results[name] = spark.read.parquet(run.path_for("results", name))
     run.commit()
-    zones = [("raw", raw_paths), ("processed", processed_paths), ("results", result_paths)]
-    parts = [_counts(spark, paths, "table_name").select(F.lit(z).alias("zone"), "table_name", "row_count")
-             for z, paths in zones]
+    zones = [("raw", raw), ("processed", processed), ("results", results)]
+    parts = [_counts(tables, "table_name").select(F.lit(z).alias("zone"), "table_name", "row_count")
+             for z, tables in zones]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -11,8 +11,8 @@ from cartwise import schemas
 from cartwise.errors import MissingTablesError
 from cartwise.plans import batch, report_job
 from cartwise.sources import csv
-from cartwise.sources.lake import latest_run
-from tests.mini import EXPECTED, TABLES, write_tables
+from cartwise.sources.lake import Run, latest_run
+from tests.mini import EXPECTED, LINE_SCHEMA, TABLES, at, write_mini_tables, write_tables
 
 
 def test_report_job_writes_fourteen_outputs_and_publishes(spark, mini, tmp_dir):
@@ -53,6 +53,43 @@ def test_lake_zones(spark, mini, tmp_dir):
     assert len(rows) == 6 + 5 + 9
 
 
+def _lake_counts(df):
+    return {(zone, table): n for zone, table, n in df.collect()}
+
+
+def _copied_rows(spark, lake, table):
+    """Rows of a raw table that the latest refresh copied itself; 0 if it copied none."""
+    path = Run(spark, lake, latest_run(spark, lake)).path_for("raw", table)
+    return spark.read.parquet(path).count() if os.path.exists(path) else 0
+
+
+def test_a_refresh_copies_only_files_that_landed_since(spark, tmp_dir):
+    raw, lake = f"{tmp_dir}/raw tables %1", f"{tmp_dir}/lake"
+    write_mini_tables(spark, raw)
+    first = _lake_counts(report_job.lake_zone_refresh(spark, raw, lake))
+    assert _copied_rows(spark, lake, "order_products_prior") == 14
+    assert _lake_counts(report_job.lake_zone_refresh(spark, raw, lake)) == first
+    assert [_copied_rows(spark, lake, t) for t in TABLES] == [0] * 6
+    # One valid and one invalid line land.
+    late = [(5, 105, 1, 0, at(60)), (5, None, 2, 0, at(60))]
+    spark.createDataFrame(late, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{raw}/order_products_prior.parquet")
+    second = _lake_counts(report_job.lake_zone_refresh(spark, raw, lake))
+    assert [_copied_rows(spark, lake, t) for t in TABLES] == [0, 2, 0, 0, 0, 0]
+    assert second[("raw", "order_products_prior")] == 16
+    assert second[("processed", "clean_order_lines")] == 13
+    assert second[("results", "top_products")] == batch.top_products(spark, raw).count() == 7
+
+
+def test_a_compacted_table_is_copied_whole_again(spark, tmp_dir):
+    raw, lake = f"{tmp_dir}/raw", f"{tmp_dir}/lake"
+    write_mini_tables(spark, raw)
+    first = _lake_counts(report_job.lake_zone_refresh(spark, raw, lake))
+    rows, schema = TABLES["order_products_prior"]
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{raw}/order_products_prior.parquet")
+    assert _lake_counts(report_job.lake_zone_refresh(spark, raw, lake)) == first
+    assert [_copied_rows(spark, lake, t) for t in TABLES] == [0, 14, 0, 0, 0, 0]
+
+
 def test_catalog_tables_are_queryable(spark, mini, tmp_dir):
     got = dict(tuple(r) for r in report_job.publish_report_tables(
         spark, mini, "mini_reports", f"{tmp_dir}/warehouse").collect())
