@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import (
-    approximate, baskets, behaviour, charts, cleaning, demand, integrity, prediction, recommendation, reports, validation,
+    adoption, approximate, baskets, behaviour, charts, cleaning, demand, integrity, prediction, recommendation, reports, validation,
 )
+from cartwise.plans.incremental import merge_clean_orders
 from cartwise.plans.inputs import Inputs
 from cartwise.sources.tables import try_read_table
 from cartwise import schemas
@@ -404,6 +405,12 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommendation.product_recommendations(inp.lines, inp.orders_with("user_id", "eval_set"), inp.products)
 
 
+def product_adoption_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of first purchases that at least five percent of all customers follow."""
+    inp = Inputs(spark, root)
+    return adoption.product_adoption_sequences(inp.lines, merge_clean_orders(None, inp.raw_orders))
+
+
 # Approximate and sampled ---------------------------------------------------------------
 
 def approx_basket_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
