@@ -11,12 +11,13 @@ since repeated lines are rare, and would cost a whole extra shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions import rules
 from cartwise.operators.cleaning import CLEAN_TABLES_SQL
 from cartwise.operators.demand import order_line_totals
+from cartwise.session import new_run_dir, stored
 
 
 def reorder_rate_by_order_attribute(lines: DataFrame, orders: DataFrame, attribute: str) -> DataFrame:
@@ -401,26 +402,52 @@ def reorder_flag_audit(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+_CUBE_CELL = ["all_departments", "all_days", "all_hours", "department_id", "order_dow", "order_hour_of_day"]
+
+
+def _day_and_hour_subtotals(all_departments: Column, department: Column, day: Column, hour: Column) -> Column:
+    """The cube cells that a department's figures of one day and hour belong to: their own and three subtotals."""
+    return F.array(*[
+        F.struct(
+            all_departments.alias("all_departments"), F.lit(all_days).alias("all_days"), F.lit(all_hours).alias("all_hours"),
+            department.alias("department_id"), F.when(F.lit(not all_days), day).alias("order_dow"),
+            F.when(F.lit(not all_hours), hour).alias("order_hour_of_day"))
+        for all_days in (False, True) for all_hours in (False, True)
+    ])
+
+
 def dashboard_cube(lines: DataFrame, orders: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
     """Lines, orders and customers by department, day and hour, with every subtotal.
 
-    Lines are reduced to one row per order and department first, so the
-    subtotals multiply those instead of single lines.
+    An order has one day and hour, so its figures per department and in all add
+    up over days and hours.  Customers do not: each one's visits, at most one per
+    department, day and hour, are brought together and counted once per cell.
+    So no subtotal moves more rows than the finest figures do.
     """
-    per_order = (
-        lines.join(products.select("product_id", "department_id"), "product_id", "left")
-        .groupBy("order_id", "department_id").agg(F.count(F.lit(1)).alias("n"))
-        .join(orders.select("order_id", "user_id", "order_dow", "order_hour_of_day"), "order_id")
-    )
-    cube = per_order.cube("department_id", "order_dow", "order_hour_of_day").agg(
-        (F.grouping("department_id") == 1).alias("all_departments"),
-        (F.grouping("order_dow") == 1).alias("all_days"),
-        (F.grouping("order_hour_of_day") == 1).alias("all_hours"),
-        F.sum("n").alias("line_count"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("user_id").alias("customer_count"),
-    )
-    return cube.join(departments.select("department_id", "department"), "department_id", "left").select(
+    per_department = lines.join(products.select("product_id", "department_id"), "product_id", "left").groupBy(
+        "order_id", "department_id").agg(F.count(F.lit(1)).alias("n"))
+    per_order = per_department.groupBy("order_id").agg(
+        F.collect_list(F.struct(F.lit(False).alias("all_departments"), "department_id", "n")).alias("parts"), F.sum("n").alias("n"))
+    whole = F.struct(F.lit(True).alias("all_departments"), F.lit(None).cast("bigint").alias("department_id"), F.col("n"))
+    finest = ["all_departments", "department_id", "order_dow", "order_hour_of_day"]
+    visits = (
+        per_order.join(orders.select("order_id", "user_id", "order_dow", "order_hour_of_day"), "order_id")
+        .select("user_id", "order_dow", "order_hour_of_day", F.explode(F.array_append("parts", whole)).alias("part"))
+        .select("user_id", "order_dow", "order_hour_of_day", "part.*")
+        .groupBy("user_id", *finest).agg(F.sum("n").alias("line_count"), F.count("*").alias("order_count"))
+    )
+    visits = stored(visits, f"{new_run_dir(lines.sparkSession, 'dashboard-cube')}/visits")
+    cell = F.explode(_day_and_hour_subtotals(*map(F.col, finest))).alias("cell")
+    sums = visits.groupBy(*finest).agg(F.sum("line_count").alias("line_count"), F.sum("order_count").alias("order_count"))
+    sums = sums.select(cell, "line_count", "order_count").select("cell.*", "line_count", "order_count")
+    # With a customer's visits in one place, their subtotals are compared there and not moved again.
+    customers = visits.select("user_id", *finest).repartition("user_id").select("user_id", cell).select("user_id", "cell.*")
+    customers = customers.distinct().groupBy(*_CUBE_CELL).agg(F.count("*").alias("customer_count"))
+    cube = sums.unionByName(customers, allowMissingColumns=True)
+    counts = [F.sum(c).alias(c) for c in ("line_count", "order_count", "customer_count")]
+    return cube.groupBy(*_CUBE_CELL).agg(*counts).join(
+        departments.select("department_id", "department"), "department_id", "left"
+    ).select(
         "all_departments", "all_days", "all_hours", "department_id", "department", "order_dow", "order_hour_of_day",
         "line_count", "order_count", "customer_count",
     )

@@ -17,6 +17,8 @@ State kept per job:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from cartwise import schemas
 from cartwise.functions import rules
 from cartwise.operators import cleaning, reports
 from cartwise.operators.cleaning import CLEAN_TABLES_SQL
-from cartwise.session import new_run_dir
+from cartwise.session import new_run_dir, stored
 from cartwise.sources.tables import read_table, table_path
 from cartwise.streaming.io import SnapshotSink, read_table_stream, run_available
 
@@ -161,26 +163,26 @@ def stream_late_line_quarantine(
 ) -> DataFrame:
     """Quarantine valid lines that landed more than an hour from their order's row.
 
-    The line stream is joined to the processed (clean) orders, read as a
-    static table on every micro-batch.  A line whose order has not landed yet
+    Every micro-batch of lines is joined to the ids and landing times of the
+    clean orders, which a run writes once before it starts.  A line whose order has not landed yet
     is stored with the late ones, without an order time; every later run looks
     for its order again, so a line that came first is found once the order
     lands.  Pass ``orders`` to join an already processed orders table (such as
     the output of ``stream_clean_orders``); by default the raw orders under
-    ``root`` are cleaned.  Only the id and landing time of each order take part.
+    ``root`` are cleaned.
     """
     lines = _lines_stream(spark, root, max_files).where(rules.valid_line())
     known = orders if orders is not None else cleaning.clean_orders(read_table(spark, root, schemas.ORDERS))
-    known = known.select("order_id", F.col("loaded_at").alias("order_loaded_at"))
+    known = stored(known.select("order_id", F.col("loaded_at").alias("order_loaded_at")), f"{out}/orders/{uuid.uuid4().hex[:12]}")
     held = lines.join(known, "order_id", "left").where(F.coalesce(_outside_bound(), F.lit(True)))
     writer = (
         held.select(*_LATE_COLUMNS).writeStream.format("parquet")
         .outputMode("append").option("path", f"{out}/quarantine")
     )
     run_available(writer, f"{out}/checkpoint")
-    stored = spark.read.schema(_LATE_SCHEMA).parquet(f"{out}/quarantine")
-    waited = stored.where("order_loaded_at IS NULL").drop("order_loaded_at").join(known, "order_id")
-    late = stored.where("order_loaded_at IS NOT NULL").unionByName(waited.where(_outside_bound()))
+    quarantined = spark.read.schema(_LATE_SCHEMA).parquet(f"{out}/quarantine")
+    waited = quarantined.where("order_loaded_at IS NULL").drop("order_loaded_at").join(known, "order_id")
+    late = quarantined.where("order_loaded_at IS NOT NULL").unionByName(waited.where(_outside_bound()))
     return late.select(
         *_LATE_COLUMNS,
         F.timestamp_diff("SECOND", F.col("order_loaded_at"), F.col("loaded_at")).alias("delay_seconds"),
