@@ -1,4 +1,4 @@
-"""Errors raised for absent inputs and for rows that a job would have to drop."""
+"""Errors raised for absent inputs and for rows that a job would have to drop or count twice."""
 
 
 class MissingTablesError(FileNotFoundError):
@@ -11,3 +11,7 @@ class MissingColumnsError(ValueError):
 
 class LateRowsError(RuntimeError):
     """A stream dropped rows that landed after their watermark had passed."""
+
+
+class VanishedFilesError(RuntimeError):
+    """Files whose rows were merged before are gone, so merged rows can no longer be told from new ones."""

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import (
-    adoption, approximate, baskets, behaviour, charts, cleaning, demand, integrity, prediction, recommendation, reports, validation,
+    adoption, approximate, baskets, behaviour, charts, cleaning, demand, integrity, prediction, recommendation, reports,
+    repurchase, validation,
 )
 from cartwise.plans.incremental import merge_clean_orders
 from cartwise.plans.inputs import Inputs
@@ -411,6 +412,12 @@ def product_adoption_sequences(spark: SparkSession, root: str) -> DataFrame:
     return adoption.product_adoption_sequences(inp.lines, merge_clean_orders(None, inp.raw_orders))
 
 
+def product_repurchase_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How soon the buyers of each product buy it again."""
+    inp = Inputs(spark, root)
+    return repurchase.product_repurchase_curve(inp.lines, merge_clean_orders(None, inp.raw_orders))
+
+
 # Approximate and sampled ---------------------------------------------------------------
 
 def approx_basket_size_percentiles(spark: SparkSession, root: str) -> DataFrame:
