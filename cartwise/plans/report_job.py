@@ -16,20 +16,22 @@ chart datasets in one Spark application:
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise import schemas
 from cartwise.errors import MissingTablesError
 from cartwise.operators import charts, cleaning, demand, integrity, reports, validation
+from cartwise.plans.incremental import merge_clean_orders
 from cartwise.plans.inputs import Inputs
 from cartwise.session import work_root
 from cartwise.sources import catalog, csv
 from cartwise.sources.lake import Run, latest_path
 from cartwise.sources.landed import part_paths, take_in
-from cartwise.sources.tables import try_read_table
+from cartwise.sources.tables import read_table, try_read_table
 
 REPORT_NAMES = (
     "top_products",
@@ -189,11 +191,16 @@ def report_export(
     for name, df in report_tables(src, min_support).items():
         _write_small(df, run.path_for(name))
     run.commit()
+    return _listing(spark, run)
+
+
+def _listing(spark: SparkSession, run: Run) -> DataFrame:
+    """Every row of the nine reports of a run under common columns."""
     out = None
     for name, columns in _LISTED.items():
         id_, label, count, mean = (F.lit(None) if c is None else F.col(c) for c in columns)
         # Each report is one file, so a row's place in the file is its place in the report.
-        listed = read_report(spark, results_root, name).select(
+        listed = spark.read.parquet(run.path_for(name)).select(
             F.lit(name).alias("report"), (F.col("_metadata.row_index") + 1).cast("int").alias("position"),
             id_.cast("bigint").alias("id"), label.cast("string").alias("name"),
             count.cast("bigint").alias("item_count"), mean.cast("double").alias("mean_value"))
@@ -201,6 +208,45 @@ def report_export(
     return out
 
 
+def report_changes(
+    spark: SparkSession, raw_root: str, results_root: str, cutoff: dt.datetime = dt.datetime(2026, 10, 1),
+    min_support: int = reports.MIN_SUPPORT,
+) -> DataFrame:
+    """Which figures of the nine reports are new, gone or different since ``cutoff``.
+
+    Publishes the reports over the orders and lines that landed before
+    ``cutoff`` and then those over all of them.  Of several valid copies of an
+    order the latest landed counts, so a correction shows as a change.  Rows
+    match by report and id; means that differ by rounding only are equal.
+    """
+    _gate(spark, raw_root)
+    sides = []
+    for side, landed in (("old", F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")), ("new", F.lit(True))):
+        def read(spark: SparkSession, root: str, table: str, landed: Column = landed) -> DataFrame:
+            rows = read_table(spark, root, table)
+            return rows.where(landed) if "loaded_at" in rows.columns else rows
+        inp = Inputs(spark, raw_root, read)
+        inp.orders = merge_clean_orders(None, inp.raw_orders)
+        run = Run(spark, results_root)
+        for name, df in report_tables(staged_inputs(spark, inp, run), min_support).items():
+            _write_small(df, run.path_for(name))
+        run.commit()
+        figures = ("position", "item_count", "mean_value")
+        sides.append(_listing(spark, run).select("report", "id", *[F.col(c).alias(f"{side}_{c}") for c in figures]))
+    old, new = (df.alias(side) for df, side in zip(sides, ("old", "new")))
+    both = old.join(new, (F.col("old.report") == F.col("new.report")) & F.col("old.id").eqNullSafe(F.col("new.id")), "full")
+    old_mean, new_mean = F.col("old_mean_value"), F.col("new_mean_value")
+    same_mean = old_mean.eqNullSafe(new_mean) | F.coalesce(
+        F.abs(old_mean - new_mean) < 1e-9 * F.greatest(F.abs(old_mean), F.abs(new_mean)), F.lit(False))
+    same = F.col("old_position").eqNullSafe(F.col("new_position")) & F.col("old_item_count").eqNullSafe(
+        F.col("new_item_count")) & same_mean
+    change = F.when(F.col("old.report").isNull(), "added").when(F.col("new.report").isNull(), "removed").when(~same, "changed")
+    return both.select(
+        F.coalesce("old.report", "new.report").alias("report"), F.coalesce("old.id", "new.id").alias("id"), change.alias("change"),
+        "old_position", "new_position", "old_item_count", "new_item_count", "old_mean_value", "new_mean_value",
+    ).where("change IS NOT NULL")
+
+
 def export_reports_csv(
     spark: SparkSession, raw_root: str, out_root: str, min_support: int = reports.MIN_SUPPORT
 ) -> DataFrame:
@@ -307,6 +353,11 @@ def run_report_job_at(spark: SparkSession, root: str) -> DataFrame:
     return run_report_job(spark, root, f"{work_root(spark)}/report_job")
 
 
+def report_changes_at(spark: SparkSession, root: str) -> DataFrame:
+    """Changes of the reports over ``root`` since the default cutoff."""
+    return report_changes(spark, root, f"{work_root(spark)}/report_changes")
+
+
 def export_reports_csv_at(spark: SparkSession, root: str) -> DataFrame:
     """CSV export of the reports over ``root`` under the work folder."""
     return export_reports_csv(spark, root, f"{work_root(spark)}/report_csv")

@@ -140,6 +140,30 @@ def test_reports_from_the_export_files(spark, tmp_dir):
         assert values == want
 
 
+def _figures(spark, folder):
+    """(report, id) to position, count and mean, straight from the single reports."""
+    out = {}
+    for name, (id_, _, count, mean) in report_job._LISTED.items():
+        for i, row in enumerate(getattr(batch, name)(spark, folder).collect()):
+            out[name, row[id_] if id_ else None] = (i + 1, row[count] if count else None, row[mean] if mean else None)
+    return out
+
+
+def test_changed_figures_of_the_reports(spark, mini, tmp_dir):
+    cutoff, before = at(20), f"{tmp_dir}/before"
+    write_tables(spark, before, {
+        name: ([r for r in rows if "loaded_at" not in schema or r[-1] < cutoff], schema)
+        for name, (rows, schema) in TABLES.items()})
+    old, new = _figures(spark, before), _figures(spark, mini)
+    want = {key: ("added" if key not in old else "removed" if key not in new else "changed",
+                  old.get(key, (None,) * 3), new.get(key, (None,) * 3))
+            for key in old.keys() | new.keys() if old.get(key) != new.get(key)}
+    rows = report_job.report_changes(spark, mini, f"{tmp_dir}/out", cutoff).collect()
+    got = {(r["report"], r["id"]): (r["change"], tuple(r)[3::2], tuple(r)[4::2]) for r in rows}
+    assert got == want and len(rows) == len(want) and {c for c, _, _ in want.values()} >= {"added", "changed"}
+    assert report_job.report_changes(spark, mini, f"{tmp_dir}/none", at(1000)).count() == 0
+
+
 def test_inputs_without_landing_times_are_accepted(spark, tmp_dir):
     raw = f"{tmp_dir}/raw"
     for table, (rows, schema) in TABLES.items():
