@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cartwise import schemas
 from cartwise.errors import MissingTablesError
 from cartwise.operators import charts, cleaning, demand, integrity, reports, validation
-from cartwise.plans.incremental import merge_clean_orders
+from cartwise.plans.incremental import latest_orders
 from cartwise.plans.inputs import Inputs
 from cartwise.session import work_root
 from cartwise.sources import catalog, csv
@@ -226,7 +226,7 @@ def report_changes(
             rows = read_table(spark, root, table)
             return rows.where(landed) if "loaded_at" in rows.columns else rows
         inp = Inputs(spark, raw_root, read)
-        inp.orders = merge_clean_orders(None, inp.raw_orders)
+        inp.orders = latest_orders(inp.raw_orders)
         run = Run(spark, results_root)
         for name, df in report_tables(staged_inputs(spark, inp, run), min_support).items():
             _write_small(df, run.path_for(name))
