@@ -18,7 +18,9 @@ State kept per job:
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +63,11 @@ def _event_time(col: str):
     instants through their microseconds since the epoch, so every value and
     every difference is kept whatever the session time zone.
     """
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
+    return F.timestamp_micros(_micros(col))
+
+
+def _micros(col: str):
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col(col))
 
 
 def _valid_orders(stream: DataFrame) -> DataFrame:
@@ -189,6 +194,28 @@ def stream_late_line_quarantine(
     )
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the lines of an order that landed in the same hour, with the last and all of their times."""
+    for batch in batches:
+        table = pa.Table.from_batches([batch]).group_by(["line_order_id", "hour"], use_threads=False).aggregate(
+            [("landed", "max"), ("landed", "list")])
+        yield from table.select(["line_order_id", "landed_max", "landed_list"]).rename_columns(
+            ["line_order_id", "last", "landed"]).to_batches()
+
+
+def _lines_by_hour(lines: DataFrame) -> DataFrame:
+    """(line_order_id, line_loaded_at, landed): lines gathered by order and hour before the join keeps them.
+
+    Lines of an order mostly lie together in a file, so the join's state holds
+    about one row per order instead of one per line.  Lines that lie apart make
+    several rows, which join alike.
+    """
+    hour = F.col("landed") - F.pmod("landed", F.lit(3_600_000_000))
+    times = lines.select(F.col("order_id").alias("line_order_id"), _micros("loaded_at").alias("landed"))
+    gathered = times.withColumn("hour", hour).mapInArrow(_gathered, "line_order_id bigint, last bigint, landed array<bigint>")
+    return gathered.select("line_order_id", F.timestamp_micros("last").alias("line_loaded_at"), "landed")
+
+
 def stream_basket_by_day_joined(
     spark: SparkSession, root: str, out: str, lateness: str = JOIN_LATENESS, max_files: int | None = None
 ) -> DataFrame:
@@ -199,13 +226,12 @@ def stream_basket_by_day_joined(
     so the join drops rows once no match within the bound can arrive, and a
     table that is read faster never expires the rows of another.  A row that
     lands later than ``lateness`` allows stops the job with an error.  Lines
-    outside the bound go to the quarantine in the same run.  The joined
-    (order, day) pairs are appended to a file sink; the per-day mean is a
+    outside the bound go to the quarantine in the same run.  The numbers of
+    joined lines per order are appended to a file sink; the per-day mean is a
     batch aggregate over it.
     """
     prior, train = (
-        read_table_stream(spark, table_path(root, table), _LINE_SCHEMA, max_files).where(rules.valid_line())
-        .select(F.col("order_id").alias("line_order_id"), _event_time("loaded_at").alias("line_loaded_at"))
+        _lines_by_hour(read_table_stream(spark, table_path(root, table), _LINE_SCHEMA, max_files).where(rules.valid_line()))
         .withWatermark("line_loaded_at", lateness)
         for table in (schemas.LINES_PRIOR, schemas.LINES_TRAIN)
     )
@@ -216,18 +242,22 @@ def stream_basket_by_day_joined(
         .withWatermark("order_loaded_at", lateness)
         .dropDuplicatesWithinWatermark(["order_id"])
     )
+    earliest, latest = F.col("order_loaded_at") - _bound(), F.col("order_loaded_at") + _bound()
+    # The first of the gathered lines landed up to an hour before the last one, whose time the row has.
     joined = lines.join(
         orders,
         (F.col("line_order_id") == F.col("order_id"))
-        & (F.col("line_loaded_at") >= F.col("order_loaded_at") - _bound())
-        & (F.col("line_loaded_at") <= F.col("order_loaded_at") + _bound()),
+        & (F.col("line_loaded_at") >= earliest)
+        & (F.col("line_loaded_at") <= latest + F.expr("INTERVAL 1 HOUR")),
         "inner",
-    ).select("order_id", "order_dow")
+    )
+    within = F.filter("landed", lambda t: F.timestamp_micros(t).between(earliest, latest))
+    joined = joined.select("order_id", "order_dow", F.size(within).alias("lines")).where("lines > 0")
     writer = joined.writeStream.format("parquet").outputMode("append").option("path", f"{out}/joined")
     run_available(writer, f"{out}/checkpoint", may_drop=False)
     stream_late_line_quarantine(spark, root, f"{out}/late", max_files)
-    pairs = spark.read.schema("order_id bigint, order_dow int").parquet(f"{out}/joined")
-    per_order = pairs.groupBy("order_id", "order_dow").agg(F.count(F.lit(1)).alias("size"))
+    counts = spark.read.schema("order_id bigint, order_dow int, lines int").parquet(f"{out}/joined")
+    per_order = counts.groupBy("order_id", "order_dow").agg(F.sum("lines").alias("size"))
     return (
         per_order.groupBy("order_dow")
         .agg(F.avg("size").cast("double").alias("average_products_per_order"))

@@ -82,6 +82,20 @@ def test_bounded_join_over_many_batches_matches_one_batch(spark, mini, tmp_dir):
     assert split == whole == [(0, 2.0), (3, 2.0), (6, 2.0)]
 
 
+def test_lines_of_an_order_enter_the_join_as_one_row_per_hour(spark, tmp_dir):
+    start = dt.datetime(2026, 3, 1, 9, 50)
+    # Lines of order 1 landed from 9:50 to 10:59; its order row at 9:58, so the last one is too late.
+    landed = [start + dt.timedelta(minutes=m) for m in (0, 5, 9, 12, 68, 69)]
+    lines = spark.createDataFrame([(1, 100 + i, i + 1, 0, t) for i, t in enumerate(landed)], LINE_SCHEMA)
+    assert [len(r["landed"]) for r in jobs._lines_by_hour(lines.coalesce(1)).orderBy("line_loaded_at").collect()] == [3, 3]
+    raw = f"{tmp_dir}/raw"
+    lines.coalesce(1).write.parquet(f"{raw}/order_products_prior.parquet")
+    lines.limit(0).write.parquet(f"{raw}/order_products_train.parquet")
+    spark.createDataFrame([(1, 10, "prior", 1, 4, 9, None, start + dt.timedelta(minutes=8))], ORDER_SCHEMA).write.parquet(
+        f"{raw}/shop_orders.parquet")
+    assert [tuple(r) for r in jobs.stream_basket_by_day_joined(spark, raw, f"{tmp_dir}/out").collect()] == [(4, 5.0)]
+
+
 def test_bounded_join_keeps_a_year_of_lines_read_file_by_file(spark, tmp_dir):
     start = dt.datetime(2026, 1, 1, 12)
     orders = [(k, 1, "prior", k, k % 7, 9, None, start + dt.timedelta(days=k)) for k in range(1, 361)]
