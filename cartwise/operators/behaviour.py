@@ -416,13 +416,32 @@ def _day_and_hour_subtotals(all_departments: Column, department: Column, day: Co
     ])
 
 
+def _subtotals_seen(days: str, hours: str) -> Column:
+    """The subtotals over days, hours or both that a customer belongs to, from the bits of their days and hours."""
+    none = F.lit(None).cast("int")
+
+    def cell(all_days: bool, all_hours: bool, day: Column, hour: Column) -> Column:
+        return F.struct(
+            F.lit(all_days).alias("all_days"), F.lit(all_hours).alias("all_hours"),
+            day.alias("order_dow"), hour.alias("order_hour_of_day"))
+
+    def seen(bits: str, values: int) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.lit(values - 1)), lambda value: F.getbit(F.col(bits), value) == 1)
+
+    return F.concat(
+        F.transform(seen(days, 7), lambda day: cell(False, True, day, none)),
+        F.transform(seen(hours, 24), lambda hour: cell(True, False, none, hour)),
+        F.array(cell(True, True, none, none)))
+
+
 def dashboard_cube(lines: DataFrame, orders: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
     """Lines, orders and customers by department, day and hour, with every subtotal.
 
     An order has one day and hour, so its figures per department and in all add
-    up over days and hours.  Customers do not: each one's visits, at most one per
-    department, day and hour, are brought together and counted once per cell.
-    So no subtotal moves more rows than the finest figures do.
+    up over days and hours.  Customers do not.  Each one has at most one row per
+    department, day and hour, which gives the finest counts; for the subtotals,
+    the days and hours on which they bought from a department become bits of one
+    row.  So no task holds a customer's subtotals one by one.
     """
     per_department = lines.join(products.select("product_id", "department_id"), "product_id", "left").groupBy(
         "order_id", "department_id").agg(F.count(F.lit(1)).alias("n"))
@@ -438,11 +457,14 @@ def dashboard_cube(lines: DataFrame, orders: DataFrame, products: DataFrame, dep
     )
     visits = stored(visits, f"{new_run_dir(lines.sparkSession, 'dashboard-cube')}/visits")
     cell = F.explode(_day_and_hour_subtotals(*map(F.col, finest))).alias("cell")
-    sums = visits.groupBy(*finest).agg(F.sum("line_count").alias("line_count"), F.sum("order_count").alias("order_count"))
-    sums = sums.select(cell, "line_count", "order_count").select("cell.*", "line_count", "order_count")
-    # With a customer's visits in one place, their subtotals are compared there and not moved again.
-    customers = visits.select("user_id", *finest).repartition("user_id").select("user_id", cell).select("user_id", "cell.*")
-    customers = customers.distinct().groupBy(*_CUBE_CELL).agg(F.count("*").alias("customer_count"))
+    sums = visits.groupBy(*finest).agg(
+        F.sum("line_count").alias("line_count"), F.sum("order_count").alias("order_count"), F.count("*").alias("customers"))
+    sums = sums.select(cell, "line_count", "order_count", "customers").select(
+        "cell.*", "line_count", "order_count", F.when(F.expr("NOT all_days AND NOT all_hours"), F.col("customers")).alias("customer_count"))
+    customers = visits.select("user_id", *finest).repartition("user_id").groupBy("user_id", "all_departments", "department_id").agg(
+        F.bit_or(F.expr("shiftleft(1, order_dow)")).alias("days"), F.bit_or(F.expr("shiftleft(1, order_hour_of_day)")).alias("hours"))
+    customers = customers.select("all_departments", "department_id", F.explode(_subtotals_seen("days", "hours")).alias("cell")).select(
+        "all_departments", "department_id", "cell.*").groupBy(*_CUBE_CELL).agg(F.count("*").alias("customer_count"))
     cube = sums.unionByName(customers, allowMissingColumns=True)
     counts = [F.sum(c).alias(c) for c in ("line_count", "order_count", "customer_count")]
     return cube.groupBy(*_CUBE_CELL).agg(*counts).join(

@@ -48,6 +48,11 @@ def test_product_join_sits_above_the_aggregate(spark, sf0001):
     assert plan.index("Aggregate [product_id", join_at) > join_at
 
 
+def test_customers_of_the_cube_are_gathered_before_their_subtotals_are_written_out(spark, mini):
+    plan = batch.dashboard_cube(spark, mini)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Generate explode") < plan.index("Aggregate [user_id")
+
+
 def test_day_report_reads_only_what_it_needs(spark, mini):
     schema = _plan(batch.orders_by_day(spark, mini)).split("ReadSchema: ")[1].split(">")[0]
     assert "order_dow" in schema and not {"eval_set", "order_number", "days_since_prior_order", "loaded_at"} & set(re.findall(r"\w+", schema))
