@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwise.functions import rules
-from cartwise.session import new_run_dir
+from cartwise.session import new_run_dir, stored
 
 FEATURES = (
     "up_orders",
@@ -69,29 +69,29 @@ def candidate_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
     per_order_product = lines.groupBy("order_id", "product_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("reordered").alias("re")
     )
-    history = per_order_product.join(prior_orders, "order_id", "inner")
-    user_stats = prior_orders.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("user_orders"), F.max("order_number").alias("user_last_number")
-    )
-    user_habit = history.groupBy("user_id").agg(F.avg("re").alias("user_reorder_rate"))
-    product_stats = history.groupBy("product_id").agg(
-        F.avg("re").alias("product_reorder_rate"),
-        F.log1p(F.count_distinct("user_id")).alias("product_buyers_log"),
-    )
-    pairs = history.groupBy("user_id", "product_id").agg(
+    pairs = per_order_product.join(prior_orders, "order_id", "inner").groupBy("user_id", "product_id").agg(
         F.count(F.lit(1)).alias("up_orders"),
         F.sum("n").alias("up_lines"),
         F.max("order_number").alias("up_last_number"),
+        F.sum("re").alias("reorders"),
+    )
+    # The figures of customers and products follow from their pairs, so the lines are moved only once.
+    pairs = stored(pairs, f"{new_run_dir(lines.sparkSession, 'reorder-features')}/pairs")
+    reorder_rate = F.sum("reorders") / F.sum("up_orders")
+    user_stats = prior_orders.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("user_orders"), F.max("order_number").alias("user_last_number")
+    )
+    user_habit = pairs.groupBy("user_id").agg(reorder_rate.alias("user_reorder_rate"))
+    product_stats = pairs.groupBy("product_id").agg(
+        reorder_rate.alias("product_reorder_rate"), F.log1p(F.count(F.lit(1))).alias("product_buyers_log")
     )
     finals = final_orders(orders).select(
         "user_id", F.col("order_id").alias("final_order_id"), "final_set",
         F.coalesce(F.col("days_since_prior_order"), F.lit(0.0)).alias("final_gap"),
     )
     return (
-        pairs.join(user_stats, "user_id")
-        .join(user_habit, "user_id")
+        pairs.join(user_stats.join(user_habit, "user_id").join(finals, "user_id"), "user_id")
         .join(product_stats, "product_id")
-        .join(finals, "user_id")
         .select(
             "user_id", "product_id", "final_order_id", "final_set",
             F.col("up_orders").cast("double").alias("up_orders"),
@@ -136,12 +136,10 @@ def score(model: PipelineModel, candidates: DataFrame) -> DataFrame:
 def reorder_prediction(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Scores for every candidate of customers whose final valid order is 'test'.
 
-    The features are written once to the shared work folder: scaling, fitting
-    and scoring all read them.
+    The features and the labelled candidates are each written once to the
+    shared work folder: scaling, fitting and scoring all read them.
     """
-    spark = lines.sparkSession
-    path = f"{new_run_dir(spark, 'reorder-features')}/candidates"
-    candidate_features(lines, orders).write.parquet(path)
-    candidates = spark.read.parquet(path)
-    model = fit(labelled(candidates, lines))
+    folder = new_run_dir(lines.sparkSession, "reorder-features")
+    candidates = stored(candidate_features(lines, orders), f"{folder}/candidates")
+    model = fit(stored(labelled(candidates, lines), f"{folder}/labelled"))
     return score(model, candidates.where(F.col("final_set") == "test"))

@@ -29,3 +29,9 @@ def test_scores_cover_test_customers_only(spark, sf001):
     assert rows and {r["user_id"] for r in rows} <= test_users
     assert all(0.0 <= r["score"] <= 1.0 for r in rows)
     assert len({(r["user_id"], r["product_id"]) for r in rows}) == len(rows)
+
+
+def test_features_move_the_lines_only_once(spark, mini):
+    inp = Inputs(spark, mini)
+    plan = prediction.candidate_features(inp.lines, inp.orders)._jdf.queryExecution().executedPlan().toString()
+    assert "add_to_cart_order" not in plan
