@@ -2,16 +2,15 @@
 
 A basket is the set of distinct products among the valid lines of one order.
 Baskets grow to hundreds of products, so pairs within a basket are never
-written out.  Products below the support are dropped first: at one percent, no
-more than a hundred times the mean basket size can remain, at any size of the
-data.  Parallel FP-growth then deals the rest out by product, and each task
-grows the sets of its products from a tree of shared beginnings.
+written out.  Lines move once, to gather the baskets.  Parallel FP-growth drops
+products below the support first: at one percent, no more than a hundred times
+the mean basket size can remain, at any size of the data.  It then deals the
+rest out by product, and each task grows the sets of its products from a tree of
+shared beginnings.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +22,9 @@ MIN_SUPPORT = 0.01
 MIN_CONFIDENCE = 0.1
 
 
-def frequent_baskets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """(order_id, items): every basket, cut to the products that enough baskets hold.
-
-    A basket without any such product stays with no items, so shares of all
-    baskets can still be taken.
-    """
-    bought = lines.select("order_id", "product_id").distinct()
-    least = math.ceil(min_support * bought.agg(F.count_distinct("order_id")).first()[0])
-    often = bought.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= least).select(
-        "product_id", F.col("product_id").alias("item"))
-    # Other products become NULL, which a set leaves out, so each basket keeps its row.
-    return bought.join(often, "product_id", "left").groupBy("order_id").agg(F.collect_set("item").alias("items"))
+def baskets_of(lines: DataFrame) -> DataFrame:
+    """(order_id, items): the distinct products of every order with lines."""
+    return lines.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
 
 
 def frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
@@ -42,7 +32,7 @@ def frequent_itemsets(lines: DataFrame, min_support: float = MIN_SUPPORT) -> Dat
 
     ``items`` are ascending.  No lines give no sets.
     """
-    return _counted_sets(_stored_baskets(lines, min_support), min_support)
+    return _counted_sets(_stored_baskets(lines), min_support)
 
 
 def association_rules(
@@ -54,7 +44,7 @@ def association_rules(
     consequent too, ``lift`` how many times its share of all baskets that is.
     """
     spark, folder = lines.sparkSession, new_run_dir(lines.sparkSession, "association-rules")
-    baskets = _stored_baskets(lines, min_support)
+    baskets = _stored_baskets(lines)
     n = baskets.count()
     sets = stored(_counted_sets(baskets, min_support), f"{folder}/sets")
     rules = sets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent")).select(
@@ -69,9 +59,9 @@ def association_rules(
     ).where(F.col("confidence") >= min_confidence)
 
 
-def _stored_baskets(lines: DataFrame, min_support: float) -> DataFrame:
+def _stored_baskets(lines: DataFrame) -> DataFrame:
     """The baskets, written once: mining reads them several times."""
-    return stored(frequent_baskets(lines, min_support), f"{new_run_dir(lines.sparkSession, 'baskets')}/items")
+    return stored(baskets_of(lines), f"{new_run_dir(lines.sparkSession, 'baskets')}/items")
 
 
 def _counted_sets(baskets: DataFrame, min_support: float) -> DataFrame:
