@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from cartwise.operators.baskets import association_rules, frequent_itemsets
+from cartwise.operators.baskets import association_rules, baskets_of, frequent_itemsets
 
 SCHEMA = "order_id bigint, product_id bigint, reordered int"
 
@@ -64,3 +64,9 @@ def test_rules_follow_from_the_counts(spark):
 def test_no_lines_give_no_sets(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert frequent_itemsets(none).count() == association_rules(none).count() == 0
+
+
+def test_baskets_are_gathered_in_one_move_of_the_lines(spark):
+    baskets = baskets_of(spark.createDataFrame([(1, 5, 0), (1, 5, 1), (1, 6, 0), (2, 6, 0)], SCHEMA))
+    assert sorted((r["order_id"], sorted(r["items"])) for r in baskets.collect()) == [(1, [5, 6]), (2, [6])]
+    assert baskets._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange") == 1
