@@ -74,7 +74,7 @@ def _stretch(data: bytes, offset: int) -> dict[str, np.ndarray]:
             "anchor": pieces[at].view(np.int64), "segment": (covered ^ shape).view(np.int64)}
 
 
-def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def without_repeats(spark: SparkSession, documents: DataFrame, as_text: bool = False) -> DataFrame:
     """``documents`` with four more columns that tell what is left of each text.
 
     ``kept`` holds the remaining bytes of the UTF-8 text, ``n_bytes`` the size
@@ -82,6 +82,9 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     stretches they formed.  NULL counts as an empty text.  Repeated rows are
     copies of each other, so both lose their text if it is long enough.
     Columns of these names in the input are replaced.
+
+    With ``as_text``, ``kept`` is text, as ``readable`` makes it.  It is decoded
+    where it is cut, so a task needs one Python worker instead of two.
     """
     folder = new_run_dir(spark, "repeated-spans")
     keyed = in_small_batches(documents).select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
@@ -110,7 +113,8 @@ def without_repeats(spark: SparkSession, documents: DataFrame) -> DataFrame:
     left = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")).join(
         spans, _same_text(), "left")
     added = ["kept", "n_bytes", "n_removed", "n_spans"]
-    cut = F.arrow_udf(by_slices(_cut), "kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
+    kind = "string" if as_text else "binary"
+    cut = F.arrow_udf(by_slices(_cut_text if as_text else _cut), f"kept {kind}, n_bytes bigint, n_removed bigint, n_spans bigint")
     return left.select("row", cut("row.text", "spans").alias("cut")).select(
         *(F.col("row").getField(c).alias(c) for c in documents.columns if c not in added),
         *(F.col("cut").getField(c).alias(c) for c in added))
@@ -123,10 +127,11 @@ def _same_text() -> Column:
 
 def readable(kept: str) -> Column:
     """The remaining bytes as text; characters of which only a part remained are left out."""
-    def decode(column: pa.Array) -> pa.Array:
-        return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())
+    return F.arrow_udf(by_slices(_decoded), "string")(kept)
+
 
-    return F.arrow_udf(by_slices(decode), "string")(kept)
+def _decoded(column: pa.Array) -> pa.Array:
+    return pa.array([None if b is None else b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,3 +227,8 @@ def _cut(text: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(
         [pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, stretches))],
         ["kept", "n_bytes", "n_removed", "n_spans"])
+
+
+def _cut_text(text: pa.Array, spans: pa.Array) -> pa.Array:
+    kept, *counts = _cut(text, spans).flatten()
+    return pa.StructArray.from_arrays([_decoded(kept), *counts], ["kept", "n_bytes", "n_removed", "n_spans"])

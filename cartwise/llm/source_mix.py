@@ -16,6 +16,7 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,9 +101,11 @@ def balanced_copies(spark: SparkSession, units: DataFrame) -> DataFrame:
     totals = units.groupBy("source").agg(F.sum("size").alias("source_size")).orderBy(F.asc_nulls_last("source")).collect()
     weights = (WEIGHTS[k % len(WEIGHTS)] for k in range(len(totals)))
     targets = source_targets([t["source_size"] for t in totals], weights)
-    plan = spark.createDataFrame(
-        [(t["source"], t["source_size"], x) for t, x in zip(totals, targets)],
-        "of_source string, source_size bigint, target double")
+    # From an Arrow table, since a list of rows would start more Python workers on every executor.
+    plan = spark.createDataFrame(pa.table({
+        "of_source": pa.array([t["source"] for t in totals], pa.string()),
+        "source_size": pa.array([t["source_size"] for t in totals], pa.int64()),
+        "target": pa.array(targets, pa.float64())}))
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     pending = units.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of_source"))).select(
         "id", "source", "size", "source_size", "target", F.floor(times).alias("whole"),

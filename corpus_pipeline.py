@@ -14,7 +14,7 @@ from cartwise.llm.line_quality import judged_documents
 from cartwise.llm.near_duplicates import without_near_duplicates
 from cartwise.llm.packing import packed_rows
 from cartwise.llm.queries import tokenizer_path
-from cartwise.llm.repeated_spans import readable, without_repeats
+from cartwise.llm.repeated_spans import without_repeats
 from cartwise.llm.source_mix import mixed_documents
 from cartwise.session import new_run_dir
 from cartwise.sources.tables import read_table
@@ -32,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages that occur more than once."""
-    return _with_text(docs, without_repeats(spark, _folded(docs)), readable("kept"))
+    return _with_text(docs, without_repeats(spark, _folded(docs), as_text=True), F.col("kept"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

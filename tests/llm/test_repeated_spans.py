@@ -70,6 +70,15 @@ def test_characters_cut_in_half_are_left_out(spark):
     assert [r["t"] for r in row.collect()] == ["a", None]
 
 
+def test_text_is_cut_and_decoded_in_one_step(spark):
+    shared = "é" * 150
+    table = documents(spark, [(k, f"{k}{shared}{chr(0xE8 + k)}", "en", "web", 0) for k in range(2)] + [(2, None, "en", "web", 0)])
+    found = without_repeats(spark, table, as_text=True)
+    # "è" and "é" share their first byte, which goes with the passage before it.
+    assert {r["doc_id"]: r["kept"] for r in found.collect()} == {0: "0", 1: "1", 2: ""}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_an_empty_table(spark):
     assert without_repeats(spark, documents(spark, [])).count() == 0
 

@@ -61,3 +61,12 @@ def test_many_small_sources_are_settled(spark, monkeypatch):
     units = spark.createDataFrame([(k, f"site{k // 2}", 100 + k % 7) for k in range(400)], "id bigint, source string, size bigint")
     found = balanced_copies(spark, units).collect()
     assert sorted(r["id"] for r in found) == list(range(400)) and {r["copies"] for r in found} <= {0, 1, 2}
+
+
+def test_targets_reach_the_tasks_without_python_workers(spark, monkeypatch):
+    made, create = [], type(spark).createDataFrame
+    units = spark.createDataFrame([(1, "a", 5), (2, None, 7)], "id bigint, source string, size bigint")
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *a, **k: made.append(create(*a, **k)) or made[-1])
+    assert balanced_copies(spark, units).count() == 2
+    plan, = made
+    assert "PythonRDD" not in plan._jdf.queryExecution().toRdd().toDebugString()
