@@ -40,6 +40,22 @@ MAX_LENGTH = 1024
 _SLOTS = 1 << 20
 
 
+def _places(chosen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The place of each pair among the ``chosen`` ones, or their number for any other pair."""
+    def slots(values: np.ndarray) -> np.ndarray:
+        return values * np.uint32(0x9E3779B1) >> np.uint32(12)
+
+    own, order = slots(chosen), np.arange(len(chosen), dtype=np.int16)
+    table = np.full(_SLOTS, -1, np.int16)
+    table[own] = order
+    place = table[slots(pairs)]
+    place = np.where((place >= 0) & (chosen[place] == pairs), place, np.int16(len(chosen)))
+    # Of chosen pairs that share a slot only one is in the table.
+    for k in np.flatnonzero(table[own] != order):
+        place[pairs == chosen[k]] = k
+    return place
+
+
 @dataclass
 class Grammar:
     """A compressed sequence: ``rules`` is an (n, 2) array of symbols, rule k making symbol FIRST_RULE + k."""
@@ -57,7 +73,7 @@ class Grammar:
 
 def compressed(ids: np.ndarray) -> Grammar:
     """Replace frequent pairs until little is gained; no symbol reaches past an END_ID."""
-    sequence = ids.astype(np.int64)
+    sequence = ids.astype(np.uint32)
     rules = np.zeros((0, 2), np.int64)
     # Symbols that end with END_ID never start a pair.
     closed = np.zeros(2**16, bool)
@@ -65,20 +81,16 @@ def compressed(ids: np.ndarray) -> Grammar:
     lengths = np.ones(2**16, np.int64)
     while len(sequence) > 1 and len(rules) < MAX_RULES:
         pairs = (sequence[:-1] << 16) | sequence[1:]
-        slots = (pairs * 0x9E3779B1 >> 12) & (_SLOTS - 1)
-        # Slots may hold several pairs; only those that could be frequent are counted exactly.
-        often = (np.bincount(slots, minlength=_SLOTS) >= MIN_TIMES)[slots] & ~closed[sequence[:-1]]
-        at = np.flatnonzero(often)
-        found, which, times = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        times[lengths[found >> 16] + lengths[found & 0xFFFF] > MAX_LENGTH] = 0
+        found, times = np.unique(pairs, return_counts=True)
+        often = np.flatnonzero(times >= MIN_TIMES)
+        found, times = found[often], times[often]
+        times[closed[found >> 16] | (lengths[found >> 16] + lengths[found & 0xFFFF] > MAX_LENGTH)] = 0
         chosen = np.argsort(-times, kind="stable")[:min(RULES_PER_READING, MAX_RULES - len(rules))]
         chosen = chosen[times[chosen] >= MIN_TIMES]
         if not len(chosen):
             break
-        ranks = np.full(len(found), len(found))
-        ranks[chosen] = np.arange(len(chosen))
-        rank = np.full(len(sequence) + 1, len(found))
-        rank[at + 1] = ranks[which]
+        rank = np.full(len(sequence) + 1, len(chosen), np.int32)
+        rank[1:-1] = _places(found[chosen], pairs)
         # Of overlapping pairs the more frequent is replaced, of equal ones the first.
         taken = np.flatnonzero((rank[1:-1] < len(chosen)) & (rank[1:-1] < rank[:-2]) & (rank[1:-1] <= rank[2:]))
         sequence[taken] = FIRST_RULE + len(rules) + rank[taken + 1]

@@ -24,11 +24,21 @@ _LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 # A word with the spaces or the line break before it.
 _SPACED_WORD = re.compile(r" +[^ \n]*|\n[^ \n]*")
 
+# Letters whose lower case and composed form do not depend on their neighbours.
+_PLAIN_LETTERS = re.compile("[ A-Za-zÀ-ÖØ-öø-įı-ňŊ-žЀ-џ]*")
+
 # Words kept in each of two generations, at about 200 bytes a word.
 _CACHED_WORDS = 1_000_000
 _JOINED = 200
 
 
+def _byte_values() -> dict[str, int]:
+    """Vocabulary files write every byte as a visible character: itself where it has one, else the next from code point 256 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+
+
 class ByteLevelIds:
     """Encodes texts with a byte-level tokenizer file into little-endian 32-bit ids.
 
@@ -40,11 +50,7 @@ class ByteLevelIds:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)["model"]["vocab"]
-        # The file writes every byte as a visible character: itself where it
-        # has one, else the next character from code point 256 on.
-        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = [b for b in range(256) if b not in visible]
-        byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+        byte = _byte_values()
         ranks = {bytes(byte[c] for c in piece): i for piece, i in vocabulary.items() if all(c in byte for c in piece)}
         ranks = {piece: i for piece, i in ranks.items() if piece != b"<|endoftext|>"}
         self._ranks = ranks
@@ -133,6 +139,7 @@ class WordLevelIds:
         pieces = self._tokenizer.get_vocab(with_added_tokens=True)
         self._ends_word = np.zeros(max(pieces.values()) + 1, bool)
         self._ends_word[[i for piece, i in pieces.items() if piece.endswith("</w>")]] = True
+        self._letters, self._ids = _word_encoding(self._tokenizer.get_vocab(with_added_tokens=False))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as the bytes of a little-endian uint32 array."""
@@ -151,14 +158,16 @@ class WordLevelIds:
         cache, older = self._cache, self._older
         # Given the dict itself, not its keys, this looks up each word; else it would walk through the cache.
         missing = words.difference(cache)
-        cache.update((w, older[w]) for w in missing if w in older)
+        if older:
+            cache.update((w, older[w]) for w in missing if w in older)
         stems = {w: w.rstrip(string.punctuation) for w in missing if w not in cache}
-        cache.update((s, older[s]) for s in stems.values() if s in older)
+        if older:
+            cache.update((s, older[s]) for s in stems.values() if s in older)
         plain = list({s for s in stems.values() if s not in cache and _is_word(s)})
         for k in range(0, len(plain), _JOINED):
             self._learn_joined(plain[k:k + _JOINED])
         others = [word for word, stem in stems.items() if word not in cache and not _is_word(stem)]
-        found = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found = self._tokenizer.encode_batch_fast(others, add_special_tokens=False) if others else []
         cache.update((word, np.array(one.ids, ID).tobytes()) for word, one in zip(others, found))
         for word, stem in stems.items():
             if word not in cache:
@@ -170,7 +179,11 @@ class WordLevelIds:
 
     def _learn_joined(self, words: list[str]) -> None:
         """Encode words of letters in one call and cut the ids at the word ends."""
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, ID)
+        joined = " ".join(words)
+        if _PLAIN_LETTERS.fullmatch(joined):
+            ids = self._ids[self._letters.encode_to_numpy(f"{joined.lower()} ", disallowed_special=())]
+        else:
+            ids = np.array(self._tokenizer.encode(joined, add_special_tokens=False).ids, ID)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):
             self._cache.update((w, self._whole(w)) for w in words)
@@ -179,9 +192,25 @@ class WordLevelIds:
         self._cache.update((w, data[a:b]) for w, a, b in zip(words, bounds, bounds[1:]))
 
 
+def _word_encoding(vocabulary: dict[str, int]) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """A tiktoken encoding of words that each end with a space, and the vocabulary's id for each of its ids.
+
+    The space stands for the mark of a word's end.  It joins the last byte
+    before anything else is merged, so these pairs have the lowest ranks.
+    """
+    byte, ranks = _byte_values(), {}
+    pieces = {p: i for p, i in vocabulary.items() if all(c in byte for c in p.removesuffix("</w>")) and not p.startswith("<|")}
+    order = sorted(pieces, key=lambda p: (len(p.removesuffix("</w>")) > 1, not p.endswith("</w>") and len(p) == 1, pieces[p]))
+    for rank, piece in enumerate(order):
+        stem = piece.removesuffix("</w>")
+        ranks[bytes(byte[c] for c in stem) + b" " * (stem != piece)] = rank
+    return (tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}),
+            np.array([pieces[p] for p in order], ID))
+
+
 def _is_word(text: str) -> bool:
     """Whether a text is letters only, also in lower case: a few capitals turn into a letter and a mark."""
-    return text.isalpha() and text.lower().isalpha()
+    return text.isalpha() and (text.isascii() or text.lower().isalpha())
 
 
 @functools.cache

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from cartwise.llm.chat_format import formatted_conversations
 from cartwise.llm.grammar_store import END_ID as STORE_END
-from cartwise.llm.grammar_store import FIRST_RULE, Decoder, compressed, read_store, write_store
+from cartwise.llm.grammar_store import FIRST_RULE, Decoder, _places, compressed, read_store, write_store
 from cartwise.llm.packing import END_ID, ROW_SEGMENTS, ROW_TOKENS, Packer, packed_rows
 from cartwise.llm.token_ids import ByteLevelIds, WordLevelIds
 from tests.llm.corpus import ODD_ROWS, documents, words
@@ -112,6 +112,18 @@ def test_grammar_gives_back_every_id():
     assert len(compressed(np.tile(repeated[:100] + 2, 50)).symbols) < 500
 
 
+def test_chosen_pairs_are_found_even_where_slots_are_shared():
+    pairs = np.random.default_rng(1).choice(2**24, 30_000, replace=False).astype(np.uint32)
+    places = _places(pairs[:20_000], np.r_[pairs, pairs])
+    assert places.tolist() == 2 * [*range(20_000), *[20_000] * 10_000]
+
+
+def test_new_words_of_plain_letters_need_no_slow_encoder(monkeypatch):
+    encoder, new = WordLevelIds(WORD_LEVEL), ["Été", "ŽIVOT", "Привет", "ab"]
+    monkeypatch.setattr(encoder, "_tokenizer", None)
+    assert encoder.encode(new) == ids_of(WORD_LEVEL, new)
+
+
 def test_store_keeps_documents_in_order(spark, tmp_dir, monkeypatch):
     rows = [(1000 - k, words(k % 5, 90), "en", "web", 0) for k in range(60)] + ODD_ROWS
     write_store(documents(spark, rows, ("part", "start")), WORD_LEVEL, f"{tmp_dir}/store")
