@@ -202,11 +202,14 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             symbols, ends = np.frombuffer(row["symbols"], "<u2"), np.cumsum(row["doc_symbols"])
             start = row["before"]
             for k in range(0, len(ends), TEXTS_TOGETHER):
-                some = range(k, min(k + TEXTS_TOGETHER, len(ends)))
-                own = [decoder.ids(symbols[ends[i - 1] if i else 0:ends[i]]) for i in some]
-                sizes = np.array([len(ids) for ids in own])
+                # The texts are decoded together; each one's last symbol tells where its ids end.
+                first, last = ends[k - 1] if k else 0, ends[k:k + TEXTS_TOGETHER]
+                own = symbols[first:last[-1]]
+                stops = np.cumsum(decoder.lengths[own])[last - first - 1]
+                starts, data = np.r_[0, stops[:-1]], decoder.ids(own).tobytes()
+                bounds = zip((ID.itemsize * starts).tolist(), (ID.itemsize * stops).tolist())
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(row["doc_ids"][k:k + len(own)], pa.int64()),
-                    "start": pa.array(start + np.cumsum(sizes) - sizes, pa.int64()),
-                    "ids": pa.array([ids.tobytes() for ids in own], pa.binary())})
-                start += int(sizes.sum())
+                    "doc_id": pa.array(row["doc_ids"][k:k + len(last)], pa.int64()),
+                    "start": pa.array(start + starts, pa.int64()),
+                    "ids": pa.array([data[a:b] for a, b in bounds], pa.binary())})
+                start += int(stops[-1])
